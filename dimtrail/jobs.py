@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimtrail.functions.dates import format_run_date, parse_run_date
+from dimtrail.operators import checks
 from dimtrail.operators.scd2 import (
     QUARANTINED,
     RunRejected,
@@ -40,6 +41,7 @@ class RunReport:
     run_date: dt.date
     status: str
     message: str = ""
+    counts: dict | None = None
 
 
 def unique_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -126,7 +128,10 @@ def monthly_run(
     if not allow_empty and snapshot.isEmpty():
         raise RunRejected(f"snapshot of {day} is empty; pass allow_empty to close every version")
     current = store.read_current()
-    changes = merge_changes(current, snapshot, day, spec, quarantine=quarantine, rerun=rerun)
+    classes = Observation(f"classes-{format_run_date(day)}")
+    changes = merge_changes(
+        current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes
+    )
     if rerun:
         try:
             changes.write.format("noop").mode("overwrite").save()
@@ -138,7 +143,7 @@ def monthly_run(
             f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
         )
     _publish(store, day, changes)
-    return RunReport(day, "published")
+    return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
 
 
 def _first_line(exc: Exception) -> str:
@@ -155,16 +160,7 @@ def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, replace_all: bo
 def quarantined_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct snapshot rows whose key is NULL (``null_key``) or appears on two or
     more distinct rows (``conflicting_key``), with that reason."""
-    cols = list(snapshot.columns)
-    distinct = snapshot.dropDuplicates()
-    null_key = F.lit(False)
-    for k in spec.keys:
-        null_key = null_key | F.col(k).isNull()
-    nulls = distinct.where(null_key).withColumn("reason", F.lit("null_key"))
-    prof = key_profile(distinct.where(~null_key), spec.keys, cols, "s")
-    conflicting = prof.where(~F.col("s").eqNullSafe(F.col("s_hi"))).select(*spec.keys)
-    clashes = distinct.join(conflicting, list(spec.keys), "left_semi").withColumn("reason", F.lit("conflicting_key"))
-    return nulls.unionByName(clashes).select(*cols, "reason")
+    return checks.quarantine(snapshot, spec.keys)
 
 
 def catch_up(
@@ -185,30 +181,29 @@ def catch_up(
     ``rejected`` report; the history stays as published by the previous date.
     """
     reports: list[RunReport] = []
+
+    def done(report: RunReport) -> None:
+        reports.append(report)
+        store.record(report.run_date, "monthly_run", report.status, report.message)
+        if on_run:
+            on_run(report)
+
     for text in sorted(run_dates):
         day = parse_run_date(text)
         last = store.latest()
         if last is not None and day <= last:
             continue
         if not quarantine and valid is not None and not valid.get(text, True):
-            report = RunReport(day, "rejected", "snapshot has NULL or conflicting keys")
-            reports.append(report)
-            if on_run:
-                on_run(report)
+            done(RunReport(day, "rejected", "snapshot has NULL or conflicting keys"))
             break
         try:
             report = monthly_run(
                 store, snapshot_of(text), day, quarantine=quarantine, quarantine_dir=quarantine_dir
             )
         except RunRejected as exc:
-            report = RunReport(day, "rejected", str(exc))
-            reports.append(report)
-            if on_run:
-                on_run(report)
+            done(RunReport(day, "rejected", str(exc)))
             break
-        reports.append(report)
-        if on_run:
-            on_run(report)
+        done(report)
     return reports
 
 

@@ -38,6 +38,8 @@ NEW, CHANGED, UNCHANGED, DELETED, QUARANTINED = (
     "quarantined",
 )
 
+CLASSES = (NEW, CHANGED, UNCHANGED, DELETED, QUARANTINED)
+
 HIDDEN_PREFIX = "__"
 TRACKED_FIELD = "__tracked"
 
@@ -213,11 +215,15 @@ def merge_changes(
     *,
     quarantine: bool = False,
     rerun: bool = False,
+    observation=None,
 ) -> DataFrame:
     """The rows a run writes: every current version after the run plus the versions
     it closes. Closed rows of ``history`` are ignored, so ``history`` may be just
     the current versions; the whole next history is these rows plus the closed
     rows that were already there.
+
+    Given a :class:`pyspark.sql.Observation`, the number of keys per change class
+    is collected while the rows are computed, without another pass.
     """
     day = parse_run_date(run_date)
     joined, hist_cols, _ = _keyed_sides(history, snapshot, spec, quarantine)
@@ -232,6 +238,14 @@ def merge_changes(
             F.raise_error(F.lit(f"rerun of {day} with a different snapshot")),
         ).otherwise(cls)
     classified = joined.select("h", "s", "h_n", "s_n", cls.alias("change_class"))
+    if observation is not None:
+        classified = classified.observe(
+            observation,
+            *[F.count(F.when(F.col("change_class") == c, 1)).alias(c) for c in CLASSES],
+            F.count(F.when((F.col("change_class") == QUARANTINED) & F.col("h_n").isNotNull(), 1)).alias(
+                "quarantined_current"
+            ),
+        )
     closes = F.col("change_class").isin(CHANGED, DELETED)
     opens = F.col("change_class").isin(NEW, CHANGED)
 

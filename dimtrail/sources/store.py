@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimtrail.functions.dates import format_run_date, parse_run_date
@@ -118,12 +118,21 @@ class HistoryStore:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def manifest(self, run=None) -> list[str]:
+    def _entries(self, run=None) -> list[tuple[str, int]]:
         run = self.latest() if run is None else parse_run_date(run)
         if run is None:
             raise PublishError(f"nothing is published under {self.root}")
         text = self._fs.read_text(f"{self.root}/_published/{format_run_date(run)}")
-        return [line for line in text.splitlines() if line.strip()]
+        entries = []
+        for line in text.splitlines():
+            if line.strip():
+                path, _, rows = line.partition("\t")
+                entries.append((path, int(rows or 0)))
+        return entries
+
+    def manifest(self, run=None) -> list[str]:
+        """Directories that make up a published version; the last holds the open versions."""
+        return [path for path, _ in self._entries(run)]
 
     def _read(self, dirs: list[str], schema=None) -> DataFrame:
         reader = self.spark.read
@@ -158,37 +167,58 @@ class HistoryStore:
         if previous is not None and day <= previous:
             raise PublishError(f"run {day} is not after the published run {previous}")
         seg = f"seg/{format_run_date(day)}-{uuid.uuid4().hex[:12]}"
-        state = (
-            F.when(F.col(self.spec.exp_col) == F.lit(self.spec.open_end).cast("date"), F.lit("current"))
-            .otherwise(F.lit("closed"))
+        is_current = F.col(self.spec.exp_col) == F.lit(self.spec.open_end).cast("date")
+        state = F.when(is_current, F.lit("current")).otherwise(F.lit("closed"))
+        visible = [c for c in rows.columns if not c.startswith("__")]
+        # Row counts are observed while the segment is written: no second pass.
+        counts = Observation(f"segment-{uuid.uuid4().hex[:8]}")
+        observed = rows.select(*visible).observe(
+            counts,
+            F.count(F.when(is_current, 1)).alias("current"),
+            F.count(F.when(~is_current | is_current.isNull(), 1)).alias("closed"),
         )
         (
-            rows.withColumn("state", state)
+            observed.withColumn("state", state)
             .write.mode("errorifexists")
             .options(**ORC_OPTIONS)
             .partitionBy("state")
             .orc(f"{self.root}/{seg}")
         )
-        carried = [] if (previous is None or replace_all) else self.manifest(previous)[:-1]
+        written = counts.get
+        carried = [] if (previous is None or replace_all) else self._entries(previous)[:-1]
         parts = list(carried)
         if self._fs.exists(f"{self.root}/{seg}/state=closed"):
-            parts.append(f"{seg}/state=closed")
+            parts.append((f"{seg}/state=closed", int(written["closed"])))
         current_dir = f"{seg}/state=current"
         if not self._fs.exists(f"{self.root}/{current_dir}"):
-            self._write_empty(rows, f"{self.root}/{current_dir}")
-        parts.append(current_dir)
+            self._write_empty(rows.select(*visible), f"{self.root}/{current_dir}")
+        parts.append((current_dir, int(written["current"])))
         self._commit(day, parts)
         return day
 
+    def record(self, run_date, job: str, status: str, message: str = "") -> None:
+        """Append one run outcome to the store's run log (a one-row ORC file)."""
+        row = [(format_run_date(parse_run_date(run_date)), job, status, message, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        schema = "run_date string, job string, status string, message string, recorded_at timestamp"
+        self.spark.createDataFrame(row, schema).write.mode("append").options(**ORC_OPTIONS).orc(f"{self.root}/_runs")
+
+    def run_log(self) -> DataFrame:
+        return self.spark.read.orc(f"{self.root}/_runs")
+
+    def row_counts(self, run=None) -> tuple[int, int]:
+        """(history rows, current rows) of a published version, from its manifest."""
+        entries = self._entries(run)
+        return sum(n for _, n in entries), entries[-1][1]
+
     def _write_empty(self, rows: DataFrame, path: str) -> None:
         empty = self.spark.createDataFrame([], rows.schema)
         empty.write.mode("errorifexists").options(**ORC_OPTIONS).orc(path)
 
-    def _commit(self, day: dt.date, parts: list[str]) -> None:
+    def _commit(self, day: dt.date, parts: list[tuple[str, int]]) -> None:
         pub = f"{self.root}/_published"
         self._fs.mkdirs(pub)
         tmp = f"{pub}/.pending-{uuid.uuid4().hex[:12]}"
-        self._fs.write_text(tmp, "\n".join(parts) + "\n")
+        self._fs.write_text(tmp, "".join(f"{path}\t{rows}\n" for path, rows in parts))
         final = f"{pub}/{format_run_date(day)}"
         if self._fs.exists(final) or not self._fs.rename(tmp, final):
             raise PublishError(f"run {day} was published concurrently")

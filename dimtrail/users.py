@@ -103,13 +103,16 @@ def snapshot_dates(snapshots: DataFrame) -> list[str]:
     return sorted(r[0] for r in snapshots.select("snap_date").distinct().collect())
 
 
-def delivered(snapshots: DataFrame, snap_date: str | None = None) -> DataFrame:
+def delivered(snapshots: DataFrame, snap_date: str | None = None, distinct: bool = True) -> DataFrame:
     """Rows of one snapshot date (or all, keeping ``snap_date``) with the 22 delivered
-    columns in standard order and exact repeats removed."""
+    columns in standard order; exact repeats removed unless ``distinct`` is False
+    (a merge collapses them itself)."""
     cols = [F.col(c).cast(DELIVERED_TYPES[c]).alias(c) for c in SNAPSHOT_COLUMNS]
     if snap_date is None:
-        return snapshots.select("snap_date", *cols).dropDuplicates()
-    return snapshots.where(F.col("snap_date") == F.lit(snap_date)).select(*cols).dropDuplicates()
+        out = snapshots.select("snap_date", *cols)
+    else:
+        out = snapshots.where(F.col("snap_date") == F.lit(snap_date)).select(*cols)
+    return out.dropDuplicates() if distinct else out
 
 
 def conform(delivered_rows: DataFrame, keep_raw: bool = False) -> DataFrame:
