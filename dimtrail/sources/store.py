@@ -61,6 +61,9 @@ class _FS:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self._fs.getFileStatus(self._path(p)).isDirectory())
+
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []

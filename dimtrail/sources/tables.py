@@ -26,3 +26,19 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as a file stream with the batch table's schema.
+
+    A table stored as a directory is streamed as that directory; a table stored
+    as one file is streamed from its folder, filtered to that file's name.
+    """
+    from dimtrail.sources.store import _FS
+
+    path = table_path(tables_dir, name)
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema)
+    if _FS(spark, path).is_dir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
