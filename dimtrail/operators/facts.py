@@ -22,16 +22,15 @@ from dimtrail.spec import DimensionSpec
 def first_arrival(facts: DataFrame, key: str, arrival: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the copy with the earliest ``arrival``.
 
-    Copies agree on every column but the arrival time, so grouping by the row
-    without it and keeping the minimum arrival picks that copy with a hash
-    aggregate combined on the map side. ``columns`` restricts the output (and the
-    scan) to what the caller needs.
+    The minimum of (arrival, row) per key picks that copy deterministically even
+    if copies disagree, and combines on the map side, so a key delivered many
+    times shuffles one row per partition. ``columns`` restricts the output (and
+    the scan) to what the caller needs.
     """
     cols = list(columns) if columns is not None else list(facts.columns)
     others = [c for c in cols if c not in (key, arrival)]
-    if arrival in cols:
-        return facts.groupBy(key, *others).agg(F.min(arrival).alias(arrival)).select(*cols)
-    return facts.select(key, *others).dropDuplicates().select(*cols)
+    first = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others])).alias("__first")
+    return facts.groupBy(key).agg(first).select(key, *[F.col("__first")[c].alias(c) for c in [arrival, *others]]).select(*cols)
 
 
 def resolved_versions(history: DataFrame, spec: DimensionSpec, payload: Sequence[str]) -> DataFrame:

@@ -39,8 +39,8 @@ def dedup_to_table(
     Per micro-batch: the earliest copy of each review in the batch, minus the
     reviews already in the sink (an anti join on the key). A replayed batch finds
     its own rows in the sink and appends nothing, so restarts never duplicate.
-    The sink is partitioned by arrival day; given a ``horizon`` that bounds how
-    late a copy can arrive, the anti join reads only the sink's recent days.
+    The sink is partitioned by arrival month; given a ``horizon`` that bounds how
+    late a copy can arrive, the anti join reads only the sink's recent months.
     """
     columns = list(stream.columns)
 
@@ -55,11 +55,12 @@ def dedup_to_table(
             if horizon is not None:
                 low = batch.agg(F.min(arrival)).first()[0]
                 if low is not None:
-                    seen = seen.where(F.col("arrival_day") >= F.lit((low - horizon).date()))
+                    floor = (low - horizon).date().replace(day=1)
+                    seen = seen.where(F.col("arrival_month") >= F.lit(floor))
             firsts = firsts.join(seen.select(key), key, "left_anti")
         (
-            firsts.withColumn("arrival_day", F.to_date(arrival))
-            .write.mode("append").options(**ORC_OPTIONS).partitionBy("arrival_day").orc(sink)
+            firsts.withColumn("arrival_month", F.trunc(F.to_date(arrival), "month"))
+            .write.mode("append").options(**ORC_OPTIONS).partitionBy("arrival_month").orc(sink)
         )
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
