@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from dimtrail.functions.dates import format_run_date, parse_run_date
 from dimtrail.operators import checks
 from dimtrail.operators.scd2 import (
+    CHANGED,
+    NEW,
     QUARANTINED,
+    UNCHANGED,
     RunRejected,
     check_run_date,
     closed_rows,
@@ -96,13 +99,28 @@ def first_run(
     spec = store.spec
     if store.exists() and not overwrite:
         raise RunRejected(f"target {store.root} exists; overwrite not requested")
-    if not allow_empty and snapshot.isEmpty():
-        raise RunRejected(f"snapshot of {day} is empty")
     rows = initial_load(unique_rows(snapshot, spec), day, spec, columns=columns)
-    _publish(store, day, rows, replace_all=True)
+    _publish(store, day, rows, replace_all=True, check=_refuse_empty(store, day, allow_empty))
     return RunReport(day, "published")
 
 
+def _refuse_empty(store: HistoryStore, day: dt.date, allow_empty: bool, counts=None):
+    """A pre-commit check that refuses a run whose snapshot held no keys; the
+    count comes from the write itself, so the check costs no extra pass."""
+
+    def check() -> None:
+        if allow_empty:
+            return
+        if counts is not None:
+            seen = sum(int(counts.get[c]) for c in (NEW, CHANGED, UNCHANGED, QUARANTINED))
+        else:
+            seen = store.pending_rows
+        if seen == 0:
+            raise RunRejected(f"snapshot of {day} is empty; pass allow_empty to close every version")
+
+    return check
+
+
 def monthly_run(
     store: HistoryStore,
     snapshot: DataFrame,
@@ -125,8 +143,6 @@ def monthly_run(
     if last is None:
         raise RunRejected(f"nothing published under {store.root}; run the first load")
     rerun = check_run_date(day, last, spec)
-    if not allow_empty and snapshot.isEmpty():
-        raise RunRejected(f"snapshot of {day} is empty; pass allow_empty to close every version")
     current = store.read_current()
     classes = Observation(f"classes-{format_run_date(day)}")
     changes = merge_changes(
@@ -142,7 +158,7 @@ def monthly_run(
         quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
             f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
         )
-    _publish(store, day, changes)
+    _publish(store, day, changes, check=_refuse_empty(store, day, allow_empty, classes))
     return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
 
 
@@ -150,9 +166,9 @@ def _first_line(exc: Exception) -> str:
     return str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
 
 
-def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, replace_all: bool = False) -> None:
+def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, replace_all: bool = False, check=None) -> None:
     try:
-        store.publish(day, rows, replace_all=replace_all)
+        store.publish(day, rows, replace_all=replace_all, before_commit=check)
     except PySparkException as exc:
         raise RunRejected(f"run {day} failed before publishing: {_first_line(exc)}") from exc
 

@@ -20,6 +20,7 @@ O(whole history). Nothing is ever deleted by the store.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self.pending_rows = 0
         self._fs = _FS(spark, self.root)
         for p in inputs:
             if _same_or_inside(p, self.root) or _same_or_inside(self.root, p):
@@ -158,12 +160,14 @@ class HistoryStore:
         return self._read(dirs[-1:], self.schema(run))
 
     # -- writing -------------------------------------------------------------
-    def publish(self, run_date, rows: DataFrame, *, replace_all: bool = False) -> dt.date:
+    def publish(self, run_date, rows: DataFrame, *, replace_all: bool = False, before_commit=None) -> dt.date:
         """Write ``rows`` as the segment of ``run_date`` and publish the new version.
 
         ``rows`` are the open versions after the run plus the versions it closed;
         earlier closed segments are carried by reference. With ``replace_all`` the
         rows are the whole history and no earlier segment is carried.
+        ``before_commit`` runs after the write and before the switch; if it raises,
+        nothing is published.
         """
         day = parse_run_date(run_date)
         previous = self.latest()
@@ -196,17 +200,31 @@ class HistoryStore:
         if not self._fs.exists(f"{self.root}/{current_dir}"):
             self._write_empty(rows.select(*visible), f"{self.root}/{current_dir}")
         parts.append((current_dir, int(written["current"])))
+        # Rows of this segment, for checks made before the switch.
+        self.pending_rows = int(written["current"]) + int(written["closed"])
+        if before_commit is not None:
+            before_commit()
         self._commit(day, parts)
         return day
 
     def record(self, run_date, job: str, status: str, message: str = "") -> None:
-        """Append one run outcome to the store's run log (a one-row ORC file)."""
-        row = [(format_run_date(parse_run_date(run_date)), job, status, message, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        schema = "run_date string, job string, status string, message string, recorded_at timestamp"
-        self.spark.createDataFrame(row, schema).write.mode("append").options(**ORC_OPTIONS).orc(f"{self.root}/_runs")
+        """Append one run outcome to the store's run log: one small JSON file per
+        record, written directly so that logging costs no Spark job."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = {
+            "run_date": format_run_date(parse_run_date(run_date)),
+            "job": job,
+            "status": status,
+            "message": message,
+            "recorded_at": now.isoformat(sep=" "),
+        }
+        self._fs.mkdirs(f"{self.root}/_runs")
+        name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}.json"
+        self._fs.write_text(f"{self.root}/_runs/{name}", json.dumps(entry) + "\n")
 
     def run_log(self) -> DataFrame:
-        return self.spark.read.orc(f"{self.root}/_runs")
+        schema = "run_date string, job string, status string, message string, recorded_at timestamp"
+        return self.spark.read.schema(schema).json(f"{self.root}/_runs")
 
     def row_counts(self, run=None) -> tuple[int, int]:
         """(history rows, current rows) of a published version, from its manifest."""
