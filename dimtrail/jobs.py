@@ -145,8 +145,10 @@ def monthly_run(
     rerun = check_run_date(day, last, spec)
     current = store.read_current()
     classes = Observation(f"classes-{format_run_date(day)}")
+    nulls = Observation(f"null-keys-{format_run_date(day)}") if quarantine else None
     changes = merge_changes(
-        current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes
+        current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes,
+        null_observation=nulls,
     )
     if rerun:
         try:
@@ -154,12 +156,23 @@ def monthly_run(
         except PySparkException as exc:
             raise RunRejected(f"rerun of {day} differs from the published run: {_first_line(exc)}") from exc
         return RunReport(day, "noop", "rerun, no changes")
-    if quarantine and quarantine_dir:
-        quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
-            f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
-        )
-    _publish(store, day, changes, check=_refuse_empty(store, day, allow_empty, classes))
-    return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
+    refuse_empty = _refuse_empty(store, day, allow_empty, classes)
+
+    def before_commit() -> None:
+        refuse_empty()
+        # Rows set aside are written before the switch; the observed counts say
+        # whether there are any, so clean snapshots cost no extra pass.
+        if quarantine and quarantine_dir:
+            if int(classes.get[QUARANTINED]) or int(nulls.get["null_key_rows"]):
+                quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
+                    f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
+                )
+
+    _publish(store, day, changes, check=before_commit)
+    counts = {k: int(v) for k, v in classes.get.items()}
+    if nulls is not None:
+        counts.update({k: int(v) for k, v in nulls.get.items()})
+    return RunReport(day, "published", counts=counts)
 
 
 def _first_line(exc: Exception) -> str:

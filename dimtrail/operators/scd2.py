@@ -81,15 +81,21 @@ def initial_load(snapshot: DataFrame, run_date, spec: DimensionSpec, columns=Non
     return stamped.select(*layout)
 
 
-def key_profile(df: DataFrame, keys: Sequence[str], row_cols: Sequence[str], tag: str) -> DataFrame:
+def key_profile(
+    df: DataFrame, keys: Sequence[str], row_cols: Sequence[str], tag: str, combine_map_side: bool = True
+) -> DataFrame:
     """One row per key: the smallest and largest full row as structs and the row count.
 
     ``lo`` equal to ``hi`` means every row of the key is identical, so exact
-    repeats collapse while conflicting rows stay detectable. min/max combine on
-    the map side, so even a key held by a third of all rows shuffles one row per
-    partition.
+    repeats collapse while conflicting rows stay detectable. By default min/max
+    combine on the map side, so even a key held by a third of all rows shuffles
+    one row per partition. For inputs whose keys are unique by rule, pass
+    ``combine_map_side=False``: the rows are shuffled by key first and the
+    aggregate runs once on the sorted shuffle output, saving a sort of the input.
     """
     row = F.struct(*[F.col(c) for c in row_cols])
+    if not combine_map_side:
+        df = df.repartition(*[F.col(k) for k in keys])
     return df.groupBy(*keys).agg(
         F.min(row).alias(tag),
         F.max(row).alias(f"{tag}_hi"),
@@ -97,7 +103,7 @@ def key_profile(df: DataFrame, keys: Sequence[str], row_cols: Sequence[str], tag
     )
 
 
-def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quarantine: bool):
+def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quarantine: bool, null_observation=None):
     hist_cols = list(history.columns)
     values = value_columns(hist_cols, spec)
     missing = [c for c in values if c not in snapshot.columns]
@@ -109,13 +115,20 @@ def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, q
         *[F.col(c).cast(types[c]).alias(c) for c in values], *[F.col(c) for c in extras]
     )
     if quarantine:
+        if null_observation is not None:
+            snap = snap.observe(null_observation, F.count(F.when(_any_null_key(spec), 1)).alias("null_key_rows"))
         snap = snap.where(
             reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
         )
     # The tracked values also travel as one nested struct, so a change is a single
     # null-safe struct comparison instead of a long chain of field comparisons.
     tracked = F.struct(*[F.col(c) for c in spec.tracked]).alias(TRACKED_FIELD)
-    cur = key_profile(current_rows(history, spec).withColumn(TRACKED_FIELD, tracked), spec.keys, [*hist_cols, TRACKED_FIELD], "h")
+    # Open versions are unique per key by rule (a second one fails the run), so
+    # combining them on the map side would only add a sort.
+    cur = key_profile(
+        current_rows(history, spec).withColumn(TRACKED_FIELD, tracked), spec.keys, [*hist_cols, TRACKED_FIELD], "h",
+        combine_map_side=False,
+    )
     stg = key_profile(snap.withColumn(TRACKED_FIELD, tracked), spec.keys, [*values, *extras, TRACKED_FIELD], "s")
     joined = cur.join(stg, list(spec.keys), "full_outer")
     return joined, hist_cols, values
@@ -216,6 +229,7 @@ def merge_changes(
     quarantine: bool = False,
     rerun: bool = False,
     observation=None,
+    null_observation=None,
 ) -> DataFrame:
     """The rows a run writes: every current version after the run plus the versions
     it closes. Closed rows of ``history`` are ignored, so ``history`` may be just
@@ -223,10 +237,12 @@ def merge_changes(
     rows that were already there.
 
     Given a :class:`pyspark.sql.Observation`, the number of keys per change class
-    is collected while the rows are computed, without another pass.
+    is collected while the rows are computed, without another pass;
+    ``null_observation`` likewise counts the snapshot rows with a NULL key that
+    quarantine drops.
     """
     day = parse_run_date(run_date)
-    joined, hist_cols, _ = _keyed_sides(history, snapshot, spec, quarantine)
+    joined, hist_cols, _ = _keyed_sides(history, snapshot, spec, quarantine, null_observation)
     cls = _class_expr(spec, quarantine)
     cls = F.when(
         F.col("h")[spec.eff_col] > _date_lit(day),
