@@ -47,8 +47,9 @@ class RunReport:
     counts: dict | None = None
 
 
-def unique_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One row per key, failing the query on a NULL key or a key on two distinct rows.
+def unique_rows(snapshot: DataFrame, spec: DimensionSpec, quarantine: bool = False) -> DataFrame:
+    """One row per key, failing the query on a NULL key or a key on two distinct rows
+    (with ``quarantine``, leaving such keys out instead).
 
     Exact repeats collapse in the same map-side combined aggregate that detects
     conflicts, so validation costs no extra pass.
@@ -58,6 +59,8 @@ def unique_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     null_key = F.lit(False)
     for k in spec.keys:
         null_key = null_key | F.col(k).isNull()
+    if quarantine:
+        return prof.where(~null_key & F.col("s").eqNullSafe(F.col("s_hi"))).select("s.*")
     checked = (
         F.when(null_key, F.raise_error(F.lit("snapshot has a row with a NULL key")))
         .when(~F.col("s").eqNullSafe(F.col("s_hi")), F.raise_error(
@@ -88,18 +91,25 @@ def first_run(
     columns: Sequence[str] | None = None,
     overwrite: bool = False,
     allow_empty: bool = False,
+    quarantine: bool = False,
+    quarantine_dir: str | None = None,
 ) -> RunReport:
     """Initial load: every snapshot row opens a version on the run date.
 
     Refuses an existing target unless ``overwrite`` is requested, and an empty
     snapshot unless ``allow_empty``. NULL or repeated keys fail the run before
-    anything is published.
+    anything is published; with ``quarantine`` they are left out instead (and
+    written with their reason to ``quarantine_dir`` when given).
     """
     day = parse_run_date(run_date)
     spec = store.spec
     if store.exists() and not overwrite:
         raise RunRejected(f"target {store.root} exists; overwrite not requested")
-    rows = initial_load(unique_rows(snapshot, spec), day, spec, columns=columns)
+    if quarantine and quarantine_dir:
+        quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
+            f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
+        )
+    rows = initial_load(unique_rows(snapshot, spec, quarantine), day, spec, columns=columns)
     _publish(store, day, rows, replace_all=True, check=_refuse_empty(store, day, allow_empty))
     return RunReport(day, "published")
 
@@ -145,11 +155,7 @@ def monthly_run(
     rerun = check_run_date(day, last, spec)
     current = store.read_current()
     classes = Observation(f"classes-{format_run_date(day)}")
-    nulls = Observation(f"null-keys-{format_run_date(day)}") if quarantine else None
-    changes = merge_changes(
-        current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes,
-        null_observation=nulls,
-    )
+    changes = merge_changes(current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes)
     if rerun:
         try:
             changes.write.format("noop").mode("overwrite").save()
@@ -163,16 +169,13 @@ def monthly_run(
         # Rows set aside are written before the switch; the observed counts say
         # whether there are any, so clean snapshots cost no extra pass.
         if quarantine and quarantine_dir:
-            if int(classes.get[QUARANTINED]) or int(nulls.get["null_key_rows"]):
+            if int(classes.get[QUARANTINED]) or int(classes.get["null_key_rows"]):
                 quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
                     f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
                 )
 
     _publish(store, day, changes, check=before_commit)
-    counts = {k: int(v) for k, v in classes.get.items()}
-    if nulls is not None:
-        counts.update({k: int(v) for k, v in nulls.get.items()})
-    return RunReport(day, "published", counts=counts)
+    return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
 
 
 def _first_line(exc: Exception) -> str:

@@ -39,6 +39,9 @@ NEW, CHANGED, UNCHANGED, DELETED, QUARANTINED = (
 )
 
 CLASSES = (NEW, CHANGED, UNCHANGED, DELETED, QUARANTINED)
+# Pseudo-class of the snapshot rows with a NULL key under quarantine: one group,
+# combined on the map side, that opens and closes nothing.
+NULL_KEY = "null_key"
 
 HIDDEN_PREFIX = "__"
 TRACKED_FIELD = "__tracked"
@@ -103,7 +106,7 @@ def key_profile(
     )
 
 
-def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quarantine: bool, null_observation=None):
+def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quarantine: bool):
     hist_cols = list(history.columns)
     values = value_columns(hist_cols, spec)
     missing = [c for c in values if c not in snapshot.columns]
@@ -114,12 +117,6 @@ def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, q
     snap = snapshot.select(
         *[F.col(c).cast(types[c]).alias(c) for c in values], *[F.col(c) for c in extras]
     )
-    if quarantine:
-        if null_observation is not None:
-            snap = snap.observe(null_observation, F.count(F.when(_any_null_key(spec), 1)).alias("null_key_rows"))
-        snap = snap.where(
-            reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
-        )
     # The tracked values also travel as one nested struct, so a change is a single
     # null-safe struct comparison instead of a long chain of field comparisons.
     tracked = F.struct(*[F.col(c) for c in spec.tracked]).alias(TRACKED_FIELD)
@@ -145,14 +142,16 @@ def _class_expr(spec: DimensionSpec, quarantine: bool) -> Column:
     null_key = _any_null_key(spec)
     if quarantine:
         bad_snapshot = F.lit(QUARANTINED)
+        null_snapshot = F.lit(NULL_KEY)
     else:
         bad_snapshot = F.raise_error(
             F.concat(F.lit("snapshot key "), key_text, F.lit(" is on several distinct rows"))
         )
+        null_snapshot = F.raise_error(F.lit("snapshot has a row with a NULL key"))
     cls = (
         F.when(F.col("h_n") > 1, F.raise_error(F.concat(F.lit("history key "), key_text, F.lit(" has several current rows"))))
         .when(null_key & F.col("h_n").isNotNull(), F.raise_error(F.lit("history has a current row with a NULL key")))
-        .when(null_key, F.raise_error(F.lit("snapshot has a row with a NULL key")))
+        .when(null_key, null_snapshot)
         .when(F.col("s_n").isNotNull() & conflict, bad_snapshot)
         .when(F.col("h_n").isNull(), F.lit(NEW))
         .when(F.col("s_n").isNull(), F.lit(DELETED))
@@ -167,8 +166,9 @@ def classify(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quara
     the keys, ``change_class`` and the two sides as structs ``h`` and ``s``.
 
     Without ``quarantine`` a NULL or conflicting snapshot key, or a key with several
-    current rows, fails the query when rows are computed. With it, NULL snapshot
-    keys are dropped and conflicting keys are classed ``quarantined``.
+    current rows, fails the query when rows are computed. With it, conflicting keys
+    are classed ``quarantined`` and the NULL-key snapshot rows form one row of
+    class ``null_key``.
     """
     joined, _, _ = _keyed_sides(history, snapshot, spec, quarantine)
     return joined.select(*spec.keys, _class_expr(spec, quarantine).alias("change_class"), "h", "s")
@@ -229,7 +229,6 @@ def merge_changes(
     quarantine: bool = False,
     rerun: bool = False,
     observation=None,
-    null_observation=None,
 ) -> DataFrame:
     """The rows a run writes: every current version after the run plus the versions
     it closes. Closed rows of ``history`` are ignored, so ``history`` may be just
@@ -237,12 +236,11 @@ def merge_changes(
     rows that were already there.
 
     Given a :class:`pyspark.sql.Observation`, the number of keys per change class
-    is collected while the rows are computed, without another pass;
-    ``null_observation`` likewise counts the snapshot rows with a NULL key that
-    quarantine drops.
+    (and of snapshot rows with a NULL key, ``null_key_rows``) is collected while
+    the rows are computed, without another pass.
     """
     day = parse_run_date(run_date)
-    joined, hist_cols, _ = _keyed_sides(history, snapshot, spec, quarantine, null_observation)
+    joined, hist_cols, _ = _keyed_sides(history, snapshot, spec, quarantine)
     cls = _class_expr(spec, quarantine)
     cls = F.when(
         F.col("h")[spec.eff_col] > _date_lit(day),
@@ -261,6 +259,9 @@ def merge_changes(
             F.count(F.when((F.col("change_class") == QUARANTINED) & F.col("h_n").isNotNull(), 1)).alias(
                 "quarantined_current"
             ),
+            F.coalesce(F.sum(F.when(F.col("change_class") == NULL_KEY, F.col("s_n"))), F.lit(0)).alias(
+                "null_key_rows"
+            ),
         )
     closes = F.col("change_class").isin(CHANGED, DELETED)
     opens = F.col("change_class").isin(NEW, CHANGED)

@@ -70,40 +70,60 @@ def snapshot_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.classify(h, s, users.SPEC).select("user_id", "change_class")
 
 
-# Conformed snapshot S(2018-07-31) and the current history rows, shared by the SQL below.
-_S_AND_CUR = """
-WITH s AS (
-  SELECT user_id, name, review_count,
+_CONFORMED = """user_id, name, review_count,
          TRY_CAST(NULLIF(yelping_since, '') AS DATE) AS yelping_since,
          useful, funny, cool, fans, elite, CAST(average_stars AS FLOAT) AS average_stars,
          compliment_hot, compliment_more, compliment_profile, compliment_cute, compliment_list,
          compliment_note, compliment_plain, compliment_cool, compliment_funny, compliment_writer,
-         compliment_photos, date AS proc_dt
-  FROM (SELECT DISTINCT * EXCLUDE (snap_date) FROM user_snapshots WHERE snap_date = '20180731')
+         compliment_photos, date AS proc_dt"""
+
+
+def _s_and_cur(snap_date: str, tracked, quarantine: bool = False) -> str:
+    """SQL prefix: ``s`` the conformed snapshot of ``snap_date``, ``cur`` the open
+    versions, ``same`` the keys whose tracked values are all equal (NULL-safe) and,
+    with ``quarantine``, ``bad`` the keys on two or more distinct rows."""
+    equal = "\n    AND ".join(f"cur.{c} IS NOT DISTINCT FROM s.{c}" for c in tracked)
+    raw = f"SELECT DISTINCT * EXCLUDE (snap_date) FROM user_snapshots WHERE snap_date = '{snap_date}'"
+    if quarantine:
+        keep = "WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM bad)"
+        bad = f"bad AS (SELECT user_id FROM ({raw}) WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1),"
+    else:
+        keep, bad = "", "bad AS (SELECT NULL AS user_id WHERE FALSE),"
+    return f"""
+WITH {bad}
+s AS (
+  SELECT {_CONFORMED}
+  FROM ({raw}) {keep}
 ), cur AS (
   SELECT * FROM user_history WHERE exp_dt = DATE '2099-12-31'
 ), same AS (
   SELECT cur.user_id FROM cur JOIN s USING (user_id)
-  WHERE cur.review_count IS NOT DISTINCT FROM s.review_count
-    AND cur.useful IS NOT DISTINCT FROM s.useful
-    AND cur.funny IS NOT DISTINCT FROM s.funny
-    AND cur.cool IS NOT DISTINCT FROM s.cool
-    AND cur.fans IS NOT DISTINCT FROM s.fans
-    AND cur.average_stars IS NOT DISTINCT FROM s.average_stars
-    AND cur.compliment_hot IS NOT DISTINCT FROM s.compliment_hot
-    AND cur.compliment_more IS NOT DISTINCT FROM s.compliment_more
-    AND cur.compliment_profile IS NOT DISTINCT FROM s.compliment_profile
-    AND cur.compliment_cute IS NOT DISTINCT FROM s.compliment_cute
-    AND cur.compliment_list IS NOT DISTINCT FROM s.compliment_list
-    AND cur.compliment_note IS NOT DISTINCT FROM s.compliment_note
-    AND cur.compliment_plain IS NOT DISTINCT FROM s.compliment_plain
-    AND cur.compliment_cool IS NOT DISTINCT FROM s.compliment_cool
-    AND cur.compliment_funny IS NOT DISTINCT FROM s.compliment_funny
-    AND cur.compliment_writer IS NOT DISTINCT FROM s.compliment_writer
-    AND cur.compliment_photos IS NOT DISTINCT FROM s.compliment_photos
+  WHERE {equal}
 )
 """
 
+
+def _merge_sql(snap_date: str, run_date: str, closing: str, tracked, quarantine: bool = False) -> str:
+    """SQL of the whole next history after merging one snapshot."""
+    return _s_and_cur(snap_date, tracked, quarantine) + f"""
+SELECT * FROM user_history WHERE exp_dt IS DISTINCT FROM DATE '2099-12-31'
+UNION ALL
+SELECT * FROM cur WHERE user_id IN (SELECT user_id FROM same) OR user_id IN (SELECT user_id FROM bad)
+UNION ALL
+SELECT * REPLACE (DATE '{closing}' AS exp_dt) FROM cur
+WHERE user_id NOT IN (SELECT user_id FROM same) AND user_id NOT IN (SELECT user_id FROM bad)
+UNION ALL
+SELECT user_id, name, review_count, yelping_since, useful, funny, cool, fans, elite, average_stars,
+       compliment_hot, compliment_more, compliment_profile, compliment_cute, compliment_list,
+       compliment_note, compliment_plain, compliment_cool, compliment_funny, compliment_writer,
+       compliment_photos, DATE '{run_date}' AS eff_dt, DATE '2099-12-31' AS exp_dt, proc_dt
+FROM s WHERE user_id NOT IN (SELECT user_id FROM same)
+"""
+
+
+# Conformed snapshot S(2018-07-31) and the current history rows, shared by the SQL below.
+_S_AND_CUR = _s_and_cur("20180731", users.TRACKED)
+
 SNAPSHOT_CHANGE_CLASSES_SQL = _S_AND_CUR + """
 SELECT user_id,
        CASE WHEN c.user_id IS NULL THEN 'new'
@@ -139,19 +159,7 @@ def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_monthly(spark, tables_dir).read()
 
 
-MONTHLY_RUN_SQL = _S_AND_CUR + """
-SELECT * FROM user_history WHERE exp_dt IS DISTINCT FROM DATE '2099-12-31'
-UNION ALL
-SELECT * FROM cur WHERE user_id IN (SELECT user_id FROM same)
-UNION ALL
-SELECT * REPLACE (DATE '2018-07-30' AS exp_dt) FROM cur WHERE user_id NOT IN (SELECT user_id FROM same)
-UNION ALL
-SELECT user_id, name, review_count, yelping_since, useful, funny, cool, fans, elite, average_stars,
-       compliment_hot, compliment_more, compliment_profile, compliment_cute, compliment_list,
-       compliment_note, compliment_plain, compliment_cool, compliment_funny, compliment_writer,
-       compliment_photos, DATE '2018-07-31' AS eff_dt, DATE '2099-12-31' AS exp_dt, proc_dt
-FROM s WHERE user_id NOT IN (SELECT user_id FROM same)
-"""
+MONTHLY_RUN_SQL = _merge_sql("20180731", "2018-07-31", "2018-07-30", users.TRACKED)
 
 
 def scd2_tracked_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +168,17 @@ def scd2_tracked_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_monthly(spark, tables_dir, spec=users.SPEC.with_tracked(users.TRACKED_SHORT)).read()
 
 
+SCD2_TRACKED_SUBSET_SQL = _merge_sql("20180731", "2018-07-31", "2018-07-30", users.TRACKED_SHORT)
+
+
 def monthly_run_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly merge of 2019-03-31 that sets NULL and conflicting keys aside."""
     return _published_monthly(spark, tables_dir, run_arg=QUARANTINE_RUN_ARG, quarantine=True).read()
 
 
+MONTHLY_RUN_QUARANTINE_SQL = _merge_sql("20190331", "2019-03-31", "2019-03-30", users.TRACKED, quarantine=True)
+
+
 def first_run_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial load of the 2018-07-31 snapshot into a new published history."""
     t = Tables(spark, tables_dir)
@@ -348,6 +362,27 @@ def untracked_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+TRACKED_COMPARE_SQL = _S_AND_CUR + """
+SELECT user_id, user_id IN (SELECT user_id FROM same) AS all_equal,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN cur.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in users.TRACKED
+) + """], lambda x: x IS NOT NULL) AS changed_columns
+FROM cur JOIN s USING (user_id)
+"""
+
+UNTRACKED_DRIFT_SQL = _S_AND_CUR + """
+SELECT * FROM (
+  SELECT user_id,
+         list_filter([""" + ", ".join(
+    f"CASE WHEN cur.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in users.UNTRACKED
+) + """], lambda x: x IS NOT NULL) AS drift_columns,
+         cur.name AS stored_name, s.name AS snapshot_name
+  FROM cur JOIN s USING (user_id)
+  WHERE user_id IN (SELECT user_id FROM same)
+) WHERE len(drift_columns) > 0
+"""
+
+
 def stars_precision_false_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose 64-bit delivered rating differs from the stored 32-bit one only
     before narrowing, i.e. a change that exists only at double precision."""

@@ -150,6 +150,18 @@ def history_version_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.version_numbers(_history(spark, tables_dir), users.SPEC)
 
 
+# Versions numbered by start, then end (NULL last), ties broken by the other
+# columns in stored order with NULLs first, as the query does.
+HISTORY_VERSION_NUMBERS_SQL = """
+SELECT user_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY eff_dt ASC NULLS LAST, exp_dt ASC NULLS LAST, """ + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in users.HISTORY_COLUMNS if c not in ("user_id", "eff_dt", "exp_dt")
+) + """) AS INTEGER) AS version_no,
+       eff_dt, exp_dt, exp_dt = DATE '2099-12-31' AS is_current
+FROM (SELECT DISTINCT * FROM user_history WHERE user_id IS NOT NULL)
+"""
+
+
 def user_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: number of versions, first start, last end, and whether one is open."""
     return hist.key_stats(_history(spark, tables_dir), users.SPEC)

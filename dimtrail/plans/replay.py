@@ -55,9 +55,11 @@ def rebuild(
     first = dates[0]
     if valid is not None and not valid[first]:
         raise scd2.RunRejected(f"the first snapshot {first} has NULL or conflicting keys")
-    jobs.first_run(store, snapshot_of(first), first, columns=layout)
-    store.record(first, "first_run", "published")
     quarantine_dir = f"{store.root}/_quarantine" if quarantine else None
+    jobs.first_run(
+        store, snapshot_of(first), first, columns=layout, quarantine=quarantine, quarantine_dir=quarantine_dir
+    )
+    store.record(first, "first_run", "published")
     reports = jobs.catch_up(store, snapshot_of, dates[1:], valid, quarantine=quarantine, quarantine_dir=quarantine_dir)
     return store, reports
 
@@ -208,33 +210,47 @@ WHERE (snap_date, user_id) IN (
 )
 """
 
-# The rebuilt history as runs of equal tracked values: a version starts when a key
-# appears, reappears after an absence or changes a tracked value, and ends the day
-# before the next such event; the attributes are those of its first snapshot.
-SCD2_REPLAY_SQL = """
+def _runs_sql(last: str, tracked, files: bool = False, after: str | None = None) -> str:
+    """The history built by runs up to ``last``, as runs of equal tracked values.
+
+    A version starts when a key appears, reappears after an absence or changes a
+    tracked value, and ends the day before the next such event; its attributes are
+    those of its first snapshot. With ``after`` the runs continue the published
+    history: its open versions act as the state before the first snapshot after
+    that date, and its closed versions pass through.
+    """
+    if files:
+        cols = ", ".join(users.SNAPSHOT_COLUMNS)
+        conformed, tail, proc = cols, "", ""
+    else:
+        conformed = _conformed_columns()
+        tail = ", proc_dt"
+        proc = ", g.proc_dt"
+    value_cols = users.SNAPSHOT_COLUMNS if files else users.HISTORY_VALUE_COLUMNS
+    picked = ", ".join(f"g.{c}" for c in value_cols)
+    low = f"snap_date > '{after}' AND " if after else ""
+    seed = (
+        f"""
+  UNION ALL
+  SELECT 0 AS k, {", ".join(users.HISTORY_VALUE_COLUMNS)}, proc_dt, eff_dt AS h_eff
+  FROM user_history WHERE exp_dt = DATE '2099-12-31'"""
+        if after
+        else ""
+    )
+    passthrough = (
+        "\nUNION ALL\nSELECT * FROM user_history WHERE exp_dt IS DISTINCT FROM DATE '2099-12-31'" if after else ""
+    )
+    return f"""
 WITH dates AS (
   SELECT snap_date, ROW_NUMBER() OVER (ORDER BY snap_date) AS k
-  FROM (SELECT DISTINCT snap_date FROM user_snapshots WHERE snap_date <= '20190228')
-), s AS (
-  SELECT d.*, dates.k FROM (SELECT DISTINCT * FROM user_snapshots WHERE snap_date <= '20190228') d
-  JOIN dates USING (snap_date)
+  FROM (SELECT DISTINCT snap_date FROM user_snapshots WHERE {low}snap_date <= '{last}')
 ), c AS (
-  SELECT k, user_id, name, review_count,
-         TRY_CAST(NULLIF(yelping_since, '') AS DATE) AS yelping_since,
-         useful, funny, cool, fans, elite, CAST(average_stars AS FLOAT) AS average_stars,
-         compliment_hot, compliment_more, compliment_profile, compliment_cute, compliment_list,
-         compliment_note, compliment_plain, compliment_cool, compliment_funny, compliment_writer,
-         compliment_photos, date AS proc_dt
-  FROM s
+  SELECT dates.k, {conformed}, CAST(NULL AS DATE) AS h_eff
+  FROM (SELECT DISTINCT * FROM user_snapshots) s JOIN dates USING (snap_date){seed}
 ), t AS (
-  SELECT *, ROW(review_count, useful, funny, cool, fans, CAST(average_stars AS FLOAT), compliment_hot,
-                compliment_more, compliment_profile, compliment_cute, compliment_list, compliment_note,
-                compliment_plain, compliment_cool, compliment_funny, compliment_writer,
-                compliment_photos) AS tr
-  FROM c
+  SELECT *, ROW({", ".join(tracked)}) AS tr FROM c
 ), m AS (
-  SELECT *, LAG(k) OVER w AS prev_k, LAG(tr) OVER w AS prev_tr,
-         LEAD(k) OVER w AS next_k
+  SELECT *, LAG(k) OVER w AS prev_k, LAG(tr) OVER w AS prev_tr
   FROM t WINDOW w AS (PARTITION BY user_id ORDER BY k)
 ), g AS (
   SELECT *, SUM(CASE WHEN prev_k IS NULL OR prev_k <> k - 1 OR prev_tr IS DISTINCT FROM tr THEN 1 ELSE 0 END)
@@ -243,13 +259,107 @@ WITH dates AS (
 ), v AS (
   SELECT user_id, grp, MIN(k) AS k0, MAX(k) AS k1 FROM g GROUP BY user_id, grp
 )
-SELECT g.user_id, g.name, g.review_count, g.yelping_since, g.useful, g.funny, g.cool, g.fans, g.elite,
-       g.average_stars, g.compliment_hot, g.compliment_more, g.compliment_profile, g.compliment_cute,
-       g.compliment_list, g.compliment_note, g.compliment_plain, g.compliment_cool, g.compliment_funny,
-       g.compliment_writer, g.compliment_photos,
-       STRPTIME((SELECT snap_date FROM dates WHERE dates.k = v.k0), '%Y%m%d')::DATE AS eff_dt,
+SELECT {picked},
+       CASE WHEN v.k0 = 0 THEN g.h_eff ELSE STRPTIME(d0.snap_date, '%Y%m%d')::DATE END AS eff_dt,
        CASE WHEN v.k1 = (SELECT MAX(k) FROM dates) THEN DATE '2099-12-31'
-            ELSE STRPTIME((SELECT snap_date FROM dates WHERE dates.k = v.k1 + 1), '%Y%m%d')::DATE - 1 END AS exp_dt,
-       g.proc_dt
+            ELSE STRPTIME(d1.snap_date, '%Y%m%d')::DATE - 1 END AS exp_dt{proc}
 FROM v JOIN g ON g.user_id = v.user_id AND g.k = v.k0
+LEFT JOIN dates d0 ON d0.k = v.k0
+LEFT JOIN dates d1 ON d1.k = v.k1 + 1{passthrough}
 """
+
+
+def _conformed_columns() -> str:
+    out = []
+    for c in users.HISTORY_VALUE_COLUMNS:
+        if c == "yelping_since":
+            out.append("TRY_CAST(NULLIF(yelping_since, '') AS DATE) AS yelping_since")
+        elif c == "average_stars":
+            out.append("CAST(average_stars AS FLOAT) AS average_stars")
+        else:
+            out.append(c)
+    return ", ".join(out) + ", date AS proc_dt"
+
+
+# Rebuild from the first snapshot; it stops before 2019-03-31, whose keys are invalid.
+SCD2_REPLAY_SQL = _runs_sql("20190228", users.TRACKED)
+
+# The file-based rebuild: delivered layout, 15 tracked columns at double precision.
+SCD2_REPLAY_FILES_SQL = _runs_sql("20190228", users.TRACKED_SHORT, files=True)
+
+# Catch-up from the published history (last run 2018-06-30) until the invalid snapshot.
+MONTHLY_CATCH_UP_SQL = _runs_sql("20190228", users.TRACKED, after="20180630")
+
+
+def _quarantine_runs_sql(last: str, after: str | None = None) -> str:
+    """Runs with quarantine: a key on two or more distinct rows of a snapshot is
+    transparent for that date (its open version carries through), NULL keys are
+    ignored. Versions are runs of equal tracked values within an island of
+    consecutive dates where the key is present or quarantined; a version ends the
+    day before the next run of its island starts, or the day before the first
+    date after its island, or stays open when the island reaches the last date."""
+    low = f"snap_date > '{after}' AND " if after else ""
+    seed = (
+        f"""
+  UNION ALL
+  SELECT 0 AS k, FALSE AS q, {", ".join(users.HISTORY_VALUE_COLUMNS)}, proc_dt, eff_dt AS h_eff
+  FROM user_history WHERE exp_dt = DATE '2099-12-31'"""
+        if after
+        else ""
+    )
+    passthrough = (
+        "\nUNION ALL\nSELECT * FROM user_history WHERE exp_dt IS DISTINCT FROM DATE '2099-12-31'" if after else ""
+    )
+    picked = ", ".join(f"g.{c}" for c in users.HISTORY_VALUE_COLUMNS)
+    return f"""
+WITH dates AS (
+  SELECT snap_date, ROW_NUMBER() OVER (ORDER BY snap_date) AS k
+  FROM (SELECT DISTINCT snap_date FROM user_snapshots WHERE {low}snap_date <= '{last}')
+), raw AS (
+  SELECT DISTINCT * FROM user_snapshots WHERE user_id IS NOT NULL
+), per AS (
+  SELECT snap_date, user_id, COUNT(*) AS n FROM raw GROUP BY snap_date, user_id
+), c AS (
+  SELECT dates.k, per.n > 1 AS q, {_conformed_columns()}, CAST(NULL AS DATE) AS h_eff
+  FROM raw JOIN per USING (snap_date, user_id) JOIN dates USING (snap_date){seed}
+), o AS (
+  SELECT DISTINCT ON (user_id, k) * FROM c ORDER BY user_id, k
+), isl AS (
+  SELECT *, k - ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY k) AS island FROM o
+), ie AS (
+  SELECT user_id, island, MAX(k) AS island_end FROM isl GROUP BY user_id, island
+), pr AS (
+  SELECT isl.*, ie.island_end, ROW({", ".join(users.TRACKED)}) AS tr
+  FROM isl JOIN ie USING (user_id, island) WHERE NOT q
+), m AS (
+  SELECT *, LAG(tr) OVER w AS prev_tr, LAG(island) OVER w AS prev_island
+  FROM pr WINDOW w AS (PARTITION BY user_id ORDER BY k)
+), g AS (
+  SELECT *, SUM(CASE WHEN prev_island IS NULL OR prev_island <> island OR prev_tr IS DISTINCT FROM tr
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY k) AS grp
+  FROM m
+), v AS (
+  SELECT user_id, grp, MIN(k) AS k0, ANY_VALUE(island) AS island, ANY_VALUE(island_end) AS island_end
+  FROM g GROUP BY user_id, grp
+), n AS (
+  SELECT *, LEAD(k0) OVER w AS next_k0, LEAD(island) OVER w AS next_island
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY k0)
+)
+SELECT {picked},
+       CASE WHEN n.k0 = 0 THEN g.h_eff ELSE STRPTIME(d0.snap_date, '%Y%m%d')::DATE END AS eff_dt,
+       CASE WHEN n.next_island = n.island THEN STRPTIME(dn.snap_date, '%Y%m%d')::DATE - 1
+            WHEN n.island_end = (SELECT MAX(k) FROM dates) THEN DATE '2099-12-31'
+            ELSE STRPTIME(de.snap_date, '%Y%m%d')::DATE - 1 END AS exp_dt,
+       g.proc_dt
+FROM n JOIN g ON g.user_id = n.user_id AND g.k = n.k0
+LEFT JOIN dates d0 ON d0.k = n.k0
+LEFT JOIN dates dn ON dn.k = n.next_k0
+LEFT JOIN dates de ON de.k = n.island_end + 1{passthrough}
+"""
+
+
+# Rebuild through all twelve snapshots with quarantine of bad keys.
+SCD2_REPLAY_QUARANTINE_SQL = _quarantine_runs_sql("20190630")
+
+# The published history continued through every snapshot with quarantine of bad keys.
+FROM_PUBLISHED_WITH_QUARANTINE_SQL = _quarantine_runs_sql("20190630", after="20180630")

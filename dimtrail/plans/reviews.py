@@ -81,7 +81,11 @@ _PIT_PAYLOAD = ("name", "elite", "review_count", "average_stars")
 def _point_in_time(spark, tables_dir, columns) -> DataFrame:
     t = Tables(spark, tables_dir)
     r = _reviews(spark, tables_dir, columns).withColumn("__day", F.to_date("review_ts"))
-    pairs = r.select("user_id", "__day").distinct()
+    # Distinct (user, day) pairs straight from the raw feed: a hash aggregate
+    # combined map-side, with no second de-duplication of the reviews. A pair
+    # only a discarded copy has is an extra lookup that nothing joins to.
+    raw = t.user_reviews
+    pairs = raw.select("user_id", F.to_date("review_ts").alias("__day")).distinct()
     picked = fx.version_per_day(pairs, t.user_history, users.SPEC, "__day", _PIT_PAYLOAD)
     return r.join(picked, ["user_id", "__day"], "left")
 

@@ -85,6 +85,38 @@ def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_dates(full, spark, dates).select("snap_date", "column_name", "changed_keys")
 
 
+def _column_change_sql() -> str:
+    values = ", ".join(
+        f"ANY_VALUE({'CAST(average_stars AS FLOAT)' if c == 'average_stars' else c}) AS {c}" for c in users.TRACKED
+    )
+    per_column = "\n  UNION ALL\n".join(
+        f"  SELECT snap_date, '{c}' AS column_name, COUNT(*) FILTER (WHERE cur.{c} IS DISTINCT FROM prv.{c}) AS n "
+        f"FROM pairs GROUP BY snap_date"
+        for c in users.TRACKED
+    )
+    names = ", ".join(f"('{c}')" for c in users.TRACKED)
+    return f"""
+WITH d AS (SELECT snap_date, ROW_NUMBER() OVER (ORDER BY snap_date) AS k FROM (SELECT DISTINCT snap_date FROM user_snapshots)),
+s AS (SELECT DISTINCT * FROM user_snapshots WHERE user_id IS NOT NULL),
+p AS (SELECT d.k, s.snap_date, s.user_id, COUNT(*) > 1 AS conflict, {values}
+      FROM s JOIN d USING (snap_date) GROUP BY d.k, s.snap_date, s.user_id),
+pairs AS (
+  SELECT cur.snap_date, cur, prv FROM p cur JOIN p prv ON prv.k = cur.k - 1 AND prv.user_id = cur.user_id
+  WHERE NOT cur.conflict AND NOT prv.conflict
+),
+counts AS (
+{per_column}
+),
+grid AS (SELECT d.snap_date, c.column_name FROM d, (VALUES {names}) c(column_name) WHERE d.k > 1)
+SELECT grid.snap_date, grid.column_name, COALESCE(counts.n, 0) AS changed_keys
+FROM grid LEFT JOIN counts USING (snap_date, column_name)
+"""
+
+
+# Per snapshot and tracked column: keys in both adjacent snapshots whose value differs.
+COLUMN_CHANGE_FREQUENCY_SQL = _column_change_sql()
+
+
 def churn_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who left the snapshots and came back, with the snapshots they missed."""
     s = Tables(spark, tables_dir).user_snapshots

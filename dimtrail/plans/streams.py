@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimtrail import jobs, users
+from dimtrail.plans import replay
 from dimtrail.sources.store import HistoryStore, scratch_root
 from dimtrail.sources.tables import Tables, stream_table, table_path
 from dimtrail.streaming import reviews as rs
@@ -95,3 +96,7 @@ SELECT r.review_id, r.user_id, r.ingested_at,
        CASE WHEN n = 1 THEN v.review_count END AS current_review_count
 FROM user_reviews r LEFT JOIN cur USING (user_id)
 """
+
+# The streamed merge equals the batch runs: the published history continued
+# through every snapshot with quarantine of bad keys.
+STREAM_SNAPSHOT_MERGE_SQL = replay.FROM_PUBLISHED_WITH_QUARANTINE_SQL
