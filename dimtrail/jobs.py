@@ -195,6 +195,14 @@ def quarantined_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     return checks.quarantine(snapshot, spec.keys)
 
 
+def _report_rejected(snapshot: DataFrame, spec: DimensionSpec, rejected_dir: str | None, day: dt.date) -> None:
+    """On the failure path only: write the snapshot rows that break the key rules."""
+    if rejected_dir:
+        quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
+            f"{rejected_dir.rstrip('/')}/{format_run_date(day)}"
+        )
+
+
 def catch_up(
     store: HistoryStore,
     snapshot_of: Callable[[str], DataFrame],
@@ -203,14 +211,18 @@ def catch_up(
     *,
     quarantine: bool = False,
     quarantine_dir: str | None = None,
+    rejected_dir: str | None = None,
     on_run: Callable[[RunReport], None] | None = None,
 ) -> list[RunReport]:
     """Apply every pending run date in order, one published run per date.
 
     Dates not after the last published run are skipped, so a restarted catch-up
     resumes at the first unpublished date. Without ``quarantine`` the first date
-    marked invalid in ``valid`` (or failing during its run) stops the job with a
-    ``rejected`` report; the history stays as published by the previous date.
+    marked invalid in ``valid`` or failing during its run stops the job with a
+    ``rejected`` report, and the snapshot rows that caused it are written to
+    ``rejected_dir`` when given; the history stays as published by the previous
+    date. Bad keys fail a run from inside its own write, so no separate
+    validation pass over the snapshots is needed.
     """
     reports: list[RunReport] = []
 
@@ -225,14 +237,15 @@ def catch_up(
         last = store.latest()
         if last is not None and day <= last:
             continue
+        snapshot = snapshot_of(text)
         if not quarantine and valid is not None and not valid.get(text, True):
+            _report_rejected(snapshot, store.spec, rejected_dir, day)
             done(RunReport(day, "rejected", "snapshot has NULL or conflicting keys"))
             break
         try:
-            report = monthly_run(
-                store, snapshot_of(text), day, quarantine=quarantine, quarantine_dir=quarantine_dir
-            )
+            report = monthly_run(store, snapshot, day, quarantine=quarantine, quarantine_dir=quarantine_dir)
         except RunRejected as exc:
+            _report_rejected(snapshot, store.spec, rejected_dir, day)
             done(RunReport(day, "rejected", str(exc)))
             break
         done(report)

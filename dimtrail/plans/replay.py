@@ -22,11 +22,6 @@ def _inputs(tables_dir: str, *names: str) -> list[str]:
     return [table_path(tables_dir, n) for n in names]
 
 
-def _validity(snapshots: DataFrame) -> dict[str, bool]:
-    """Validity of every snapshot date from one aggregate over the whole table."""
-    return checks.valid_snapshots(checks.key_report(snapshots, [users.KEY]))
-
-
 def rebuild(
     spark: SparkSession,
     tables_dir: str,
@@ -42,7 +37,6 @@ def rebuild(
     t = Tables(spark, tables_dir)
     snaps = t.user_snapshots
     dates = users.snapshot_dates(snaps)
-    valid = None if quarantine else _validity(snaps)
     store = HistoryStore(spark, scratch_root(spark, name), spec, inputs=_inputs(tables_dir, "user_snapshots"))
     if files:
         def snapshot_of(d):
@@ -53,14 +47,15 @@ def rebuild(
             return users.snapshot_for_run(snaps, d)
         layout = users.HISTORY_COLUMNS
     first = dates[0]
-    if valid is not None and not valid[first]:
-        raise scd2.RunRejected(f"the first snapshot {first} has NULL or conflicting keys")
     quarantine_dir = f"{store.root}/_quarantine" if quarantine else None
     jobs.first_run(
         store, snapshot_of(first), first, columns=layout, quarantine=quarantine, quarantine_dir=quarantine_dir
     )
     store.record(first, "first_run", "published")
-    reports = jobs.catch_up(store, snapshot_of, dates[1:], valid, quarantine=quarantine, quarantine_dir=quarantine_dir)
+    reports = jobs.catch_up(
+        store, snapshot_of, dates[1:], quarantine=quarantine, quarantine_dir=quarantine_dir,
+        rejected_dir=f"{store.root}/_rejected",
+    )
     return store, reports
 
 
@@ -94,11 +89,10 @@ def _from_published(spark, tables_dir, name, quarantine):
     jobs.import_history(store, t.user_history)
     start = store.row_counts()
     dates = users.snapshot_dates(snaps)
-    valid = None if quarantine else _validity(snaps)
     quarantine_dir = f"{store.root}/_quarantine" if quarantine else None
     reports = jobs.catch_up(
-        store, lambda d: users.snapshot_for_run(snaps, d), dates, valid,
-        quarantine=quarantine, quarantine_dir=quarantine_dir,
+        store, lambda d: users.snapshot_for_run(snaps, d), dates,
+        quarantine=quarantine, quarantine_dir=quarantine_dir, rejected_dir=f"{store.root}/_rejected",
     )
     return store, reports, start
 
@@ -363,3 +357,40 @@ SCD2_REPLAY_QUARANTINE_SQL = _quarantine_runs_sql("20190630")
 
 # The published history continued through every snapshot with quarantine of bad keys.
 FROM_PUBLISHED_WITH_QUARANTINE_SQL = _quarantine_runs_sql("20190630", after="20180630")
+
+# Per run date D of the published history continued with quarantine: keys opened
+# on D, closed on D-1, carried through D, and quarantined in S(D); history sizes
+# are the versions started by D and those valid on D.
+CHANGE_COUNTS_PER_RUN_SQL = (
+    "WITH h AS (" + FROM_PUBLISHED_WITH_QUARANTINE_SQL + """),
+d AS (
+  SELECT snap_date, STRPTIME(snap_date, '%Y%m%d')::DATE AS day
+  FROM (SELECT DISTINCT snap_date FROM user_snapshots WHERE snap_date > '20180630')
+), qk AS (
+  SELECT snap_date, user_id FROM (SELECT DISTINCT * FROM user_snapshots WHERE user_id IS NOT NULL)
+  GROUP BY snap_date, user_id HAVING COUNT(*) > 1
+), opened AS (
+  SELECT DISTINCT d.snap_date, h.user_id FROM d JOIN h ON h.eff_dt = d.day
+), closed AS (
+  SELECT DISTINCT d.snap_date, h.user_id FROM d JOIN h ON h.exp_dt = d.day - 1
+), carried AS (
+  SELECT DISTINCT d.snap_date, h.user_id FROM d JOIN h ON h.eff_dt < d.day AND h.exp_dt >= d.day
+), counts AS (
+  SELECT d.snap_date,
+    (SELECT COUNT(*) FROM opened o WHERE o.snap_date = d.snap_date
+       AND o.user_id IN (SELECT user_id FROM closed c WHERE c.snap_date = d.snap_date)) AS changed,
+    (SELECT COUNT(*) FROM opened o WHERE o.snap_date = d.snap_date
+       AND o.user_id NOT IN (SELECT user_id FROM closed c WHERE c.snap_date = d.snap_date)) AS new,
+    (SELECT COUNT(*) FROM closed c WHERE c.snap_date = d.snap_date
+       AND c.user_id NOT IN (SELECT user_id FROM opened o WHERE o.snap_date = d.snap_date)) AS deleted,
+    (SELECT COUNT(*) FROM carried c WHERE c.snap_date = d.snap_date
+       AND c.user_id NOT IN (SELECT user_id FROM qk WHERE qk.snap_date = d.snap_date)) AS unchanged,
+    (SELECT COUNT(*) FROM qk WHERE qk.snap_date = d.snap_date) AS quarantined_keys,
+    (SELECT COUNT(*) FROM h WHERE h.eff_dt <= d.day) AS history_rows,
+    (SELECT COUNT(*) FROM h WHERE h.eff_dt <= d.day AND h.exp_dt >= d.day) AS current_rows
+  FROM d
+)
+SELECT snap_date, new + changed + unchanged AS snapshot_keys, quarantined_keys, new, changed, unchanged, deleted,
+       history_rows, current_rows
+FROM counts
+""")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimtrail import users
 from dimtrail.functions.dates import month_start
 from dimtrail.operators import facts as fx
-from dimtrail.operators.skew import split_join
+from dimtrail.operators.skew import hot_keys, split_join
 from dimtrail.sources.tables import Tables
 
 REVIEW_COLUMNS = (
@@ -66,7 +66,8 @@ def reviews_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.user_history.select("user_id").unionByName(t.user_snapshots.select("user_id"))
         .where(F.col("user_id").isNotNull()).distinct().withColumn("__known", F.lit(True))
     )
-    return split_join(r, known, "user_id", "left").where(F.col("__known").isNull()).select("review_id", "user_id")
+    hot = hot_keys(t.user_reviews, "user_id")
+    return split_join(r, known, "user_id", "left", hot=hot).where(F.col("__known").isNull()).select("review_id", "user_id")
 
 
 REVIEWS_ORPHANS_SQL = _DEDUP + """
@@ -204,7 +205,10 @@ def reviews_enrich_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review with its writer's current name, elite status and review count."""
     t = Tables(spark, tables_dir)
     r = _reviews(spark, tables_dir, ("review_id", "user_id", "stars"))
-    j = fx.attach_current(r, t.user_history, users.SPEC, ("name", "elite", "review_count"))
+    # Hot writers are found on the raw feed: its row count comes from file
+    # footers and its per-user count needs no de-duplication first.
+    hot = hot_keys(t.user_reviews, "user_id")
+    j = fx.attach_current(r, t.user_history, users.SPEC, ("name", "elite", "review_count"), hot=hot)
     v = F.col("__v")
     return j.select(
         "review_id", "user_id", "stars", v["name"].alias("name"), v["elite"].alias("elite"),
