@@ -9,7 +9,6 @@ the open versions plus the snapshot, not to the whole history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimtrail import jobs, users
