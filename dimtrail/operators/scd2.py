@@ -84,6 +84,15 @@ def initial_load(snapshot: DataFrame, run_date, spec: DimensionSpec, columns=Non
     return stamped.select(*layout)
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _names(cols: Sequence[str]) -> str:
+    return ", ".join(_q(c) for c in cols)
+
+
 def key_profile(
     df: DataFrame, keys: Sequence[str], row_cols: Sequence[str], tag: str, combine_map_side: bool = True
 ) -> DataFrame:
@@ -96,7 +105,7 @@ def key_profile(
     ``combine_map_side=False``: the rows are shuffled by key first and the
     aggregate runs once on the sorted shuffle output, saving a sort of the input.
     """
-    row = F.struct(*[F.col(c) for c in row_cols])
+    row = F.expr(f"struct({_names(row_cols)})")
     if not combine_map_side:
         df = df.repartition(*[F.col(k) for k in keys])
     return df.groupBy(*keys).agg(
@@ -114,19 +123,19 @@ def _keyed_sides(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, q
         raise RunRejected(f"snapshot lacks history columns {missing}")
     types = dict(history.dtypes)
     extras = [c for c in snapshot.columns if c.startswith(HIDDEN_PREFIX)]
-    snap = snapshot.select(
-        *[F.col(c).cast(types[c]).alias(c) for c in values], *[F.col(c) for c in extras]
-    )
     # The tracked values also travel as one nested struct, so a change is a single
     # null-safe struct comparison instead of a long chain of field comparisons.
-    tracked = F.struct(*[F.col(c) for c in spec.tracked]).alias(TRACKED_FIELD)
+    tracked = f"struct({_names(spec.tracked)}) AS {_q(TRACKED_FIELD)}"
+    snap = snapshot.selectExpr(
+        *[f"CAST({_q(c)} AS {types[c]}) AS {_q(c)}" for c in values], *[_q(c) for c in extras]
+    ).selectExpr("*", tracked)
     # Open versions are unique per key by rule (a second one fails the run), so
     # combining them on the map side would only add a sort.
     cur = key_profile(
-        current_rows(history, spec).withColumn(TRACKED_FIELD, tracked), spec.keys, [*hist_cols, TRACKED_FIELD], "h",
+        current_rows(history, spec).selectExpr("*", tracked), spec.keys, [*hist_cols, TRACKED_FIELD], "h",
         combine_map_side=False,
     )
-    stg = key_profile(snap.withColumn(TRACKED_FIELD, tracked), spec.keys, [*values, *extras, TRACKED_FIELD], "s")
+    stg = key_profile(snap, spec.keys, [*values, *extras, TRACKED_FIELD], "s")
     joined = cur.join(stg, list(spec.keys), "full_outer")
     return joined, hist_cols, values
 
@@ -136,29 +145,25 @@ def _any_null_key(spec: DimensionSpec) -> Column:
 
 
 def _class_expr(spec: DimensionSpec, quarantine: bool) -> Column:
-    h, s = F.col("h"), F.col("s")
-    conflict = ~F.col("s").eqNullSafe(F.col("s_hi"))
-    key_text = F.to_json(F.struct(*[F.col(k) for k in spec.keys]))
-    null_key = _any_null_key(spec)
+    """The change class of a joined key, as one SQL CASE expression."""
+    key_text = f"to_json(named_struct({', '.join(f'{chr(39)}{k}{chr(39)}, {_q(k)}' for k in spec.keys)}))"
+    null_key = " OR ".join(f"{_q(k)} IS NULL" for k in spec.keys)
     if quarantine:
-        bad_snapshot = F.lit(QUARANTINED)
-        null_snapshot = F.lit(NULL_KEY)
+        bad_snapshot, null_snapshot = f"'{QUARANTINED}'", f"'{NULL_KEY}'"
     else:
-        bad_snapshot = F.raise_error(
-            F.concat(F.lit("snapshot key "), key_text, F.lit(" is on several distinct rows"))
-        )
-        null_snapshot = F.raise_error(F.lit("snapshot has a row with a NULL key"))
-    cls = (
-        F.when(F.col("h_n") > 1, F.raise_error(F.concat(F.lit("history key "), key_text, F.lit(" has several current rows"))))
-        .when(null_key & F.col("h_n").isNotNull(), F.raise_error(F.lit("history has a current row with a NULL key")))
-        .when(null_key, null_snapshot)
-        .when(F.col("s_n").isNotNull() & conflict, bad_snapshot)
-        .when(F.col("h_n").isNull(), F.lit(NEW))
-        .when(F.col("s_n").isNull(), F.lit(DELETED))
-        .when(h[TRACKED_FIELD].eqNullSafe(s[TRACKED_FIELD]), F.lit(UNCHANGED))
-        .otherwise(F.lit(CHANGED))
+        bad_snapshot = f"raise_error(concat('snapshot key ', {key_text}, ' is on several distinct rows'))"
+        null_snapshot = "raise_error('snapshot has a row with a NULL key')"
+    return F.expr(
+        f"""CASE
+        WHEN h_n > 1 THEN raise_error(concat('history key ', {key_text}, ' has several current rows'))
+        WHEN ({null_key}) AND h_n IS NOT NULL THEN raise_error('history has a current row with a NULL key')
+        WHEN {null_key} THEN {null_snapshot}
+        WHEN s_n IS NOT NULL AND NOT (s <=> s_hi) THEN {bad_snapshot}
+        WHEN h_n IS NULL THEN '{NEW}'
+        WHEN s_n IS NULL THEN '{DELETED}'
+        WHEN h.{_q(TRACKED_FIELD)} <=> s.{_q(TRACKED_FIELD)} THEN '{UNCHANGED}'
+        ELSE '{CHANGED}' END"""
     )
-    return cls
 
 
 def classify(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, quarantine: bool = False) -> DataFrame:
@@ -266,26 +271,35 @@ def merge_changes(
     closes = F.col("change_class").isin(CHANGED, DELETED)
     opens = F.col("change_class").isin(NEW, CHANGED)
 
-    closing = _date_lit(previous_day(day))
-    old_fields = []
-    new_fields = []
+    # Both candidate rows of a key as one SQL expression: the history row (closed
+    # the day before the run when changed or deleted) and the snapshot row (opened
+    # on the run date when new or changed). Inlined and filtered, at most two rows
+    # per key leave the join, all inside generated code.
+    closing = f"DATE'{previous_day(day).isoformat()}'"
+    opening = f"DATE'{day.isoformat()}'"
+    open_end = f"DATE'{spec.open_end.isoformat()}'"
+    old_fields, new_fields = [], []
     for c in hist_cols:
         if c == spec.exp_col:
-            old_fields.append(F.when(closes, closing).otherwise(F.col("h")[c]).alias(c))
-            new_fields.append(_date_lit(spec.open_end).alias(c))
+            old_fields.append(f"CASE WHEN change_class IN ('{CHANGED}', '{DELETED}') THEN {closing} ELSE h.{_q(c)} END")
+            new_fields.append(open_end)
         elif c == spec.eff_col:
-            old_fields.append(F.col("h")[c].alias(c))
-            new_fields.append(_date_lit(day).alias(c))
+            old_fields.append(f"h.{_q(c)}")
+            new_fields.append(opening)
         else:
-            old_fields.append(F.col("h")[c].alias(c))
-            new_fields.append(F.col("s")[c].alias(c))
-    keep_old = F.col("h_n").isNotNull()
-    keep_new = F.col("s_n").isNotNull() & opens
-    both = F.array(
-        F.struct(keep_old.alias("__keep"), *old_fields),
-        F.struct(keep_new.alias("__keep"), *new_fields),
-    )
-    return classified.select(F.inline(both)).where(F.col("__keep")).drop("__keep")
+            old_fields.append(f"h.{_q(c)}")
+            new_fields.append(f"s.{_q(c)}")
+    names = ["__keep", *hist_cols]
+    new_keep = f"s_n IS NOT NULL AND change_class IN ('{NEW}', '{CHANGED}')"
+    old_row = _named_struct(names, ["h_n IS NOT NULL", *old_fields])
+    new_row = _named_struct(names, [new_keep, *new_fields])
+    both = F.expr(f"inline(array({old_row}, {new_row}))")
+    return classified.select(both).where(F.col("__keep")).drop("__keep")
+
+
+def _named_struct(names: Sequence[str], values: Sequence[str]) -> str:
+    fields = ", ".join(f"'{n.replace(chr(39), chr(39) * 2)}', {v}" for n, v in zip(names, values))
+    return f"named_struct({fields})"
 
 
 def _guard_rows(rows: DataFrame, spec: DimensionSpec, day: dt.date) -> DataFrame:
