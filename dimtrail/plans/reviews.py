@@ -306,3 +306,51 @@ def approx_review_count_quantiles(spark: SparkSession, tables_dir: str) -> DataF
         F.col("__q")[1].cast("int").alias("p90"),
         F.col("__q")[2].cast("int").alias("p99"),
     )
+
+
+def reviews_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of writing: how many reviews would be misattributed if they were
+    enriched with the writer's current values instead of the values valid when
+    they were written.
+
+    ``matched`` reviews have a version valid on their day; ``drifted`` of those
+    have a current version whose name or elite differs from it (NULL-safe), and
+    ``no_current`` reviews have a writer without a current version. Versions are
+    resolved per (user, day) and current versions per user, so the hot writer's
+    reviews only meet small per-day rows.
+    """
+    t = Tables(spark, tables_dir)
+    r = _reviews(spark, tables_dir, ("review_id", "user_id", "review_ts")).withColumn("__day", F.to_date("review_ts"))
+    pairs = t.user_reviews.select("user_id", F.to_date("review_ts").alias("__day")).distinct()
+    then = fx.version_per_day(pairs, t.user_history, users.SPEC, "__day", ("name", "elite"))
+    now = fx.current_version(t.user_history, users.SPEC, ("name", "elite")).withColumnRenamed("__v", "__now")
+    per_day = then.join(now, "user_id", "left").select(
+        "user_id", "__day",
+        F.col("__v").isNotNull().alias("matched"),
+        (
+            F.col("__v").isNotNull() & F.col("__now").isNotNull()
+            & ~(F.col("__v")["name"].eqNullSafe(F.col("__now")["name"]) & F.col("__v")["elite"].eqNullSafe(F.col("__now")["elite"]))
+        ).alias("drifted"),
+        F.col("__now").isNull().alias("no_current"),
+    )
+    return (
+        r.join(per_day, ["user_id", "__day"], "left")
+        .groupBy(month_start("review_ts").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count(F.when(F.col("matched"), 1)).alias("matched"),
+            F.count(F.when(F.col("drifted"), 1)).alias("drifted"),
+            F.count(F.when(F.col("no_current"), 1)).alias("no_current"),
+        )
+    )
+
+
+REVIEWS_VERSION_DRIFT_SQL = _PIT + _CURRENT + """
+SELECT DATE_TRUNC('month', pit.review_ts)::DATE AS month, COUNT(*) AS reviews,
+       COUNT(*) FILTER (WHERE pit.matched) AS matched,
+       COUNT(*) FILTER (WHERE pit.matched AND cur.n = 1 AND (
+           pit.name IS DISTINCT FROM cur.v.name OR pit.elite IS DISTINCT FROM cur.v.elite)) AS drifted,
+       COUNT(*) FILTER (WHERE cur.user_id IS NULL OR cur.n <> 1) AS no_current
+FROM pit LEFT JOIN cur USING (user_id)
+GROUP BY ALL
+"""
