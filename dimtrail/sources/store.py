@@ -112,9 +112,21 @@ class HistoryStore:
                 raise PublishError(f"target {self.root} overlaps input location {p}")
 
     # -- reading -------------------------------------------------------------
+    def _manifests(self) -> dict[dt.date, str]:
+        """The newest manifest name per published run date. A date is published
+        again only by a whole-history replacement, as ``<yyyyMMdd>.<n>``."""
+        best: dict[dt.date, tuple[int, str]] = {}
+        for name in self._fs.list_names(f"{self.root}/_published"):
+            date_part, _, seq = name.partition(".")
+            if len(date_part) != 8 or not date_part.isdigit() or (seq and not seq.isdigit()):
+                continue
+            day, n = parse_run_date(date_part), int(seq or 0)
+            if day not in best or n > best[day][0]:
+                best[day] = (n, name)
+        return {day: name for day, (_, name) in best.items()}
+
     def published_runs(self) -> list[dt.date]:
-        names = self._fs.list_names(f"{self.root}/_published")
-        return sorted(parse_run_date(n) for n in names if len(n) == 8 and n.isdigit())
+        return sorted(self._manifests())
 
     def latest(self):
         runs = self.published_runs()
@@ -127,7 +139,10 @@ class HistoryStore:
         run = self.latest() if run is None else parse_run_date(run)
         if run is None:
             raise PublishError(f"nothing is published under {self.root}")
-        text = self._fs.read_text(f"{self.root}/_published/{format_run_date(run)}")
+        name = self._manifests().get(run)
+        if name is None:
+            raise PublishError(f"run {run} is not published under {self.root}")
+        text = self._fs.read_text(f"{self.root}/_published/{name}")
         entries = []
         for line in text.splitlines():
             if line.strip():
@@ -171,7 +186,7 @@ class HistoryStore:
         """
         day = parse_run_date(run_date)
         previous = self.latest()
-        if previous is not None and day <= previous:
+        if previous is not None and (day < previous or (day == previous and not replace_all)):
             raise PublishError(f"run {day} is not after the published run {previous}")
         seg = f"seg/{format_run_date(day)}-{uuid.uuid4().hex[:12]}"
         is_current = F.col(self.spec.exp_col) == F.lit(self.spec.open_end).cast("date")
@@ -240,7 +255,12 @@ class HistoryStore:
         self._fs.mkdirs(pub)
         tmp = f"{pub}/.pending-{uuid.uuid4().hex[:12]}"
         self._fs.write_text(tmp, "".join(f"{path}\t{rows}\n" for path, rows in parts))
-        final = f"{pub}/{format_run_date(day)}"
+        earlier = self._manifests().get(day)
+        if earlier is None:
+            final = f"{pub}/{format_run_date(day)}"
+        else:
+            _, _, seq = earlier.partition(".")
+            final = f"{pub}/{format_run_date(day)}.{int(seq or 0) + 1}"
         if self._fs.exists(final) or not self._fs.rename(tmp, final):
             raise PublishError(f"run {day} was published concurrently")
 

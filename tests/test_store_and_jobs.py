@@ -64,6 +64,15 @@ def test_second_first_run_is_refused(spark, scratch):
         jobs.first_run(store, snap(spark, [("a", 1)]), "20180831", columns=LAYOUT)
 
 
+def test_first_run_with_overwrite_replaces_the_history(spark, scratch):
+    store = store_in(spark, scratch)
+    jobs.first_run(store, snap(spark, [("a", 1)]), "20180731", columns=LAYOUT)
+    jobs.first_run(store, snap(spark, [("b", 2)]), "20180731", columns=LAYOUT, overwrite=True)
+    assert as_rows(store.read()) == [("b", 2, dt.date(2018, 7, 31), OPEN_END)]
+    jobs.monthly_run(store, snap(spark, [("b", 3)]), "20180831")
+    assert len(as_rows(store.read())) == 2
+
+
 def test_first_run_rejects_bad_keys_and_publishes_nothing(spark, scratch):
     store = store_in(spark, scratch)
     with pytest.raises(scd2.RunRejected):
