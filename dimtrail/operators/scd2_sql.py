@@ -41,7 +41,7 @@ def merge_statement(
     keys = ", ".join(_q(k) for k in spec.keys)
     values = [c for c in columns if c not in spec.validity]
     exp, eff = _q(spec.exp_col), _q(spec.eff_col)
-    tracked = f"struct({__row(spec.tracked)})"
+    tracked = f"struct({_row(spec.tracked)})"
     typed = ", ".join(f"CAST({_q(c)} AS {t}) AS {_q(c)}" for c, t in types if c not in spec.validity)
     identity = _row([*values, *hidden])
     guarded = ", ".join(
@@ -76,7 +76,7 @@ WITH open_rows AS (
 ), s_side AS (
   SELECT {keys}, min(struct({identity})) AS s, max(struct({identity})) AS s_hi,
          min({tracked}) AS s_t, count(1) AS s_n
-  FROM (SELECT {typed}{", " + row(hidden) if hidden else ""} FROM {snapshot_view}) GROUP BY {keys}
+  FROM (SELECT {typed}{", " + _row(hidden) if hidden else ""} FROM {snapshot_view}) GROUP BY {keys}
 ), classified AS (
   SELECT h, s, h_n, s_n,
     CASE
