@@ -27,11 +27,11 @@ from dimtrail.operators.scd2 import (
     check_run_date,
     closed_rows,
     current_rows,
+    guard_history_rows,
     initial_load,
     key_profile,
     last_run_date,
     merge_changes,
-    _guard_rows,
 )
 from dimtrail.sources.store import ORC_OPTIONS, HistoryStore
 from dimtrail.spec import DimensionSpec
@@ -78,7 +78,7 @@ def import_history(store: HistoryStore, history: DataFrame) -> dt.date:
     last = last_run_date(history, spec)
     if last is None:
         raise RunRejected("cannot import an empty history")
-    guarded = _guard_rows(history, spec, last)
+    guarded = guard_history_rows(history, spec, last)
     store.publish(last, guarded, replace_all=True)
     return last
 

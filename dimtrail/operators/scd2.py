@@ -221,7 +221,7 @@ def merge(
         last_run = last_run_date(history, spec)
     rerun = check_run_date(day, last_run, spec)
     emitted = merge_changes(history, snapshot, day, spec, quarantine=quarantine, rerun=rerun)
-    passthrough = _guard_rows(closed_rows(history, spec).select(*history.columns), spec, day)
+    passthrough = guard_history_rows(closed_rows(history, spec).select(*history.columns), spec, day)
     return passthrough.unionByName(emitted)
 
 
@@ -302,8 +302,9 @@ def _named_struct(names: Sequence[str], values: Sequence[str]) -> str:
     return f"named_struct({fields})"
 
 
-def _guard_rows(rows: DataFrame, spec: DimensionSpec, day: dt.date) -> DataFrame:
-    """Fail on closed rows that break the history's rules; rows pass unchanged."""
+def guard_history_rows(rows: DataFrame, spec: DimensionSpec, day: dt.date) -> DataFrame:
+    """History rows unchanged, failing the query on a row that breaks the rules:
+    a NULL key, a NULL expiry date, or a start after the run date ``day``."""
     null_key = _any_null_key(spec)
     bad = (
         F.when(null_key, F.raise_error(F.lit("history has a row with a NULL key")))
