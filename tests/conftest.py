@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and helpers to compare results.
+"""Shared fixtures: one local Spark session and the test-data folders.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
 TEST_DATA_DIR environment variable.
@@ -6,22 +6,13 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -55,47 +46,3 @@ def scratch():
     return tempfile.mkdtemp(prefix="dimtrail-test-")
 
 
-def norm(value):
-    """A hashable, engine-neutral form of one result value."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 9)
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat(sep=" ")
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    return value
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(norm(v) for v in row) for row in df.collect())
-
-
-def rows_of_duckdb(sql: str, tables_dir: str) -> Counter:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
-    return Counter(tuple(norm(v) for v in row) for row in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, sql: str, tables_dir: str):
-    got = rows_of_spark(df)
-    want = rows_of_duckdb(sql, tables_dir)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
-    )

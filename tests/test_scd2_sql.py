@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import rows_of_spark
+from support import rows_of_spark
 from dimtrail import users
 from dimtrail.operators import scd2, scd2_sql
 from dimtrail.sources.tables import Tables

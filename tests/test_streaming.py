@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of_spark
+from support import rows_of_spark
 from dimtrail import users
 from dimtrail.plans import replay, streams
 from dimtrail.sources.tables import read_table
