@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimtrail import jobs, users
 from dimtrail.functions.compare import differing_columns
 from dimtrail.functions.dates import parse_run_date, previous_day
-from dimtrail.operators import scd2
+from dimtrail.operators import scd2, scd2_sql
 from dimtrail.sources.store import HistoryStore, scratch_root
 from dimtrail.sources.tables import Tables, table_path
 
@@ -141,6 +141,21 @@ def monthly_run_plan(spark: SparkSession, tables_dir: str, tracked=users.TRACKED
     return scd2.merge(h, s, RUN_ARG, users.SPEC.with_tracked(tracked))
 
 
+def monthly_run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same next history computed by one parameterised Spark SQL statement over
+    the history and the snapshot registered as views."""
+    h, s = _h_s(spark, tables_dir)
+    return scd2_sql.merge_views(spark, h, s, RUN_ARG, users.SPEC)
+
+
+def first_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The initial load of 2018-07-31 as a lazy plan (no publishing): one row per key,
+    failing on NULL or repeated keys, opened on the run date."""
+    t = Tables(spark, tables_dir)
+    snapshot = users.snapshot_for_run(t.user_snapshots, RUN_ARG)
+    return scd2.initial_load(jobs.unique_rows(snapshot, users.SPEC), RUN_ARG, users.SPEC, columns=users.HISTORY_COLUMNS)
+
+
 def _published_monthly(spark, tables_dir, run_arg=RUN_ARG, spec=users.SPEC, quarantine=False):
     t = Tables(spark, tables_dir)
     inputs = [table_path(tables_dir, "user_history"), table_path(tables_dir, "user_snapshots")]
@@ -449,3 +464,8 @@ SELECT (SELECT COUNT(DISTINCT user_id) FROM s) AS snapshot_keys,
        COUNT(*) FILTER (WHERE k = 'deleted') AS deleted
 FROM cls
 """
+
+
+# The lazy plans return what their published jobs return.
+MONTHLY_RUN_PLAN_SQL = MONTHLY_RUN_SQL
+FIRST_RUN_PLAN_SQL = FIRST_RUN_LOAD_SQL
