@@ -260,3 +260,47 @@ def key_stats(history: DataFrame, spec: DimensionSpec) -> DataFrame:
             F.coalesce("has_current", F.lit(False)).alias("has_current"),
         )
     )
+
+
+def compact(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Merge runs of versions of a key that follow each other without a gap (one
+    ends the day before the next starts) and carry equal tracked values (NULL
+    equals NULL) into one version: the first version's attributes, its start, and
+    the last version's end. Identical rows count once; rows with a NULL key or end
+    are kept as they are.
+
+    Useful after the tracked list has been narrowed: versions that were opened
+    only by a column no longer tracked fold back into their predecessor.
+    """
+    keys = list(spec.keys)
+    cols = list(history.columns)
+    keep = F.col(spec.exp_col).isNotNull()
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    distinct = history.dropDuplicates()
+    rest = distinct.where(~keep)
+    rows = distinct.where(keep)
+    tracked = F.struct(*[F.col(c) for c in spec.tracked])
+    w = Window.partitionBy(*keys).orderBy(spec.eff_col, spec.exp_col, *[c for c in cols if c not in (*keys, spec.eff_col, spec.exp_col)])
+    marked = rows.select(
+        "*",
+        F.lag(spec.exp_col).over(w).alias("__prev_exp"),
+        F.lag(tracked).over(w).alias("__prev_t"),
+        tracked.alias("__t"),
+    )
+    starts = ~(
+        F.coalesce(F.date_add("__prev_exp", 1) == F.col(spec.eff_col), F.lit(False))
+        & F.col("__t").eqNullSafe(F.col("__prev_t"))
+    )
+    grouped = marked.select(
+        "*", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__run")
+    )
+    first = F.min(F.struct(F.col(spec.eff_col), F.struct(*[F.col(c) for c in cols]).alias("row")))
+    merged = grouped.groupBy(*keys, "__run").agg(first.alias("__first"), F.max(spec.exp_col).alias("__end"))
+    out = merged.select(
+        *[
+            (F.col("__end") if c == spec.exp_col else F.col("__first")["row"][c]).alias(c)
+            for c in cols
+        ]
+    )
+    return out.unionByName(rest)

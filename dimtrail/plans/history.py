@@ -201,3 +201,43 @@ def history_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HISTORY_TABLE_ROUNDTRIP_SQL = "SELECT * FROM user_history"
+
+
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history re-expressed under the shorter tracked list (without
+    compliment_note and compliment_plain): adjacent versions whose remaining
+    tracked values are equal fold into one."""
+    return hist.compact(_history(spark, tables_dir), users.SPEC.with_tracked(users.TRACKED_SHORT))
+
+
+# Islands of adjacent versions with equal tracked values (15-column list), one
+# version per island with the first version's attributes and the last one's end.
+HISTORY_COMPACTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM user_history),
+k AS (SELECT * FROM d WHERE user_id IS NOT NULL AND exp_dt IS NOT NULL),
+m AS (
+  SELECT *, LAG(exp_dt) OVER w AS prev_exp,
+         LAG(ROW(""" + ", ".join(users.TRACKED_SHORT) + """)) OVER w AS prev_t,
+         ROW(""" + ", ".join(users.TRACKED_SHORT) + """) AS t
+  FROM k WINDOW w AS (PARTITION BY user_id ORDER BY eff_dt, exp_dt, """ + ", ".join(
+    f"{c} NULLS FIRST" for c in users.HISTORY_COLUMNS if c not in ("user_id", "eff_dt", "exp_dt")
+) + """)
+),
+g AS (
+  SELECT *, SUM(CASE WHEN prev_exp + 1 = eff_dt AND t IS NOT DISTINCT FROM prev_t THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY eff_dt, exp_dt, """ + ", ".join(
+    f"{c} NULLS FIRST" for c in users.HISTORY_COLUMNS if c not in ("user_id", "eff_dt", "exp_dt")
+) + """ ROWS UNBOUNDED PRECEDING) AS run
+  FROM m
+),
+r AS (SELECT user_id, run, MIN(eff_dt) AS first_eff, MAX(exp_dt) AS last_exp FROM g GROUP BY user_id, run)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT g.* EXCLUDE (prev_exp, prev_t, t, run) REPLACE (r.last_exp AS exp_dt),
+         ROW_NUMBER() OVER (PARTITION BY g.user_id, g.run ORDER BY g.exp_dt, """ + ", ".join(
+    f"g.{c} NULLS FIRST" for c in users.HISTORY_COLUMNS if c not in ("user_id", "eff_dt", "exp_dt")
+) + """) AS rn
+  FROM g JOIN r ON g.user_id = r.user_id AND g.run = r.run AND g.eff_dt = r.first_eff
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM d WHERE user_id IS NULL OR exp_dt IS NULL
+"""

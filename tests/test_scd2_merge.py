@@ -227,3 +227,32 @@ def test_merge_plan_has_one_join_and_no_python(spark):
     joins = sum(plan.count(j) for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
     assert joins == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_compaction_folds_only_adjacent_equal_versions(spark):
+    from dimtrail.operators.history import compact
+
+    d = dt.date
+    h = hist(
+        spark,
+        [
+            ("a", "Ann", 1, 4.5, d(2018, 1, 31), d(2018, 2, 27)),
+            ("a", "Anne", 1, 4.5, d(2018, 2, 28), d(2018, 3, 30)),  # adjacent, same n: folds
+            ("a", "Ann", 2, 4.5, d(2018, 3, 31), d(2018, 4, 29)),  # n changes: new version
+            ("a", "Ann", 2, 4.5, d(2018, 5, 31), OPEN_END),  # after a gap: new version
+            ("b", "Bo", None, 1.0, d(2018, 1, 31), d(2018, 2, 27)),
+            ("b", "Bo", None, 2.0, d(2018, 2, 28), OPEN_END),  # NULL equals NULL: folds
+        ],
+    )
+    got = rows(compact(h, SPEC.with_tracked(("n",))))
+    assert got == rows(
+        hist(
+            spark,
+            [
+                ("a", "Ann", 1, 4.5, d(2018, 1, 31), d(2018, 3, 30)),
+                ("a", "Ann", 2, 4.5, d(2018, 3, 31), d(2018, 4, 29)),
+                ("a", "Ann", 2, 4.5, d(2018, 5, 31), OPEN_END),
+                ("b", "Bo", None, 1.0, d(2018, 1, 31), OPEN_END),
+            ],
+        )
+    )
