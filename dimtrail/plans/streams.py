@@ -58,7 +58,7 @@ def stream_review_counts_watermark(spark: SparkSession, tables_dir: str) -> Data
     time of writing; a day is emitted once final, and later reviews of it are dropped."""
     root = scratch_root(spark, "reviews_stream_daily")
     stream = _stream_of(spark, tables_dir, "user_reviews").select(
-        F.col("review_ts").cast("timestamp").alias("review_ts"), "business_id"
+        rs.utc_instant("review_ts").alias("review_ts"), "business_id"
     )
     _run(rs.daily_counts_to_files(stream, "review_ts", "business_id", "7 days", f"{root}/out", f"{root}/checkpoint"))
     return spark.read.orc(f"{root}/out")

@@ -102,7 +102,13 @@ def daily_counts_to_files(
         stream.withWatermark(event_time, lateness)
         .groupBy(F.window(event_time, "1 day").alias("day"), group)
         .agg(F.count(F.lit(1)).alias("reviews"))
-        .select(F.to_date(F.col("day.start")).alias("day"), group, "reviews")
+        .select(
+            # Windows are aligned to UTC days; name each by its UTC date, whatever
+            # the session's time zone.
+            F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / MICROS_PER_DAY).cast("int")).alias("day"),
+            group,
+            "reviews",
+        )
     )
     return (
         counts.writeStream.format("orc").options(**ORC_OPTIONS).option("checkpointLocation", checkpoint)
@@ -110,6 +116,16 @@ def daily_counts_to_files(
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_instant(col: str):
+    """A ``timestamp_ntz`` wall-clock time as the instant it names in UTC, so event
+    time (which must be a zoned timestamp) does not depend on the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+
+
 def busiest_keys(facts: DataFrame, key: str, **kwargs) -> list:
     """Hot keys of a (static) sample of the feed, for :func:`enrich_current_to_files`."""
     return hot_keys(facts, key, **kwargs)

@@ -68,3 +68,15 @@ def test_streamed_history_keeps_the_laws(spark, small_dir):
         spans.sort()
         for (a0, a1), (b0, b1) in zip(spans, spans[1:]):
             assert a1 < b0 or b0 < FIRST_STREAMED_RUN
+
+
+def test_daily_counts_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(rows_of_spark(streams.stream_review_counts_watermark(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
