@@ -1,0 +1,2 @@
+"""Reading and publishing: Parquet tables, CSV landing files and lines, the
+versioned ORC history store and catalog tables."""
