@@ -101,10 +101,18 @@ class _FS:
 class HistoryStore:
     """A history published as versions under ``root`` (see the module docstring)."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec, inputs=()):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: DimensionSpec, inputs=(), max_records_per_file: int | None = None
+    ):
+        """``inputs`` are locations the jobs read; a root inside one of them (or
+        containing one) is refused. ``max_records_per_file`` bounds the size of the
+        written files without a shuffle (Spark's ``maxRecordsPerFile``)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self.write_options = dict(ORC_OPTIONS)
+        if max_records_per_file:
+            self.write_options["maxRecordsPerFile"] = str(int(max_records_per_file))
         self.pending_rows = 0
         self._fs = _FS(spark, self.root)
         for p in inputs:
@@ -202,7 +210,7 @@ class HistoryStore:
         (
             observed.withColumn("state", state)
             .write.mode("errorifexists")
-            .options(**ORC_OPTIONS)
+            .options(**self.write_options)
             .partitionBy("state")
             .orc(f"{self.root}/{seg}")
         )

@@ -164,3 +164,11 @@ def test_catalog_table_is_switched_by_name(spark, scratch):
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
     publish_table(spark, name, snap(spark, [("b", 2)]), f"file://{scratch}/t")
     assert [tuple(r) for r in spark.table(name).select("id", "n").collect()] == [("b", 2)]
+
+
+def test_file_size_is_bounded_on_request(spark, scratch):
+    store = HistoryStore(spark, f"file://{scratch}/small_files", SPEC, max_records_per_file=2)
+    jobs.first_run(store, snap(spark, [(f"k{i}", i) for i in range(7)]), "20180731", columns=LAYOUT)
+    files = [f for _, _, fs in os.walk(f"{scratch}/small_files") for f in fs if f.endswith(".orc")]
+    assert len(files) >= 4
+    assert len(as_rows(store.read())) == 7
