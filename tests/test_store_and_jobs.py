@@ -172,3 +172,15 @@ def test_file_size_is_bounded_on_request(spark, scratch):
     files = [f for _, _, fs in os.walk(f"{scratch}/small_files") for f in fs if f.endswith(".orc")]
     assert len(files) >= 4
     assert len(as_rows(store.read())) == 7
+
+
+def test_table_that_is_also_the_input_is_replaced_through_staging(spark, scratch):
+    name = table_name("h")
+    h0 = spark.createDataFrame([("a", 1, dt.date(2018, 7, 31), OPEN_END)], "id string, n int, eff_dt date, exp_dt date")
+    publish_table(spark, name, h0, f"file://{scratch}/h")
+    nxt = scd2.merge(spark.table(name), snap(spark, [("a", 2)]), "20180831", SPEC)
+    publish_table(spark, name, nxt, f"file://{scratch}/h")
+    assert as_rows(spark.table(name)) == [
+        ("a", 1, dt.date(2018, 7, 31), dt.date(2018, 8, 30)),
+        ("a", 2, dt.date(2018, 8, 31), OPEN_END),
+    ]
