@@ -143,7 +143,7 @@ class HistoryStore:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def _entries(self, run=None) -> list[tuple[str, int]]:
+    def _entries(self, run=None) -> list[tuple]:
         run = self.latest() if run is None else parse_run_date(run)
         if run is None:
             raise PublishError(f"nothing is published under {self.root}")
@@ -154,13 +154,14 @@ class HistoryStore:
         entries = []
         for line in text.splitlines():
             if line.strip():
-                path, _, rows = line.partition("\t")
-                entries.append((path, int(rows or 0)))
+                path, rows, *rest = line.split("\t") + ["0"]
+                until = parse_run_date(rest[0]) if rest and len(rest[0]) == 8 else None
+                entries.append((path, int(rows or 0), until))
         return entries
 
     def manifest(self, run=None) -> list[str]:
         """Directories that make up a published version; the last holds the open versions."""
-        return [path for path, _ in self._entries(run)]
+        return [path for path, _, _ in self._entries(run)]
 
     def _read(self, dirs: list[str], schema=None) -> DataFrame:
         reader = self.spark.read
@@ -206,6 +207,7 @@ class HistoryStore:
             counts,
             F.count(F.when(is_current, 1)).alias("current"),
             F.count(F.when(~is_current | is_current.isNull(), 1)).alias("closed"),
+            F.max(F.when(~is_current, F.col(self.spec.exp_col))).alias("closed_until"),
         )
         (
             observed.withColumn("state", state)
@@ -218,11 +220,11 @@ class HistoryStore:
         carried = [] if (previous is None or replace_all) else self._entries(previous)[:-1]
         parts = list(carried)
         if self._fs.exists(f"{self.root}/{seg}/state=closed"):
-            parts.append((f"{seg}/state=closed", int(written["closed"])))
+            parts.append((f"{seg}/state=closed", int(written["closed"]), written["closed_until"]))
         current_dir = f"{seg}/state=current"
         if not self._fs.exists(f"{self.root}/{current_dir}"):
             self._write_empty(rows.select(*visible), f"{self.root}/{current_dir}")
-        parts.append((current_dir, int(written["current"])))
+        parts.append((current_dir, int(written["current"]), None))
         # Rows of this segment, for checks made before the switch.
         self.pending_rows = int(written["current"]) + int(written["closed"])
         if before_commit is not None:
@@ -252,17 +254,28 @@ class HistoryStore:
     def row_counts(self, run=None) -> tuple[int, int]:
         """(history rows, current rows) of a published version, from its manifest."""
         entries = self._entries(run)
-        return sum(n for _, n in entries), entries[-1][1]
+        return sum(n for _, n, _ in entries), entries[-1][1]
+
+    def read_valid_on(self, day, run=None) -> DataFrame:
+        """Versions valid on ``day`` (start <= day <= end), reading only the closed
+        segments whose latest expiry reaches ``day``: time travel to a recent date
+        skips the bulk of an old history without opening its files."""
+        d = parse_run_date(day)
+        entries = self._entries(run)
+        dirs = [p for p, _, until in entries[:-1] if until is None or until >= d] + [entries[-1][0]]
+        rows = self._read(dirs, self.schema(run))
+        lit = F.lit(d).cast("date")
+        return rows.where((F.col(self.spec.eff_col) <= lit) & (F.col(self.spec.exp_col) >= lit))
 
     def _write_empty(self, rows: DataFrame, path: str) -> None:
         empty = self.spark.createDataFrame([], rows.schema)
         empty.write.mode("errorifexists").options(**ORC_OPTIONS).orc(path)
 
-    def _commit(self, day: dt.date, parts: list[tuple[str, int]]) -> None:
+    def _commit(self, day: dt.date, parts: list[tuple]) -> None:
         pub = f"{self.root}/_published"
         self._fs.mkdirs(pub)
         tmp = f"{pub}/.pending-{uuid.uuid4().hex[:12]}"
-        self._fs.write_text(tmp, "".join(f"{path}\t{rows}\n" for path, rows in parts))
+        self._fs.write_text(tmp, "".join(_manifest_line(*part) for part in parts))
         earlier = self._manifests().get(day)
         if earlier is None:
             final = f"{pub}/{format_run_date(day)}"
@@ -273,6 +286,12 @@ class HistoryStore:
             raise PublishError(f"run {day} was published concurrently")
 
 
+def _manifest_line(path: str, rows: int, until=None) -> str:
+    """``path<TAB>rows[<TAB>latest expiry as yyyyMMdd]``."""
+    tail = f"\t{format_run_date(until)}" if until is not None else ""
+    return f"{path}\t{rows}{tail}\n"
+
+
 def _same_or_inside(path: str, root: str) -> bool:
     a = path.rstrip("/")
     b = root.rstrip("/")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimtrail import jobs
 from dimtrail.operators import scd2
@@ -184,3 +185,18 @@ def test_table_that_is_also_the_input_is_replaced_through_staging(spark, scratch
         ("a", 1, dt.date(2018, 7, 31), dt.date(2018, 8, 30)),
         ("a", 2, dt.date(2018, 8, 31), OPEN_END),
     ]
+
+
+def test_time_travel_reads_only_segments_that_can_match(spark, scratch):
+    store = store_in(spark, scratch)
+    jobs.first_run(store, snap(spark, [("a", 1), ("b", 1)]), "20180731", columns=LAYOUT)
+    for day, n in (("20180831", 2), ("20180930", 3), ("20181031", 4)):
+        jobs.monthly_run(store, snap(spark, [("a", n), ("b", 1)]), day)
+    whole = store.read()
+    for day in (dt.date(2018, 8, 15), dt.date(2018, 9, 29), dt.date(2018, 10, 31), dt.date(2018, 7, 1)):
+        lit = F.lit(day).cast("date")
+        want = as_rows(whole.where((F.col("eff_dt") <= lit) & (F.col("exp_dt") >= lit)))
+        assert as_rows(store.read_valid_on(day)) == want
+    # A day after every closed version needs the open versions only.
+    entries = store._entries()
+    assert all(until is not None and until < dt.date(2018, 10, 31) for _, _, until in entries[:-1])
