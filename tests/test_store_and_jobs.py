@@ -200,3 +200,17 @@ def test_time_travel_reads_only_segments_that_can_match(spark, scratch):
     # A day after every closed version needs the open versions only.
     entries = store._entries()
     assert all(until is not None and until < dt.date(2018, 10, 31) for _, _, until in entries[:-1])
+
+
+def test_time_travel_over_an_imported_history(spark, scratch, small_dir):
+    from dimtrail import users
+    from dimtrail.sources.tables import read_table
+
+    legacy = read_table(spark, small_dir, "user_history")
+    store = HistoryStore(spark, f"file://{scratch}/imported", users.SPEC)
+    jobs.import_history(store, legacy)
+    for day in (dt.date(2018, 2, 15), dt.date(2018, 5, 30), dt.date(2018, 6, 30)):
+        lit = F.lit(day).cast("date")
+        want = legacy.where((F.col("eff_dt") <= lit) & (F.col("exp_dt") >= lit))
+        got = store.read_valid_on(day)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
