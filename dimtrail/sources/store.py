@@ -170,18 +170,21 @@ class HistoryStore:
         return reader.orc([f"{self.root}/{d}" for d in dirs])
 
     def schema(self, run=None):
-        dirs = self.manifest(run)
+        return self._schema_of(self.manifest(run))
+
+    def _schema_of(self, dirs: list[str]):
+        # The open-versions segment always exists (written empty if need be).
         return self.spark.read.orc(f"{self.root}/{dirs[-1]}").schema
 
     def read(self, run=None) -> DataFrame:
         """The whole history as published by ``run`` (default: the latest)."""
         dirs = self.manifest(run)
-        return self._read(dirs, self.schema(run))
+        return self._read(dirs, self._schema_of(dirs))
 
     def read_current(self, run=None) -> DataFrame:
         """Only the open versions: a single segment directory."""
         dirs = self.manifest(run)
-        return self._read(dirs[-1:], self.schema(run))
+        return self._read(dirs[-1:], self._schema_of(dirs))
 
     # -- writing -------------------------------------------------------------
     def publish(self, run_date, rows: DataFrame, *, replace_all: bool = False, before_commit=None) -> dt.date:
@@ -263,7 +266,7 @@ class HistoryStore:
         d = parse_run_date(day)
         entries = self._entries(run)
         dirs = [p for p, _, until in entries[:-1] if until is None or until >= d] + [entries[-1][0]]
-        rows = self._read(dirs, self.schema(run))
+        rows = self._read(dirs, self._schema_of(dirs))
         lit = F.lit(d).cast("date")
         return rows.where((F.col(self.spec.eff_col) <= lit) & (F.col(self.spec.exp_col) >= lit))
 
