@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     return assemble(blocks, evaluate_words(blocks, evaluator), finish, "doc_id long, n_bytes long, n_tokens long")
 
 
+@lru_cache(maxsize=1)
 def _tokenizer(tokenizer_json: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
