@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dimtrail.llm.pretokens import SPLIT_PATTERN, assemble, evaluate_words, split_texts
-from dimtrail.llm.tables import stored
+from dimtrail.llm.tables import stored_by
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,12 +48,12 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def finish(block: dict, numbers: np.ndarray, counts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> pa.Table:
         sizes = np.diff(ends)[numbers]
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        ids = values[np.repeat(ends[numbers] - stops[:-1], sizes) + np.arange(stops[-1])] if len(numbers) else values[:0]
+        stops = np.insert(np.cumsum(sizes, dtype=np.int32), 0, 0)
+        ids = values[np.repeat(ends[numbers] - stops[:-1], sizes) + np.arange(stops[-1], dtype=np.int32)]
         last = np.concatenate([[0], np.cumsum(block["lengths"].values.to_numpy(), dtype=np.int64)])
-        return pa.table({"doc_id": block["doc_ids"].values, "ids": pa.ListArray.from_arrays(stops[last].astype(np.int32), ids)})
+        return pa.table({"doc_id": block["doc_ids"].values, "ids": pa.ListArray.from_arrays(stops[last], ids)})
 
-    blocks = stored(split_texts(documents, splitter, positions=True), "bpe_words")
+    blocks = stored_by(split_texts(documents, splitter, positions=True), "bpe_words", "block")
     return assemble(blocks, evaluate_words(blocks, evaluator), finish, "doc_id long, ids array<int>")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from dimtrail.llm.textblocks import byte_hashes, text_bytes, text_slices
 
 #: Text in a block, in UTF-8 bytes; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 #: How byte-level BPE vocabularies of this family split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -165,6 +165,6 @@ def assemble(blocks: DataFrame, values: DataFrame, finish: Callable, schema: str
         by_number = np.empty_like(order)
         by_number[order] = np.arange(len(order), dtype=order.dtype)
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat).take(pa.array(by_number))
-        return finish(block, numbers, counts, lists.offsets.to_numpy().astype(np.int64), lists.flatten().to_numpy())
+        return finish(block, numbers, counts, lists.offsets.to_numpy(), lists.flatten().to_numpy())
 
     return blocks.drop("words").groupBy("block").cogroup(values.groupBy("block")).applyInArrow(join, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from dimtrail.sources.store import scratch_root
@@ -16,3 +18,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_root(df.sparkSession, name) + "/rows"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like `stored`, with the rows dealt out by `key`, so that a later join or grouping
+    on it doesn't shuffle them again.
+
+    Only a catalog table can carry that layout, so the files are registered for the
+    moment in which Spark plans to read them.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_root(spark, name) + "/rows"
+    df.write.option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(table)
+    rows = spark.table(table)
+    rows.schema  # planned
+    spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
+    return rows

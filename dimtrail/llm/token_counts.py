@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimtrail.llm.pretokens import SPLIT_PATTERN, assemble, evaluate_words, split_texts
-from dimtrail.llm.tables import stored
+from dimtrail.llm.tables import stored_by
 
 
 def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -53,7 +53,7 @@ def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
         last = np.cumsum(lengths, dtype=np.int64)
         return pa.table({"doc_id": block["doc_ids"].values, "n_bytes": block["n_bytes"].values, "n_tokens": sums[last] - sums[last - lengths]})
 
-    blocks = stored(split_texts(documents, splitter, positions=False), "token_counts")
+    blocks = stored_by(split_texts(documents, splitter, positions=False), "token_counts", "block")
     return assemble(blocks, evaluate_words(blocks, evaluator), finish, "doc_id long, n_bytes long, n_tokens long")
 
 
