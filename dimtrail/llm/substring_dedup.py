@@ -1,7 +1,7 @@
 """Remove long word sequences that an earlier document already has.
 
-Recompression finds them. Rounds over each text replace runs of one symbol, then pairs of
-neighbouring symbols, by a new symbol whose name follows from its parts alone, so equal
+Recompression finds them. Rounds over each text name runs of one symbol, then pairs of
+neighbouring symbols, as one new symbol whose name follows from its parts alone, so equal
 passages get equal symbols inside, in every document. Symbols that two documents share
 reveal where repeats can lie; there, windows of words are compared exactly.
 """
@@ -28,55 +28,55 @@ SYMBOL_WORDS = 3
 _U64 = np.uint64
 
 
-def named_symbols(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names, first words and ends of the symbols of SYMBOL_WORDS words or more.
+def named_symbols(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names and first words of the symbols of SYMBOL_WORDS words or more, and the range of
+    words on which each depends.
 
-    A symbol depends on its own words only: a pair forms where a left-hand symbol meets a
-    right-hand one, which the names decide. A run also depends on the words beside it.
-    `first` are the texts' first words; symbols don't cross texts.
+    A run gets the name of its symbol, so a window that sees only part of it sees the same
+    name. A pair forms where a left-hand symbol meets a right-hand one, which the names
+    decide. A symbol that stays single also depends on the one that it might have joined;
+    the end of a text counts as a word there. `first` are the texts' first words; symbols
+    don't cross texts.
     """
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     name, start = words, np.arange(len(words))
-    end = start + 1
-    least, most = start, end  # the words on which a symbol's existence depends
+    size = np.ones(len(words), np.int64)
+    least, most = start, start + 1
     found = []
     for level in range(ROUNDS):
         if len(name) < 2:
             break
-        # Runs of one symbol.
         head = np.ones(len(name), bool)
         head[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
-        if not head.all():
-            at = np.flatnonzero(head)
-            last = np.append(at[1:], len(name)) - 1
-            run = last > at
-            before = run & (at > 0) & (row[np.maximum(at - 1, 0)] == row[at])
-            after = run & (last + 1 < len(name)) & (row[np.minimum(last + 1, len(name) - 1)] == row[at])
-            least, most = np.where(before, least[np.maximum(at - 1, 0)], least[at]), np.where(after, most[np.minimum(last + 1, len(name) - 1)], most[last])
-            name = np.where(run, mix(name[at] + (last - at).astype(_U64)), name[at])
-            start, end, row = start[at], end[last], row[at]
-            found.append((name[run], start[run], end[run], least[run], most[run]))
-        # Pairs of a left-hand and a right-hand symbol.
+        at = np.flatnonzero(head)
+        # What joins a run from the left needs only its first symbol, and from the right its last.
+        least, most = least[np.append(at[1:], len(name)) - 1], most[at]
+        name, start, row, size = name[at], start[at], row[at], size[at]
+
         left = mix(name + _U64(level + 1)) >> _U64(63) == 0
-        same = row[1:] == row[:-1]
-        pair = np.append(left[:-1] & ~left[1:] & same, False)
+        pair = np.append(left[:-1] & ~left[1:] & (row[1:] == row[:-1]), False)
         second = np.insert(pair[:-1], 0, False)
-        right_of, left_of = np.append(same, False), np.insert(same, 0, False)
-        i = np.flatnonzero(~pair & ~second & left & right_of)
-        j = np.flatnonzero(~pair & ~second & ~left & left_of)
-        new_most, new_least = most.copy(), least.copy()
-        new_most[i], new_least[j] = np.maximum(most[i], most[i + 1]), np.minimum(least[j], least[j - 1])
+        single = ~pair & ~second
+        before, after = _beside(least, most, row, first)
+        least, most = np.where(single & ~left, np.minimum(least, before), least), np.where(single & left, np.maximum(most, after), most)
         k = np.flatnonzero(pair)
-        name, end = name.copy(), end.copy()
-        name[k], end[k] = mix(name[k] * _U64(3) + mix(name[k + 1])), end[k + 1]
-        new_most[k], new_least[k] = np.maximum(most[k], most[k + 1]), np.minimum(least[k], least[k + 1])
-        found.append((name[k], start[k], end[k], new_least[k], new_most[k]))
-        name, start, end, row, least, most = (x[~second] for x in (name, start, end, row, new_least, new_most))
+        name = name.copy()
+        name[k], size[k], most[k] = mix(name[k] * _U64(3) + mix(name[k + 1])), size[k] + size[k + 1], most[k + 1]
+        found.append((name[k], start[k], least[k], most[k], size[k]))
+        name, start, row, least, most, size = (x[~second] for x in (name, start, row, least, most, size))
     if not found:
-        return words[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)
-    name, start, end, least, most = (np.concatenate(x) for x in zip(*found, strict=True))
-    fits = (end - start >= SYMBOL_WORDS) & (most - least <= WINDOW_WORDS)
-    return name[fits], least[fits], most[fits]
+        return words[:0], start[:0], start[:0], start[:0]
+    name, start, least, most, size = (np.concatenate(x) for x in zip(*found, strict=True))
+    fits = (size >= SYMBOL_WORDS) & (most - least <= WINDOW_WORDS)
+    return name[fits], start[fits], least[fits], most[fits]
+
+
+def _beside(least: np.ndarray, most: np.ndarray, row: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words begin on which the symbol before each depends, and end for the one after."""
+    same = row[1:] == row[:-1]
+    before, after = first[row] - 1, first[row + 1] + 1
+    before[1:], after[:-1] = np.where(same, least[:-1], before[1:]), np.where(same, most[1:], after[:-1])
+    return before, after
 
 
 class _Text:
@@ -98,8 +98,8 @@ class _Text:
 
         A window without a symbol of its own stands for itself.
         """
-        name, least, most = named_symbols(self.hashes, self.first)
-        row = self.row[least]
+        name, start, least, most = named_symbols(self.hashes, self.first)
+        row = self.row[start]
         begin, stop = np.maximum(most - WINDOW_WORDS, self.first[row]), np.minimum(least, self.first[row + 1] - WINDOW_WORDS) + 1
         real = stop > begin
         name, begin, stop = name[real], begin[real], stop[real]
