@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,15 @@ def components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "id").where("component != least").select(F.col("component").alias("id"), F.col("least").alias("component"))
         edges = stored(least.withColumnRenamed("least", "component").unionByName(smaller).distinct(), "links")
     return edges
+
+
+def groups(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of n places, the smallest one that links between places x and y lead to."""
+    group = np.arange(n)
+    while (group[x] != group[y]).any():
+        least = np.minimum(group[x], group[y])
+        for end in (x, y):
+            np.minimum.at(group, group[end], least)
+        while (group != group[group]).any():
+            group = group[group]
+    return group

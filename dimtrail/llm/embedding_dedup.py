@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimtrail.llm.components import components
+from dimtrail.llm.components import components, groups
 from dimtrail.llm.tables import stored
 
 LEAST_COSINE = 0.98
@@ -128,8 +128,8 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     found = stored(near.repartition("block_a", "block_b").mapInArrow(join, "id long, n long, root long"), "vector_links")
 
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
-    groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    classes = classes.join(counts, "id", "left").join(groups, "id", "left")
+    linked_ids = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    classes = classes.join(counts, "id", "left").join(linked_ids, "id", "left")
     classes = classes.select("label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     linked = valid.join(classes, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(f"not coalesce({usable}, false)").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
@@ -152,12 +152,7 @@ def _join_blocks(pair: dict) -> pa.RecordBatch:
         n[right + shift] += hits.T @ copies[0][left]
         x, y = np.nonzero(hits)
         x, y = left[x], right[y] + shift
-        while (group[x] != group[y]).any():  # links join the groups of their ends
-            least = np.minimum(group[x], group[y])
-            for end in (x, y):
-                np.minimum.at(group, group[end], least)
-            while (group != group[group]).any():
-                group = group[group]
+        group = groups(len(ids), np.concatenate([group, x]), np.concatenate([np.arange(len(ids)), y]))
     linked = np.flatnonzero(n)
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(n[linked]), pa.array(ids[group[linked]])], ["id", "n", "root"])
 

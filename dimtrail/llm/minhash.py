@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimtrail.llm.components import components
+from dimtrail.llm.components import components, groups
 from dimtrail.llm.tables import stored
 from dimtrail.llm.textblocks import RangeHashes, Words, mix, text_slices
 
@@ -30,6 +30,8 @@ LOW_BITS = 2
 #: Pairs with a lower estimate are dropped unread; a pair of similarity 0.75 is estimated
 #: below it less than once in a million times (5 standard deviations).
 LEAST_ESTIMATE = 0.52
+#: Documents of a bucket that are compared at once with as many others.
+BLOCK_DOCUMENTS = 512
 
 _RANDOM = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = (_RANDOM[:MINIMA] >> np.uint64(32)).astype(np.uint32), (_RANDOM[MINIMA:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -118,6 +120,41 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
+def linked_in_buckets(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that hold together what is linked within the buckets of members(band, doc_id).
+
+    Large buckets are cut into blocks, and each task compares two of them by their full
+    sets; it gives out one link per document, not all pairs.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        texts, ids = (pa.chunked_array(block.column(c)).combine_chunks() for c in ("text", "doc_id"))
+        sets, first = shingles(texts)
+        n, sizes = len(ids), np.diff(first)
+        row = np.repeat(np.arange(n), sizes)
+        _, column, count = np.unique(sets, return_inverse=True, return_counts=True)
+        again = count[column] > 1
+        row, column = row[again], np.unique(column[again], return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((n, n), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            has = np.zeros((n, 4096), np.float32)
+            has[row[a:b], column[a:b] - start] = 1
+            shared += has @ has.T
+        x, y = np.nonzero(100 * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared))
+        return pa.table({"a": ids, "b": ids.take(pa.array(groups(n, x, y)))})
+
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("doc_id"), "blocks")
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
+    placed = members.join(sizes, "band").select("band", "doc_id", F.inline(others))
+    texts = placed.join(documents.select("doc_id", "text"), "doc_id")
+    return texts.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").where("a != b").distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of documents(doc_id, text).
 
@@ -138,20 +175,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     near = near.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b").withColumn("estimate", estimate("sign_a", "sign_b"))
     near = near.where(F.col("estimate") >= LEAST_ESTIMATE).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select("best.a", "b")
     links = stored(confirmed(near, documents), "near_links")
-    groups = components(links)
+    grouped_ids = components(links)
 
-    # What is still apart within a bucket is compared pair by pair.
-    grouped = classes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    # What is still apart within a bucket is compared in blocks.
+    grouped = classes.join(grouped_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     members = grouped.select("doc_id", "component", "signature", F.explode("bands").alias("band"))
     mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     members = stored(members.join(mixed, "band"), "mixed_buckets")
-    left, right = (members.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "signature"))) for x in "ab")
-    rest = left.join(right, "band").where("component_a < component_b").where(estimate("signature_a", "signature_b") >= LEAST_ESTIMATE)
-    rest = stored(rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "rest_pairs")
+    one, other = members.alias("one"), members.alias("other")
+    close = (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component")) & (estimate("one.signature", "other.signature") >= LEAST_ESTIMATE)
+    rest = stored(one.join(other, close, "left_semi").select("band", "doc_id"), "rest_of_buckets")
     if not rest.isEmpty():
-        groups = components(groups.toDF("a", "b").unionByName(confirmed(rest, documents)))
+        grouped_ids = components(grouped_ids.toDF("a", "b").unionByName(linked_in_buckets(rest, documents)))
 
-    found = sets.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", F.col("doc_id").alias("id")), "set_key", "left").join(groups, "id", "left")
+    found = sets.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", F.col("doc_id").alias("id")), "set_key", "left").join(grouped_ids, "id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")).withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 
