@@ -123,9 +123,13 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def linked_in_buckets(members: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (a, b) that hold together what is linked within the buckets of members(band, doc_id).
 
-    Large buckets are cut into blocks, and each task compares two of them by their full
-    sets; it gives out one link per document, not all pairs.
+    Buckets with common documents are one, so that no pair is compared twice. Large ones are
+    cut into blocks, and each task compares two of them by their full sets; it gives out one
+    link per document, not all pairs.
     """
+    chains = members.join(members.groupBy("band").agg(F.min("doc_id").alias("b")), "band").select(F.col("doc_id").alias("a"), "b")
+    chains = components(chains)
+    members = chains.select("component", F.col("id").alias("doc_id")).unionByName(chains.select("component", F.col("component").alias("doc_id")).distinct())
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
@@ -139,20 +143,21 @@ def linked_in_buckets(members: DataFrame, documents: DataFrame) -> DataFrame:
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         shared = np.zeros((n, n), np.float32)
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        columns = int(column[-1]) + 1 if len(column) else 0
+        for start in range(0, columns, 4096):
             a, b = np.searchsorted(column, [start, start + 4096])
-            has = np.zeros((n, 4096), np.float32)
+            has = np.zeros((n, min(4096, columns - start)), np.float32)
             has[row[a:b], column[a:b] - start] = 1
             shared += has @ has.T
         x, y = np.nonzero(100 * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared))
         return pa.table({"a": ids, "b": ids.take(pa.array(groups(n, x, y)))})
 
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     own = F.pmod(F.hash("doc_id"), "blocks")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
-    placed = members.join(sizes, "band").select("band", "doc_id", F.inline(others))
+    placed = members.join(sizes, "component").select("component", "doc_id", F.inline(others))
     texts = placed.join(documents.select("doc_id", "text"), "doc_id")
-    return texts.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").where("a != b").distinct()
+    return texts.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long").where("a != b").distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
