@@ -112,7 +112,7 @@ def covered(n: int, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(begin, minlength=n + 1) - np.bincount(stop, minlength=n + 1))[:n] > 0
 
 
-def _distinct(row: np.ndarray, key: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
+def distinct_keys(row: np.ndarray, key: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
     order = np.lexsort((key, row))
     row, key = row[order], key[order]
     new = np.ones(len(row), bool)
@@ -120,7 +120,7 @@ def _distinct(row: np.ndarray, key: np.ndarray, doc_ids: pa.Array) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), doc_ids.take(pa.array(row[new]))], ["key", "doc_id"])
 
 
-def _shared(keys: DataFrame, name: str, first_too: bool) -> DataFrame:
+def shared_keys(keys: DataFrame, name: str, first_too: bool) -> DataFrame:
     """(doc_id, keys) of the keys that a smaller doc_id has too; with `first_too`, also of that one.
 
     Rows of a key lie together, by doc_id, and pass in a stream; a document has a key once.
@@ -153,13 +153,13 @@ def _shared(keys: DataFrame, name: str, first_too: bool) -> DataFrame:
     return stored(rows.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), name)
 
 
-def _listed(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def listed_keys(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of every element of a list column; NULL lists are empty."""
     keys = keys.fill_null([]) if keys.null_count else keys
     return np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy()), keys.flatten().to_numpy().view(_U64)
 
 
-def _among(row: np.ndarray, key: np.ndarray, listed_row: np.ndarray, listed: np.ndarray) -> np.ndarray:
+def among(row: np.ndarray, key: np.ndarray, listed_row: np.ndarray, listed: np.ndarray) -> np.ndarray:
     """Which (row, key) pairs are listed."""
     salt = lambda r, k: mix(k + mix(r.astype(_U64) + _U64(1)))
     return np.isin(salt(row, key), salt(listed_row, listed))
@@ -179,21 +179,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         for part in text_slices(batches):
             text = _Text(part.column("text"))
             names, begin, _ = text.symbols()
-            yield _distinct(text.row[begin], names, part.column("doc_id"))
+            yield distinct_keys(text.row[begin], names, part.column("doc_id"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             text = _Text(part.column("text"))
             names, begin, stop = text.symbols()
-            hit = _among(text.row[begin], names, *_listed(part.column("keys")))
+            hit = among(text.row[begin], names, *listed_keys(part.column("keys")))
             at = np.flatnonzero(covered(len(text.row), begin[hit], stop[hit]))
-            yield _distinct(text.row[at], text.windows(at), part.column("doc_id"))
+            yield distinct_keys(text.row[at], text.windows(at), part.column("doc_id"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             text = _Text(part.column("text"))
             at = np.flatnonzero(text.window)
-            at = at[_among(text.row[at], text.windows(at), *_listed(part.column("keys")))]
+            at = at[among(text.row[at], text.windows(at), *listed_keys(part.column("keys")))]
             gone = covered(len(text.row), at, at + WINDOW_WORDS)
             data, starts, ends = text.words.data.tobytes(), text.words.starts, text.words.ends
             kept = []
@@ -205,8 +205,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 [part.column("doc_id"), pa.array(np.diff(text.first)), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    symbols = _shared(documents.mapInArrow(name, "key long, doc_id long"), "shared_symbols", first_too=True)
-    windows = _shared(documents.join(symbols, "doc_id").mapInArrow(candidates, "key long, doc_id long"), "repeated_windows", first_too=False)
+    symbols = shared_keys(documents.mapInArrow(name, "key long, doc_id long"), "shared_symbols", first_too=True)
+    windows = shared_keys(documents.join(symbols, "doc_id").mapInArrow(candidates, "key long, doc_id long"), "repeated_windows", first_too=False)
     return documents.join(windows, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
