@@ -104,10 +104,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     that disclose them (kind `term`), by start. NULL text becomes empty and has no spans;
     repeated rows, other columns and very long texts pass through whole.
     """
-    documents = documents.drop("entities", "spans", "words")
-    told = with_entities(documents.join(disclosing_words(documents), "doc_id", "left"))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    terms = F.when(F.col("words").isNotNull(), _spans("term", len(PATTERNS), pattern)).otherwise(F.array().cast(_SPANS))
+    documents = documents.drop("entities", "spans")
+    told = with_entities(documents.join(disclosing_words(documents).withColumnRenamed("words", "__words"), "doc_id", "left"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("__words", "|"), F.lit(r")(?!\p{L})"))
+    terms = F.when(F.col("__words").isNotNull(), _spans("term", len(PATTERNS), pattern)).otherwise(F.array().cast(_SPANS))
     return told.withColumn("spans", F.array_sort(F.concat("entities", terms))).select(*documents.columns, "entities", "spans")
 
 
