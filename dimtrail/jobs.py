@@ -9,6 +9,7 @@ run starts from a short plan over stored files instead of a growing lineage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -145,7 +146,7 @@ def monthly_run(
     A run date before the last published run is rejected; a rerun of the last
     run date must change nothing and publishes nothing. With ``quarantine``,
     NULL and conflicting snapshot keys are set aside (and written with their
-    reason to ``quarantine_dir`` when given) instead of failing the run.
+    reason to a new folder in ``quarantine_dir`` when given) instead of failing the run.
     """
     day = parse_run_date(run_date)
     spec = store.spec
@@ -171,7 +172,7 @@ def monthly_run(
         if quarantine and quarantine_dir:
             if int(classes.get[QUARANTINED]) or int(classes.get["null_key_rows"]):
                 quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
-                    f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
+                    _attempt_folder(quarantine_dir, day)
                 )
 
     _publish(store, day, changes, check=before_commit)
@@ -189,6 +190,11 @@ def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, replace_all: bo
         raise RunRejected(f"run {day} failed before publishing: {_first_line(exc)}") from exc
 
 
+def _attempt_folder(root: str, day: dt.date) -> str:
+    """A folder of its own for each attempt, so that a stopped run doesn't block the next."""
+    return f"{root.rstrip('/')}/{format_run_date(day)}-{uuid.uuid4().hex[:12]}"
+
+
 def quarantined_rows(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct snapshot rows whose key is NULL (``null_key``) or appears on two or
     more distinct rows (``conflicting_key``), with that reason."""
@@ -199,7 +205,7 @@ def _report_rejected(snapshot: DataFrame, spec: DimensionSpec, rejected_dir: str
     """On the failure path only: write the snapshot rows that break the key rules."""
     if rejected_dir:
         quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
-            f"{rejected_dir.rstrip('/')}/{format_run_date(day)}"
+            _attempt_folder(rejected_dir, day)
         )
 
 
@@ -252,7 +258,16 @@ def catch_up(
     return reports
 
 
+def all_published(reports: Sequence[RunReport]) -> list[RunReport]:
+    """The reports, or an error if a run was rejected and so a date is missing."""
+    for report in reports:
+        if report.status == "rejected":
+            raise RunRejected(f"run {report.run_date} was rejected: {report.message}")
+    return list(reports)
+
+
 __all__ = [
+    "all_published",
     "QUARANTINED",
     "RunReport",
     "RunRejected",

@@ -141,7 +141,8 @@ def gaps(history: DataFrame, spec: DimensionSpec) -> DataFrame:
         .orderBy(spec.eff_col, spec.exp_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    iv = _intervals(history, spec).withColumn("__reach", F.max(spec.exp_col).over(w))
+    forward = F.col(spec.eff_col) <= F.col(spec.exp_col)  # an inverted version covers no day
+    iv = _intervals(history, spec).where(forward).withColumn("__reach", F.max(spec.exp_col).over(w))
     return iv.where(F.col(spec.eff_col) > F.date_add("__reach", 1)).select(
         *spec.keys,
         F.date_add("__reach", 1).alias("gap_start"),

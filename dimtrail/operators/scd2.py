@@ -253,7 +253,7 @@ def merge_changes(
     ).otherwise(cls)
     if rerun:
         cls = F.when(
-            cls != F.lit(UNCHANGED),
+            ~cls.isin(UNCHANGED, QUARANTINED, NULL_KEY),
             F.raise_error(F.lit(f"rerun of {day} with a different snapshot")),
         ).otherwise(cls)
     classified = joined.select("h", "s", "h_n", "s_n", cls.alias("change_class"))

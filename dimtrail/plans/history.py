@@ -92,7 +92,7 @@ def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HISTORY_GAPS_SQL = """
 WITH iv AS (SELECT DISTINCT user_id, eff_dt, exp_dt FROM user_history
-            WHERE user_id IS NOT NULL AND exp_dt IS NOT NULL),
+            WHERE user_id IS NOT NULL AND eff_dt <= exp_dt),
 r AS (SELECT *, MAX(exp_dt) OVER (PARTITION BY user_id ORDER BY eff_dt, exp_dt
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv)
 SELECT user_id, reach + 1 AS gap_start, eff_dt - 1 AS gap_end FROM r WHERE eff_dt > reach + 1

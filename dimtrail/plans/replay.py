@@ -75,7 +75,8 @@ def scd2_replay_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild from all twelve snapshots, setting NULL and conflicting keys aside
     (written per date with their reason) instead of stopping."""
-    store, _ = rebuild(spark, tables_dir, quarantine=True, name="user_hist_rebuild_q")
+    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_rebuild_q")
+    jobs.all_published(reports)
     return store.read()
 
 
@@ -126,7 +127,7 @@ def change_counts_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store, reports, _ = _from_published(spark, tables_dir, "user_hist_monitor", quarantine=True)
     rows = []
-    for r in reports:
+    for r in jobs.all_published(reports):
         if r.status != "published":
             continue
         c = r.counts

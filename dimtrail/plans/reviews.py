@@ -46,7 +46,7 @@ def reviews_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews received more than a week after they were written, with whole days of delay."""
     r = _reviews(spark, tables_dir, ("review_id", "user_id", "review_ts", "ingested_at"))
     secs = F.timestamp_diff("SECOND", F.col("review_ts"), F.col("ingested_at"))
-    return r.where(secs > 604_800).select(
+    return r.where(F.expr("ingested_at > review_ts + INTERVAL 7 DAYS")).select(
         "review_id", "user_id", "review_ts", "ingested_at", F.floor(secs / 86_400).cast("int").alias("delay_days")
     )
 
@@ -54,7 +54,7 @@ def reviews_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 REVIEWS_LATE_ARRIVALS_SQL = _DEDUP + """
 SELECT review_id, user_id, review_ts, ingested_at,
        CAST(FLOOR(date_diff('second', review_ts, ingested_at) / 86400) AS INTEGER) AS delay_days
-FROM r WHERE date_diff('second', review_ts, ingested_at) > 604800
+FROM r WHERE ingested_at > review_ts + INTERVAL 7 DAY
 """
 
 

@@ -82,7 +82,7 @@ def enrich_current_to_files(
     if hot:
         is_hot = F.col(key).isin(hot)
         hot_part = stream.where(is_hot).join(F.broadcast(cur.where(is_hot)), key, "left")
-        cold_part = stream.where(~is_hot).join(cur.where(~is_hot), key, "left")
+        cold_part = stream.where(~is_hot | F.col(key).isNull()).join(cur.where(~is_hot), key, "left")
         joined = hot_part.unionByName(cold_part)
     else:
         joined = stream.join(cur, key, "left")

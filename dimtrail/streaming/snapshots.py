@@ -32,7 +32,8 @@ def merge_stream(
     """Apply every snapshot date of every micro-batch to ``store`` in date order.
 
     ``conform(batch, date)`` turns one date's rows of a batch into the snapshot
-    the merge expects. Quarantined rows of each date go to ``quarantine_dir``.
+    the merge expects. Quarantined rows of each date go to ``quarantine_dir``. A
+    rejected snapshot stops the stream with an error.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,14 +43,11 @@ def merge_stream(
         pending = [d for d in dates if last is None or parse_run_date(d) > last]
         if not pending:
             return
-        batch.persist()
-        try:
-            jobs.catch_up(
-                store, lambda d: conform(batch.where(F.col(date_col) == d), d), pending,
-                quarantine=True, quarantine_dir=quarantine_dir,
-            )
-        finally:
-            batch.unpersist()
+        reports = jobs.catch_up(
+            store, lambda d: conform(batch.where(F.col(date_col) == d), d), pending,
+            quarantine=True, quarantine_dir=quarantine_dir,
+        )
+        jobs.all_published(reports)  # an error leaves the batch open, so a restart applies it again
 
     return (
         stream.writeStream.foreachBatch(apply_batch)

@@ -145,7 +145,7 @@ def test_quarantine_run_writes_reasons(spark, scratch):
     s = snap(spark, [("a", 1), ("a", 2), (None, 9), ("b", 2)])
     report = jobs.monthly_run(store, s, "20180831", quarantine=True, quarantine_dir=qdir)
     assert report.counts["quarantined"] == 1 and report.counts["changed"] == 1
-    reasons = sorted((r.id or "", r.reason) for r in spark.read.orc(f"{qdir}/20180831").collect())
+    reasons = sorted((r.id or "", r.reason) for r in spark.read.orc(f"{qdir}/20180831-*").collect())
     assert reasons == [("", "null_key"), ("a", "conflicting_key"), ("a", "conflicting_key")]
     current = sorted((r.id, r.n) for r in store.read_current().collect())
     assert current == [("a", 1), ("b", 2)]
