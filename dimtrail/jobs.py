@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimtrail.functions.dates import format_run_date, parse_run_date
@@ -32,8 +32,10 @@ from dimtrail.operators.scd2 import (
     initial_load,
     key_profile,
     last_run_date,
+    merge,
     merge_changes,
 )
+from dimtrail.sources.catalog import publish_table
 from dimtrail.sources.store import ORC_OPTIONS, HistoryStore
 from dimtrail.spec import DimensionSpec
 
@@ -97,8 +99,8 @@ def first_run(
 ) -> RunReport:
     """Initial load: every snapshot row opens a version on the run date.
 
-    Refuses an existing target unless ``overwrite`` is requested, and an empty
-    snapshot unless ``allow_empty``. NULL or repeated keys fail the run before
+    Refuses an existing target unless ``overwrite`` is requested, which replaces its runs
+    from this run date on, and an empty snapshot unless ``allow_empty``. NULL or repeated keys fail the run before
     anything is published; with ``quarantine`` they are left out instead (and
     written with their reason to ``quarantine_dir`` when given).
     """
@@ -108,7 +110,7 @@ def first_run(
         raise RunRejected(f"target {store.root} exists; overwrite not requested")
     if quarantine and quarantine_dir:
         quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
-            f"{quarantine_dir.rstrip('/')}/{format_run_date(day)}"
+            _attempt_folder(quarantine_dir, day)
         )
     rows = initial_load(unique_rows(snapshot, spec, quarantine), day, spec, columns=columns)
     _publish(store, day, rows, replace_all=True, check=_refuse_empty(store, day, allow_empty))
@@ -258,6 +260,59 @@ def catch_up(
     return reports
 
 
+def reapply(
+    store: HistoryStore,
+    snapshot_of: Callable[[str], DataFrame],
+    run_dates: Sequence[str],
+    since,
+    *,
+    columns: Sequence[str] | None = None,
+    quarantine: bool = False,
+    quarantine_dir: str | None = None,
+) -> list[RunReport]:
+    """Correct a published history after the snapshot of ``since`` came late, was replaced
+    or is withdrawn.
+
+    ``run_dates`` are all snapshots that count now. The runs from ``since`` on are repeated
+    from the history published before it; earlier runs stay. Readers see the old history
+    until the corrected one is complete, and keep it if a run is rejected.
+    """
+    branch = store.branch(since)
+    dates = sorted(run_dates)
+    if not branch.exists():
+        first_run(branch, snapshot_of(dates[0]), dates[0], columns=columns, quarantine=quarantine, quarantine_dir=quarantine_dir)
+    reports = all_published(catch_up(branch, snapshot_of, dates, quarantine=quarantine, quarantine_dir=quarantine_dir))
+    store.adopt(branch)
+    return reports
+
+
+def refresh_untracked(store: HistoryStore, snapshot: DataFrame, columns: Sequence[str]) -> None:
+    """Give the open versions of the latest run the snapshot's values of the untracked
+    ``columns``, without opening new versions. Keys that the snapshot lacks keep theirs."""
+    keys = list(store.spec.keys)
+    current = store.read_current()
+    fresh = unique_rows(snapshot, store.spec).select(*keys, F.struct(*columns).alias("__fresh"))
+    refreshed = current.join(fresh, keys, "left").select(
+        *[
+            F.when(F.col("__fresh").isNotNull(), F.col("__fresh")[c]).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+            for c in current.columns
+        ]
+    )
+    store.publish(store.latest(), refreshed, correct=True)
+
+
+def monthly_run_on_table(
+    spark: SparkSession, table: str, snapshot: DataFrame, run_date, spec: DimensionSpec, root: str
+) -> None:
+    """Merge a full snapshot into the history that the catalog table ``table`` holds.
+
+    The next history is written to a fresh folder in ``root`` and the table then points
+    at it, so readers of the table see the old rows until the new ones are complete and
+    after a failed run. Running the same date and snapshot again leaves the rows as they are.
+    """
+    publish_table(spark, table, merge(spark.table(table), snapshot, run_date, spec), root)
+
+
 def all_published(reports: Sequence[RunReport]) -> list[RunReport]:
     """The reports, or an error if a run was rejected and so a date is missing."""
     for report in reports:
@@ -277,6 +332,9 @@ __all__ = [
     "first_run",
     "import_history",
     "monthly_run",
+    "monthly_run_on_table",
     "quarantined_rows",
+    "reapply",
+    "refresh_untracked",
     "unique_rows",
 ]

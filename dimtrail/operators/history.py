@@ -185,13 +185,13 @@ def integrity_violations(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     by_key = Window.partitionBy(*keys)
     ordered = by_key.orderBy(spec.eff_col, spec.exp_col, *[c for c in history.columns if c not in out_cols])
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     flagged = keyed.select(
         *out_cols,
         F.count(F.when(is_open, 1)).over(by_key).alias("__open"),
         is_open.alias("__is_open"),
         F.max(F.when(eff <= exp, exp)).over(before).alias("__reach"),
-        F.min(F.when(eff <= exp, eff)).over(after).alias("__next"),
+        # Rows are in order of their start, so the next valid one has the least start of all that follow.
+        F.expr(f"lead(if({spec.eff_col} <= {spec.exp_col}, {spec.eff_col}, NULL)) IGNORE NULLS").over(ordered).alias("__next"),
     )
     keyed_rules = flagged.select(
         *out_cols,
@@ -210,13 +210,17 @@ def integrity_violations(history: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def repair(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Remove legacy defects: identical rows once, then drop a row when another row
-    of the key has the same start, a later end and equal tracked values."""
+    of the key has the same start, a later end and equal tracked values. Rows with a
+    NULL key belong to no common key and stay."""
     distinct = history.dropDuplicates()
+    null_key = F.lit(False)
+    for k in spec.keys:
+        null_key = null_key | F.col(k).isNull()
     w = Window.partitionBy(*spec.keys, spec.eff_col, F.struct(*[F.col(c) for c in spec.tracked]))
     latest = F.max(spec.exp_col).over(w)
     return (
         distinct.withColumn("__latest", latest)
-        .where(~(F.col(spec.exp_col) < F.col("__latest")) | F.col(spec.exp_col).isNull())
+        .where(~(F.col(spec.exp_col) < F.col("__latest")) | F.col(spec.exp_col).isNull() | null_key)
         .drop("__latest")
     )
 

@@ -18,6 +18,7 @@ from dimtrail import jobs, users
 from dimtrail.functions.compare import differing_columns
 from dimtrail.functions.dates import parse_run_date, previous_day
 from dimtrail.operators import scd2, scd2_sql
+from dimtrail.sources.catalog import planned, publish_table, table_name
 from dimtrail.sources.store import HistoryStore, scratch_root
 from dimtrail.sources.tables import Tables, table_path
 
@@ -177,6 +178,43 @@ def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONTHLY_RUN_SQL = _merge_sql("20180731", "2018-07-31", "2018-07-30", users.TRACKED)
 
 
+def monthly_run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same merge on a history that readers know as a catalog table."""
+    t = Tables(spark, tables_dir)
+    root, table = scratch_root(spark, "user_hist_named"), table_name("user_hist")
+    publish_table(spark, table, t.user_history, root)
+    try:
+        jobs.monthly_run_on_table(spark, table, users.snapshot_for_run(t.user_snapshots, RUN_ARG), RUN_ARG, users.SPEC, root)
+        return planned(spark.table(table).select(*t.user_history.columns))
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # external: the files stay for the rows returned
+
+
+MONTHLY_RUN_TABLE_SQL = MONTHLY_RUN_SQL
+
+
+def history_refresh_untracked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly merge, then names, elite years and joining dates of the open versions
+    brought up to date without opening new versions."""
+    store = _published_monthly(spark, tables_dir)
+    snapshot = users.snapshot_for_run(Tables(spark, tables_dir).user_snapshots, RUN_ARG)
+    jobs.refresh_untracked(store, snapshot, users.UNTRACKED)
+    return store.read()
+
+
+HISTORY_REFRESH_UNTRACKED_SQL = f"""
+WITH merged AS ({MONTHLY_RUN_SQL}),
+s AS (SELECT DISTINCT user_id AS id, name AS new_name, elite AS new_elite,
+             TRY_CAST(NULLIF(yelping_since, '') AS DATE) AS new_since
+      FROM user_snapshots WHERE snap_date = '20180731')
+SELECT m.* REPLACE (
+  CASE WHEN s.id IS NULL THEN m.name ELSE s.new_name END AS name,
+  CASE WHEN s.id IS NULL THEN m.elite ELSE s.new_elite END AS elite,
+  CASE WHEN s.id IS NULL THEN m.yelping_since ELSE s.new_since END AS yelping_since)
+FROM merged m LEFT JOIN s ON s.id = m.user_id AND m.exp_dt = DATE '2099-12-31'
+"""
+
+
 def scd2_tracked_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly merge tracking only 15 columns: changes in compliment_note or
     compliment_plain alone open nothing."""

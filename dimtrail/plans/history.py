@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimtrail import users
 from dimtrail.operators import history as hist
+from dimtrail.sources.catalog import planned, publish_table, table_name
 from dimtrail.sources.store import scratch_root, write_orc
 from dimtrail.sources.tables import Tables
 
@@ -188,8 +189,6 @@ HISTORY_ORC_ROUNDTRIP_SQL = "SELECT * FROM user_history"
 def history_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the history in a catalog table whose columns are declared in another
     order, matching by name, and read it back in the history's order."""
-    from dimtrail.sources.catalog import publish_table, table_name
-
     h = _history(spark, tables_dir)
     name = table_name("user_hist")
     reordered = list(reversed(h.schema.fields))
@@ -197,7 +196,9 @@ def history_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_root(spark, "user_hist_table")
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING orc LOCATION '{root}/initial'")
     publish_table(spark, name, h, root)
-    return spark.table(name).select(*h.columns)
+    rows = planned(spark.table(name).select(*h.columns))
+    spark.sql(f"DROP TABLE {name}")  # external: the files stay
+    return rows
 
 
 HISTORY_TABLE_ROUNDTRIP_SQL = "SELECT * FROM user_history"

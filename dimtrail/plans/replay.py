@@ -29,13 +29,15 @@ def rebuild(
     files: bool = False,
     quarantine: bool = False,
     name: str = "user_hist_rebuild",
+    without: str | None = None,
 ):
     """Initial load of the earliest snapshot, then every later snapshot merged in
     date order. Without ``quarantine`` the first invalid snapshot stops the job and
-    the history stays as of the previous date. Returns the store and run reports."""
+    the history stays as of the previous date. The snapshot of the date ``without`` is
+    left out. Returns the store and run reports."""
     t = Tables(spark, tables_dir)
     snaps = t.user_snapshots
-    dates = users.snapshot_dates(snaps)
+    dates = [d for d in users.snapshot_dates(snaps) if d != without]
     store = HistoryStore(spark, scratch_root(spark, name), spec, inputs=_inputs(tables_dir, "user_snapshots"))
     if files:
         def snapshot_of(d):
@@ -80,6 +82,32 @@ def scd2_replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+LATE_SNAPSHOT, FAULTY_SNAPSHOT = "20181231", "20190228"
+
+
+def _corrected(spark, tables_dir, since: str, missing_at_first: str | None, missing_now: str | None) -> DataFrame:
+    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_corrected", without=missing_at_first)
+    jobs.all_published(reports)
+    snaps = Tables(spark, tables_dir).user_snapshots
+    dates = [d for d in users.snapshot_dates(snaps) if d != missing_now]
+    jobs.reapply(
+        store, lambda d: users.snapshot_for_run(snaps, d), dates, since,
+        columns=users.HISTORY_COLUMNS, quarantine=True, quarantine_dir=f"{store.root}/_quarantine",
+    )
+    return store.read()
+
+
+def late_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the snapshot of 2018-12-31, which arrives after all later ones, into the history."""
+    return _corrected(spark, tables_dir, LATE_SNAPSHOT, LATE_SNAPSHOT, None)
+
+
+def withdraw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the partial extract of 2019-02-28, which closed many versions wrongly, back
+    out of the history."""
+    return _corrected(spark, tables_dir, FAULTY_SNAPSHOT, None, FAULTY_SNAPSHOT)
+
+
 def _from_published(spark, tables_dir, name, quarantine):
     t = Tables(spark, tables_dir)
     snaps = t.user_snapshots
@@ -285,14 +313,14 @@ SCD2_REPLAY_FILES_SQL = _runs_sql("20190228", users.TRACKED_SHORT, files=True)
 MONTHLY_CATCH_UP_SQL = _runs_sql("20190228", users.TRACKED, after="20180630")
 
 
-def _quarantine_runs_sql(last: str, after: str | None = None) -> str:
+def _quarantine_runs_sql(last: str, after: str | None = None, without: str | None = None) -> str:
     """Runs with quarantine: a key on two or more distinct rows of a snapshot is
     transparent for that date (its open version carries through), NULL keys are
     ignored. Versions are runs of equal tracked values within an island of
     consecutive dates where the key is present or quarantined; a version ends the
     day before the next run of its island starts, or the day before the first
     date after its island, or stays open when the island reaches the last date."""
-    low = f"snap_date > '{after}' AND " if after else ""
+    low = f"snap_date > '{after}' AND " if after else f"snap_date <> '{without}' AND " if without else ""
     seed = (
         f"""
   UNION ALL
@@ -355,6 +383,10 @@ LEFT JOIN dates de ON de.k = n.island_end + 1{passthrough}
 # Rebuild through all twelve snapshots with quarantine of bad keys.
 SCD2_REPLAY_QUARANTINE_SQL = _quarantine_runs_sql("20190630")
 
+# A late snapshot leaves the same history as one that came in time, a withdrawn one no trace.
+LATE_SNAPSHOT_MERGE_SQL = SCD2_REPLAY_QUARANTINE_SQL
+WITHDRAW_SNAPSHOT_SQL = _quarantine_runs_sql("20190630", without=FAULTY_SNAPSHOT)
+
 # The published history continued through every snapshot with quarantine of bad keys.
 FROM_PUBLISHED_WITH_QUARANTINE_SQL = _quarantine_runs_sql("20190630", after="20180630")
 

@@ -354,3 +354,36 @@ SELECT DATE_TRUNC('month', pit.review_ts)::DATE AS month, COUNT(*) AS reviews,
 FROM pit LEFT JOIN cur USING (user_id)
 GROUP BY ALL
 """
+
+
+def business_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every business's review count and average rating as versions by month end.
+
+    The count grows in each month with a review, and only then can the average move, so
+    these months' running totals are the versions that monthly merges would open.
+    """
+    r = _reviews(spark, tables_dir, ("review_id", "business_id", "stars", "review_ts", "ingested_at"))
+    months = (
+        r.where("business_id IS NOT NULL AND review_ts IS NOT NULL")
+        .groupBy("business_id", F.last_day("review_ts").alias("eff_dt"))
+        .agg(F.count("*").alias("reviews"), F.count("stars").alias("rated"), F.sum("stars").alias("stars"))
+    )
+    by_business = Window.partitionBy("business_id").orderBy("eff_dt")
+    so_far = by_business.rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
+        "business_id",
+        F.sum("reviews").over(so_far).alias("reviews"),
+        F.try_divide(F.sum("stars").over(so_far), F.sum("rated").over(so_far)).alias("avg_stars"),
+        "eff_dt",
+        F.coalesce(F.date_sub(F.lead("eff_dt").over(by_business), 1), F.lit(users.SPEC.open_end)).alias("exp_dt"),
+    )
+
+
+BUSINESS_RATING_HISTORY_SQL = _DEDUP + """,
+d AS (SELECT DISTINCT business_id, LAST_DAY(review_ts::DATE) AS eff_dt FROM r
+      WHERE business_id IS NOT NULL AND review_ts IS NOT NULL)
+SELECT d.business_id, COUNT(*) AS reviews, AVG(r.stars) AS avg_stars, d.eff_dt,
+       COALESCE(LEAD(d.eff_dt) OVER (PARTITION BY d.business_id ORDER BY d.eff_dt) - 1, DATE '2099-12-31') AS exp_dt
+FROM d JOIN r ON r.business_id = d.business_id AND r.review_ts::DATE <= d.eff_dt
+GROUP BY d.business_id, d.eff_dt
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimtrail import users
 from dimtrail.operators import snapshots as snap
+from dimtrail.operators.scd2 import key_profile
 from dimtrail.sources.tables import Tables
 
 
@@ -28,6 +29,71 @@ def _with_dates(df: DataFrame, spark, dates) -> DataFrame:
     return df.join(F.broadcast(snap.date_index(spark, dates)), "k")
 
 
+# Cumulative counters and the names of their increases.
+GROWTH = {"review_count": "new_reviews", "useful": "new_useful", "funny": "new_funny", "cool": "new_cool", "fans": "new_fans"}
+
+
+def user_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user's cumulative counters gained since their previous snapshot, so that
+    activity can be summed over any period. Users on conflicting rows count as absent."""
+    s = Tables(spark, tables_dir).user_snapshots.where(F.col(users.KEY).isNotNull())
+    per_date = key_profile(s, [users.KEY, "snap_date"], users.SNAPSHOT_COLUMNS, "row").where(F.col("row").eqNullSafe(F.col("row_hi")))
+    by_user = Window.partitionBy(users.KEY).orderBy("snap_date")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    grown = per_date.select(users.KEY, "snap_date", *[F.col("row")[c].cast("long").alias(c) for c in GROWTH]).select(
+        users.KEY,
+        "snap_date",
+        F.lag("snap_date").over(by_user).alias("previous_date"),
+        *[(F.col(c) - F.last(c, ignorenulls=True).over(before)).alias(new) for c, new in GROWTH.items()],
+    )
+    return grown.where(F.col("previous_date").isNotNull())
+
+
+USER_MONTHLY_GROWTH_SQL = """
+WITH p AS (SELECT ANY_VALUE(d) AS r FROM (SELECT DISTINCT * FROM user_snapshots WHERE user_id IS NOT NULL) d
+           GROUP BY d.user_id, d.snap_date HAVING COUNT(*) = 1),
+s AS (SELECT r.user_id, r.snap_date, r.review_count, r.useful, r.funny, r.cool, r.fans FROM p)
+SELECT * FROM (
+  SELECT user_id, snap_date, LAG(snap_date) OVER (PARTITION BY user_id ORDER BY snap_date) AS previous_date,
+""" + ", ".join(
+    f"{c} - LAST_VALUE({c} IGNORE NULLS) OVER w AS {new}" for c, new in GROWTH.items()
+) + """
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY snap_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+) WHERE previous_date IS NOT NULL
+"""
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who first appeared in a snapshot, how many each later snapshot still has."""
+    s = Tables(spark, tables_dir).user_snapshots
+    dates = F.array(*[F.lit(d) for d in users.snapshot_dates(s)])
+    present = s.where(F.col(users.KEY).isNotNull()).groupBy(users.KEY).agg(F.array_sort(F.collect_set("snap_date")).alias("seen"))
+    counts = present.select(F.col("seen")[0].alias("cohort"), F.explode("seen").alias("snap_date")).groupBy("cohort", "snap_date").count()
+    by_date = counts.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("snap_date", "count"))).alias("counts"))
+    return (
+        by_date.select("cohort", "counts", F.explode(F.filter(dates, lambda d: d >= F.col("cohort"))).alias("snap_date"))
+        .select(
+            "cohort",
+            "snap_date",
+            F.col("counts")[F.col("cohort")].alias("cohort_users"),
+            F.coalesce(F.try_element_at("counts", F.col("snap_date")), F.lit(0)).cast("long").alias("present_users"),
+        )
+        .withColumn("retention", F.col("present_users") / F.col("cohort_users"))
+    )
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, snap_date FROM user_snapshots WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, MIN(snap_date) AS cohort FROM p GROUP BY user_id),
+c AS (SELECT cohort, COUNT(*) AS cohort_users FROM f GROUP BY cohort),
+n AS (SELECT cohort, snap_date, COUNT(*) AS n FROM p JOIN f USING (user_id) GROUP BY ALL)
+SELECT c.cohort, d.snap_date, c.cohort_users, COALESCE(n.n, 0) AS present_users,
+       COALESCE(n.n, 0)::DOUBLE / c.cohort_users AS retention
+FROM c JOIN (SELECT DISTINCT snap_date FROM user_snapshots) d ON d.snap_date >= c.cohort
+LEFT JOIN n ON n.cohort = c.cohort AND n.snap_date = d.snap_date
+"""
+
+
 def snapshot_diff_adjacent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key's change class between each snapshot and the previous one."""
     prof, dates = _profiles(spark, tables_dir)

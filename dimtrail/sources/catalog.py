@@ -20,6 +20,13 @@ def table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def planned(rows: DataFrame) -> DataFrame:
+    """``rows`` with its tables' files resolved, so that it can be read after an external
+    table among them is dropped from the catalog."""
+    rows.schema  # makes Spark resolve the plan
+    return rows
+
+
 def publish_table(spark: SparkSession, table: str, rows: DataFrame, root: str) -> str:
     """Replace the rows of ``table`` with ``rows`` (matched by column name) and return
     the directory that now backs it. The table is created when missing."""
