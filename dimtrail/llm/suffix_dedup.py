@@ -1,6 +1,6 @@
 """Remove byte strings that occur earlier in the corpus, with suffix arrays.
 
-Each window of 100 bytes is represented by the smallest hash among its 24-byte pieces. Only
+Each window of 100 bytes is represented by the smallest hash among its 48-byte pieces. Only
 where that piece occurs again can the window repeat. The surroundings of such pieces are
 brought together by piece, equal ones are settled at once, and a suffix array of the
 different ones puts equal windows side by side.
@@ -22,7 +22,7 @@ from dimtrail.llm.tables import stored
 from dimtrail.llm.textblocks import byte_hashes, text_bytes, text_slices
 
 WINDOW_BYTES = 100
-PIECE_BYTES = 24
+PIECE_BYTES = 48
 
 _HALF = np.uint64(32)
 
