@@ -4,8 +4,8 @@ Files are read with their header, double quotes (a doubled quote inside quotes
 is one quote) and leading blanks ignored. Every value is read as text and then
 conformed by column *name*: a declared schema would be applied by position,
 and inferring types costs an extra pass and guesses differently per file.
-Files read together must share one header layout; landings whose layout
-changes between run dates are read one run date at a time (see
+Files read together must share one header layout, and reading fails on a file whose
+header differs from the first one's; landings whose layout changes between run dates are read one run date at a time (see
 ``dated_path``) and combined by name.
 """
 
@@ -48,8 +48,8 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], *, encoding: s
     byte-order mark, CRLF line ends and blank lines are handled by the reader.
     """
     paths = path if isinstance(path, str) else list(path)
-    header = [c.strip().lstrip("\ufeff") for c in _reader(spark, encoding).csv(paths).columns]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header] + [T.StructField("_corrupt_record", T.StringType())])
+    header = _reader(spark, encoding).csv(paths).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_corrupt_record"]])
     return (
         _reader(spark, encoding)
         .schema(schema)
@@ -58,7 +58,10 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], *, encoding: s
         # Parse whole lines even when few columns are used: a pruned parse does
         # not check the field count, and short lines would pass as good ones.
         .option("columnPruning", "false")
+        # Values go to columns by position, so every file's header must have these names in this order.
+        .option("enforceSchema", "false")
         .csv(paths)
+        .toDF(*[c.strip().lstrip("\ufeff") for c in header], "_corrupt_record")
     )
 
 

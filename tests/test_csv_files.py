@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from dimtrail.sources import csv_files
@@ -51,3 +52,10 @@ def test_missing_required_column_is_refused(spark, scratch):
         assert "lack columns" in str(exc)
     else:
         raise AssertionError("a file without required columns was accepted")
+
+
+def test_files_with_another_column_order_are_refused(spark, scratch):
+    write(f"{scratch}/mixed", "a.csv", "id,name\n1,Ann\n")
+    write(f"{scratch}/mixed", "b.csv", "name,id\nBob,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_files.read_csv_text(spark, f"{scratch}/mixed").collect()
