@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimtrail.llm.components import components
+from dimtrail.llm.tables import stored
+
 #: Java patterns. Possessive quantifiers and the look-behinds keep them linear in the text
 #: and don't change what matches.
 PATTERNS = {
@@ -24,10 +27,10 @@ PATTERNS = {
 }
 #: A word discloses an entity when it carries this share of the entity's information ...
 DISCLOSURE = 0.9
-#: ... and stands near it after this many different words, so that copies of one text don't count.
-LEAST_WORDINGS = 3
-#: Characters on either side of an entity in which words count as near.
-NEAR_CHARS = 80
+#: ... and stands with it in this many different texts. Copies and near copies are one text.
+LEAST_TEXTS = 3
+#: Texts are near copies when more than half of these many shingles of five words agree.
+SKETCH = 32
 
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
@@ -75,26 +78,62 @@ def with_entities(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("entities", F.array_sort(F.filter(F.concat(*found), _is_valid)))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of three or more letters outside of e-mail addresses."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda word: F.length(word) > 2)
+
+
+def _families(texts: DataFrame) -> DataFrame:
+    """(copy, family) for each of texts(copy, text): near copies have one family."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)(?=(\S++(?:\s++\S++){4}))"), F.lit(1))
+    hashes = F.array_sort(F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle))))
+    sketches = stored(texts.select("copy", F.slice(hashes, 1, SKETCH).alias("sketch")), "text_sketches")
+    shingles = sketches.select("copy", F.size("sketch").alias("size"), F.explode("sketch").alias("shingle"))
+    heads = shingles.groupBy("shingle").agg(F.min("copy").alias("head"))
+    shared = shingles.join(heads, "shingle").where("copy != head").groupBy("copy", "head", "size").agg(F.count("*").alias("shared"))
+    near = components(shared.where("2 * shared > size").select(F.col("copy").alias("a"), F.col("head").alias("b")))
+    return sketches.select("copy").join(near.withColumnRenamed("id", "copy"), "copy", "left").select("copy", F.coalesce("component", "copy").alias("family"))
+
+
 def disclosing_words(documents: DataFrame) -> DataFrame:
-    """(doc_id, words): for documents with entities, the words there that disclose one."""
-    entities = with_entities(documents.select("doc_id", "text")).select("doc_id", "text", F.explode("entities").alias("e"))
-    before = F.expr(f"substring(text, greatest(1, e.start + 1 - {NEAR_CHARS}), least(e.start, {NEAR_CHARS}))")
-    after = F.expr(f"substring(text, e.end + 1, {NEAR_CHARS})")
-    near = F.regexp_extract_all(F.lower(F.concat(before, F.lit(" \n "), after)), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), F.lit(0))
-    entity = F.concat_ws(":", "e.kind", F.lower("e.value"))
-    beside = entities.select("doc_id", entity.alias("entity"), F.posexplode(F.transform(near, lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get(near, i - 1)).alias("previous")))).alias("i", "w"))
-    beside = beside.select("doc_id", "entity", "w.word", "w.previous")
-    pairs = beside.groupBy("entity", "word").agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("previous").alias("wordings"))
-    pairs = pairs.where((F.col("wordings") >= LEAST_WORDINGS) & (2 * F.col("wordings") >= F.col("together")))
-    holders = entities.select("doc_id", entity.alias("entity")).distinct()
-    sizes = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    total = documents.agg(F.count("*").alias("total"))
-    known = pairs.join(words, "word").join(sizes, "entity").crossJoin(F.broadcast(total))  # one row
+    """(doc_id, words): for documents with entities, the words there that disclose one.
+
+    Words and entities count as together wherever they stand in a text. All counts are of
+    different texts, so that copies neither make a word telling nor hide that it is. Where
+    an entity is common, words must be with it more often than chance would have it.
+    """
+    names = F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))))
+    holders = with_entities(documents.select("doc_id", "text")).where(F.size("entities") > 0)
+    holders = stored(holders.select("doc_id", "text", F.xxhash64("text").alias("copy"), names.alias("names")), "entity_holders")
+    held = holders.select("copy", F.explode("names").alias("entity")).distinct()
+    held = stored(held.join(held.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS), "entity").select("copy", "entity"), "repeated_entities")
+    texts = holders.join(held.select("copy").distinct(), "copy", "left_semi").groupBy("copy").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    texts = stored(texts, "entity_texts")
+    families = stored(_families(texts), "text_families")
+    held = held.join(families, "copy")
+    own = stored(texts.join(families, "copy").select("copy", "family", "copies", F.explode(_words(F.col("text"))).alias("word")), "entity_words")
+
+    # Of the whole corpus, what is counted once for each family here is taken out first.
+    copies = texts.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")).crossJoin(families.agg(F.count_distinct("family").alias("families")))
+    total = documents.agg(F.count("*").alias("total")).crossJoin(copies).select((F.col("total") - F.col("copies") + F.col("families")).alias("total"))  # one row
+    everywhere = documents.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    here = own.groupBy("word", "family").agg(F.sum("copies").alias("copies")).groupBy("word").agg(F.count("*").alias("families"), F.sum("copies").alias("copies"))
+    words = here.where(F.col("families") >= LEAST_TEXTS).join(everywhere, "word").crossJoin(F.broadcast(total))
+    words = words.withColumn("with_word", F.col("n") - F.col("copies") + F.col("families"))
+    # No entity can reach its share with a word that is more frequent elsewhere than this.
+    words = words.where(F.col("with_word") <= 1.001 * F.col("families") * F.pow(F.col("total") / LEAST_TEXTS, F.lit(1 - DISCLOSURE)))
+    words = stored(words.select("word", "with_word", "total"), "rare_words")
+
+    pairs = stored(own.select("copy", "word").join(words.select("word"), "word").join(held, "copy"), "words_with_entities")
+    together = pairs.select("entity", "word", "family").distinct().groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TEXTS)
+    sizes = held.select("entity", "family").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    known = together.join(words, "word").join(sizes, "entity")
     information = F.log(F.col("total") / F.col("with_entity"))
     mutual = F.log(F.col("together") * F.col("total") / (F.col("with_word") * F.col("with_entity")))
-    telling = known.where(mutual >= DISCLOSURE * information).select("entity", "word")
-    return holders.join(telling, "entity").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    telling = known.where((mutual >= DISCLOSURE * information) & (F.col("together") * information >= F.log("total"))).select("entity", "word")
+    told = pairs.join(telling, ["entity", "word"], "left_semi").groupBy("copy").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    return holders.select("doc_id", "copy").distinct().join(told, "copy").select("doc_id", "words")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -127,6 +127,23 @@ def test_word_that_gives_an_address_away(spark):
     assert terms == {i: ["Zaphira"] if i % 20 == 0 else [] for i in range(200)}
 
 
+def _terms(spark, texts):
+    found = _rows(personal_data.find_personal_data(_documents(spark, texts)))
+    return [[s.value for s in found[i].spans if s.kind == "term"] for i in range(len(texts))]
+
+
+def test_names_count_in_different_texts_only(spark):
+    # Made-up signatures: a surname always after the first name, few words before it, and many copies of one letter.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("klmnopqr") for _ in range(6))
+    text = lambda n: " ".join(word() for _ in range(n))
+    signed = [f"{text(9)} {'abc'[i % 3] * 4} Zaphira Jones z@mail.example" for i in range(30)]
+    letter = text(60)
+    copies = [f"{letter} {word()} Zaphira Jones z@mail.example y@mail.example" for _ in range(40)]
+    others = [f"{text(9)} {'abc'[i % 3] * 4}" for i in range(400)]
+    assert _terms(spark, signed + copies + others) == [["Zaphira", "Jones"]] * 70 + [[]] * 400
+
+
 def test_benchmark_items(spark, texts):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("stuvwxyz") for _ in range(5))
