@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from dimtrail.llm.tables import stored
 from dimtrail.llm.textblocks import Words, text_slices
 
 #: Documents are compared in windows of two neighbouring steps.
@@ -28,9 +30,10 @@ RANK = 512
 CANDIDATE_PART = 0.6
 #: An item is found where this share of its words, and of its answer's, appears in order.
 LEAST_WORDS, LEAST_ANSWER = 0.7, 0.5
-#: Benchmark items sent to the executors, at most.
+#: Benchmark items sent to the executors at once; more are searched for in blocks.
 MAX_ITEMS = 20_000
 
+_FOUND = "doc_id long, item_id long, word_share double, answer_share double"
 _BUCKETS = 1 << 16  # of word hashes, for counting words in the corpus
 
 
@@ -74,11 +77,20 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(48)).astype(np.int64)
 
 
-def build_index(benchmark: DataFrame, weights: np.ndarray) -> Index:
-    """Latent space of benchmark(item_id, text). Items without words are left out."""
-    rows = benchmark.select("item_id", "text").where("text is not null").limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"more than {MAX_ITEMS} benchmark items; search for them in parts")
+def item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
+    """The different rows of benchmark(item_id, text) by item_id, at most MAX_ITEMS at once."""
+    rest = items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
+    while rows := rest.orderBy("item_id", "text").limit(MAX_ITEMS).collect():
+        yield rows
+        if len(rows) < MAX_ITEMS:
+            return
+        number, text = (F.lit(x) for x in rows[-1])
+        later = F.col("item_id").isNotNull() if rows[-1].item_id is None else F.col("item_id") > number
+        rest = items.where(later | (F.col("item_id").eqNullSafe(number) & (F.col("text") > text)))
+
+
+def build_index(spark: SparkSession, rows: list[Row], weights: np.ndarray) -> Index:
+    """Latent space of some benchmark items. Those without words are left out."""
     items = []
     for row in rows:
         sentences = [x for x in row.text.replace("!", ".").replace("?", ".").split(".") if x.strip()]
@@ -89,7 +101,7 @@ def build_index(benchmark: DataFrame, weights: np.ndarray) -> Index:
     passages = [(i, part) for i, item in enumerate(items) for part in np.array_split(item.words, -(-len(item.words) // PASSAGE_WORDS))]
     known = np.unique(np.concatenate([item.words for item in items] or [np.zeros(0, np.uint64)]))
     cells = [(p, np.searchsorted(known, part)) for p, (_, part) in enumerate(passages)]
-    triples = benchmark.sparkSession.createDataFrame(
+    triples = spark.createDataFrame(
         [(p, sorted(map(int, columns))) for p, columns in cells], "passage long, words array<long>"
     )
     word_weight = weights[_bucket(known)]
@@ -180,9 +192,22 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document and an item make one row, with the best match. NULL, empty and blank texts
     hold nothing, very long ones are searched whole; repeated rows and items count once;
-    other columns are ignored. An empty benchmark finds nothing.
+    other columns are ignored. An empty benchmark finds nothing. Each block of MAX_ITEMS
+    items reads the documents once.
     """
-    index = documents.sparkSession.sparkContext.broadcast(build_index(benchmark, word_weights(documents)))
+    spark = documents.sparkSession
+    found = spark.createDataFrame([], _FOUND)
+    weights = None
+    for rows in item_blocks(benchmark):
+        weights = word_weights(documents) if weights is None else weights
+        index = spark.sparkContext.broadcast(build_index(spark, rows, weights))
+        found = found.unionByName(stored(_search(documents, index), "benchmark_leaks"))
+        index.destroy()
+    return found.groupBy("doc_id", "item_id").agg(F.max("word_share").alias("word_share"), F.max("answer_share").alias("answer_share"))
+
+
+def _search(documents: DataFrame, index: Broadcast[Index]) -> DataFrame:
+    """Every place where an item of the index is found in the documents."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = index.value
@@ -204,8 +229,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             doc_ids = part.column("doc_id").take(pa.array(columns[0], pa.int64()))
             yield pa.RecordBatch.from_arrays([doc_ids, pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64())], ["doc_id", "item_id", "word_share", "answer_share"])
 
-    found = documents.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, word_share double, answer_share double")
-    return found.groupBy("doc_id", "item_id").agg(F.max("word_share").alias("word_share"), F.max("answer_share").alias("answer_share"))
+    return documents.select("doc_id", "text").mapInArrow(search, _FOUND)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

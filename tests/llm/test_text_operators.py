@@ -155,6 +155,16 @@ def test_benchmark_items(spark, texts):
     assert {(x.doc_id, x.item_id) for x in found} == {(len(texts), 5), (len(texts) + 1, 5)}
 
 
+def test_benchmark_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_ITEMS", 3)
+    rng = random.Random(11)
+    items = [" ".join("".join(rng.choice("stuvwxyz") for _ in range(5)) for _ in range(30)) for _ in range(7)]
+    # Item 2 has two texts, on both sides of a border between blocks.
+    benchmark = spark.createDataFrame([*zip([None, 1, 2, 2, 4, 5, 6], items, strict=True), (1, items[1])], "item_id long, text string")
+    found = decontamination.contaminated(_documents(spark, items), benchmark).collect()
+    assert sorted((x.doc_id, x.item_id or 0) for x in found) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 6)]
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up words stand for insults.
     rng = random.Random(9)
