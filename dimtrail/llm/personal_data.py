@@ -79,9 +79,9 @@ def with_entities(documents: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """The distinct words of three or more letters outside of e-mail addresses."""
+    """The distinct words of two or more letters outside of e-mail addresses."""
     outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda word: F.length(word) > 2)
+    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda word: F.length(word) > 1)
 
 
 def _families(texts: DataFrame) -> DataFrame:

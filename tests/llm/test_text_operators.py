@@ -144,6 +144,14 @@ def test_names_count_in_different_texts_only(spark):
     assert _terms(spark, signed + copies + others) == [["Zaphira", "Jones"]] * 70 + [[]] * 400
 
 
+def test_name_far_from_the_address(spark):
+    # Made-up letters: a short name at the top, a made-up number at the end.
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("klmnopqr") for _ in range(6)) for _ in range(n))
+    letters = [f"Wu Zaphira\n{text(60)}\n+1 (017) 555-7713" for _ in range(5)]
+    assert _terms(spark, letters + [text(60) for _ in range(100)]) == [["Wu", "Zaphira"]] * 5 + [[]] * 100
+
+
 def test_benchmark_items(spark, texts):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("stuvwxyz") for _ in range(5))
