@@ -206,6 +206,30 @@ def test_licenses(spark):
     assert [(found[p].license, found[p].license_path) for p, _ in files] == [("MIT", "a/LICENSE"), ("MIT", "a/LICENSE"), ("CC-BY-NC-4.0", "a/b/y.txt"), (None, None)]
 
 
+def test_usual_notices_and_whole_licenses(spark):
+    texts = dict(licenses.TEMPLATES)  # the last wording of each, the full text where there is one
+    commented = lambda text, sign: "".join(f"{sign} {line}\n" for line in text.splitlines())
+    notice = """/* A sorter of parcels.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }
+"""
+    files = {"c/main.c": (notice, "GPL-3.0")}
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Unlicense"):
+        files[f"{name}/a.py"] = "import os\n" + commented("Copyright 2020 Some Firm\n" + texts[name], "#") + "print(1)\n", name
+        files[f"{name}/a.c"] = f"/*\n{commented(texts[name], ' *')} */\nint x;\n", name
+    for name in ("Apache-2.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+        files |= {f"{name}/LICENSE": (texts[name], name), f"{name}/below/it.txt": ("text", name)}
+    affero = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("other kinds of works.", "other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.")
+    files["agpl/COPYING"] = affero, "AGPL-3.0"
+    found = _rows(licenses.scan(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")), "path")
+    assert {path: row.license for path, row in found.items()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_empty_tables(spark):
     none = _documents(spark, ["x"]).where("false")
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
