@@ -30,6 +30,8 @@ LOW_BITS = 2
 #: Pairs with a lower estimate are dropped unread; a pair of similarity 0.75 is estimated
 #: below it less than once in a million times (5 standard deviations).
 LEAST_ESTIMATE = 0.52
+#: Minima of few shingles depend on each other, so sets up to this size are compared without an estimate.
+SMALL_SET = 32
 #: Documents of a bucket that are compared at once with as many others.
 BLOCK_DOCUMENTS = 512
 
@@ -75,7 +77,9 @@ def signatures(documents: DataFrame) -> DataFrame:
             bands = RangeHashes(minima.T.reshape(-1).astype(np.uint64))
             at = np.arange(0, len(sizes) * MINIMA, BAND_ROWS)
             band = mix(bands(at, at + BAND_ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(sizes)))
-            low = (minima.T & np.uint32(2**LOW_BITS - 1)).astype(np.uint64).reshape(len(sizes), -1, 64 // LOW_BITS)
+            # The low bits of a minimum are those of its shingle; mixed with its number, they are independent.
+            mixed = mix(minima.T + (np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(32)))
+            low = (mixed & np.uint64(2**LOW_BITS - 1)).reshape(len(sizes), -1, 64 // LOW_BITS)
             packed = (low << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(2, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes.astype(np.int64)), _lists(keys), _lists(packed), _lists(band.reshape(-1, BANDS))],
@@ -98,6 +102,12 @@ def estimate(a: str, b: str) -> Column:
     return F.expr(f"(1 - ({' + '.join(apart)}) / {MINIMA}D - {chance}D) / {1 - chance}D")
 
 
+def _can_be_similar(a: str, b: str, size_a: str, size_b: str) -> Column:
+    """Whether two signatures and set sizes leave it open that the sets are similar enough."""
+    small, large = F.least(size_a, size_b), F.greatest(size_a, size_b)
+    return (100 * small >= SIMILAR_PERCENT * large) & ((small <= SMALL_SET) | (estimate(a, b) >= LEAST_ESTIMATE))
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
 
@@ -169,26 +179,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     stay, with equal results; other columns are ignored. doc_id must identify a text.
     """
     sets = stored(signatures(documents), "shingle_sets")
-    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first")).select("set_key", "first.*")
+    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature", "bands")).alias("first")).select("set_key", "first.*")
     classes = stored(classes, "shingle_classes")
-    signed = classes.select("doc_id", "signature")
+    signed = classes.select("doc_id", "signature", "n_shingles")
     buckets = classes.select("doc_id", F.explode("bands").alias("band"))
 
     # The first document of a bucket stands for it: one pair per document joins most groups.
     centers = buckets.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").drop("last")
     near = buckets.withColumnRenamed("doc_id", "b").join(centers, "band").where("a < b").select("a", "b").distinct()
-    near = near.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b").withColumn("estimate", estimate("sign_a", "sign_b"))
-    near = near.where(F.col("estimate") >= LEAST_ESTIMATE).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select("best.a", "b")
+    near = near.join(signed.toDF("a", "sign_a", "size_a"), "a").join(signed.toDF("b", "sign_b", "size_b"), "b").withColumn("estimate", estimate("sign_a", "sign_b"))
+    near = near.where(_can_be_similar("sign_a", "sign_b", "size_a", "size_b")).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select("best.a", "b")
     links = stored(confirmed(near, documents), "near_links")
     grouped_ids = components(links)
 
     # What is still apart within a bucket is compared in blocks.
     grouped = classes.join(grouped_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    members = grouped.select("doc_id", "component", "signature", F.explode("bands").alias("band"))
+    members = grouped.select("doc_id", "component", "signature", "n_shingles", F.explode("bands").alias("band"))
     mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     members = stored(members.join(mixed, "band"), "mixed_buckets")
     one, other = members.alias("one"), members.alias("other")
-    close = (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component")) & (estimate("one.signature", "other.signature") >= LEAST_ESTIMATE)
+    close = (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component")) & _can_be_similar("one.signature", "other.signature", "one.n_shingles", "other.n_shingles")
     rest = stored(one.join(other, close, "left_semi").select("band", "doc_id"), "rest_of_buckets")
     if not rest.isEmpty():
         grouped_ids = components(grouped_ids.toDF("a", "b").unionByName(linked_in_buckets(rest, documents)))

@@ -57,6 +57,14 @@ def test_near_duplicates(spark, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), c) for s, c in zip(sets, component, strict=True)]
 
 
+def test_very_short_near_duplicates(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    short = [" ".join(word() for _ in range(7)) for _ in range(12_000)]
+    found = minhash.near_duplicates(_documents(spark, [x for text in short for x in (text, f"{text} {word()}")]))
+    assert found.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_repeated_word_windows(spark, texts):
     found, seen = _rows(substring_dedup.remove_repeats(_documents(spark, texts))), set()
     for i, text in enumerate(texts):
