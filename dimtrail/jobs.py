@@ -1,8 +1,13 @@
-"""Batch jobs that maintain a published history: first run, monthly run, catch-up.
+"""Batch jobs that maintain a published history: first run, monthly run, catch-up, corrections.
+
+A history lives in a :class:`~dimtrail.sources.store.HistoryStore`, where a monthly run
+rewrites the open versions only, or in a catalog table, which readers know by name and
+whose past can be corrected. The jobs ending in ``_on_table`` replace the table's rows
+whole. If another job has replaced them meanwhile, they start again from the new rows, so
+neither job's work is lost.
 
 Each job validates its run date, derives the next history lazily, writes it into
-fresh directories of a :class:`~dimtrail.sources.store.HistoryStore` and only then
-publishes it. Between runs the history is read back from the store, so every
+fresh directories and only then publishes it. Between runs the history is read back from the store, so every
 run starts from a short plan over stored files instead of a growing lineage.
 """
 
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dimtrail.functions.dates import format_run_date, parse_run_date
 from dimtrail.operators import checks
+from dimtrail.operators.history import before_run
 from dimtrail.operators.scd2 import (
     CHANGED,
     NEW,
@@ -34,8 +40,9 @@ from dimtrail.operators.scd2 import (
     last_run_date,
     merge,
     merge_changes,
+    widened,
 )
-from dimtrail.sources.catalog import publish_table
+from dimtrail.sources.catalog import Superseded, add_columns, current_folder, publish_table
 from dimtrail.sources.store import ORC_OPTIONS, HistoryStore
 from dimtrail.spec import DimensionSpec
 
@@ -82,7 +89,7 @@ def import_history(store: HistoryStore, history: DataFrame) -> dt.date:
     if last is None:
         raise RunRejected("cannot import an empty history")
     guarded = guard_history_rows(history, spec, last)
-    store.publish(last, guarded, replace_all=True)
+    store.publish(last, guarded)
     return last
 
 
@@ -92,33 +99,31 @@ def first_run(
     run_date,
     *,
     columns: Sequence[str] | None = None,
-    overwrite: bool = False,
     allow_empty: bool = False,
     quarantine: bool = False,
     quarantine_dir: str | None = None,
 ) -> RunReport:
     """Initial load: every snapshot row opens a version on the run date.
 
-    Refuses an existing target unless ``overwrite`` is requested, which replaces its runs
-    from this run date on, and an empty snapshot unless ``allow_empty``. NULL or repeated keys fail the run before
+    Refuses an existing target, and an empty snapshot unless ``allow_empty``. NULL or repeated keys fail the run before
     anything is published; with ``quarantine`` they are left out instead (and
     written with their reason to ``quarantine_dir`` when given).
     """
     day = parse_run_date(run_date)
     spec = store.spec
-    if store.exists() and not overwrite:
-        raise RunRejected(f"target {store.root} exists; overwrite not requested")
+    if store.exists():
+        raise RunRejected(f"target {store.root} exists")
     if quarantine and quarantine_dir:
         quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
             _attempt_folder(quarantine_dir, day)
         )
     rows = initial_load(unique_rows(snapshot, spec, quarantine), day, spec, columns=columns)
-    _publish(store, day, rows, replace_all=True, check=_refuse_empty(store, day, allow_empty))
+    _publish(store, day, rows, check=_refuse_empty(store, day, allow_empty))
     return RunReport(day, "published")
 
 
-def _refuse_empty(store: HistoryStore, day: dt.date, allow_empty: bool, counts=None):
-    """A pre-commit check that refuses a run whose snapshot held no keys; the
+def _refuse_empty(store: HistoryStore | None, day: dt.date, allow_empty: bool, counts=None):
+    """A check before the switch that refuses a run whose snapshot held no keys; the
     count comes from the write itself, so the check costs no extra pass."""
 
     def check() -> None:
@@ -142,6 +147,7 @@ def monthly_run(
     quarantine: bool = False,
     quarantine_dir: str | None = None,
     allow_empty: bool = False,
+    widen: bool = False,
 ) -> RunReport:
     """Apply one full snapshot to the latest published history.
 
@@ -149,6 +155,8 @@ def monthly_run(
     run date must change nothing and publishes nothing. With ``quarantine``,
     NULL and conflicting snapshot keys are set aside (and written with their
     reason to a new folder in ``quarantine_dir`` when given) instead of failing the run.
+    With ``widen``, columns that only the snapshot has join the history; versions opened
+    before have NULL in them. Otherwise they are ignored.
     """
     day = parse_run_date(run_date)
     spec = store.spec
@@ -157,6 +165,8 @@ def monthly_run(
         raise RunRejected(f"nothing published under {store.root}; run the first load")
     rerun = check_run_date(day, last, spec)
     current = store.read_current()
+    if widen:
+        current = widened(current, snapshot)
     classes = Observation(f"classes-{format_run_date(day)}")
     changes = merge_changes(current, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=classes)
     if rerun:
@@ -165,29 +175,33 @@ def monthly_run(
         except PySparkException as exc:
             raise RunRejected(f"rerun of {day} differs from the published run: {_first_line(exc)}") from exc
         return RunReport(day, "noop", "rerun, no changes")
-    refuse_empty = _refuse_empty(store, day, allow_empty, classes)
+    _publish(store, day, changes, check=_before_switch(snapshot, day, spec, allow_empty, classes, quarantine and quarantine_dir))
+    return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
+
 
-    def before_commit() -> None:
+def _before_switch(snapshot: DataFrame, day: dt.date, spec: DimensionSpec, allow_empty: bool, classes: Observation, quarantine_dir):
+    """What a run does between writing the next history and showing it to readers."""
+    refuse_empty = _refuse_empty(None, day, allow_empty, classes)
+
+    def check() -> None:
         refuse_empty()
         # Rows set aside are written before the switch; the observed counts say
         # whether there are any, so clean snapshots cost no extra pass.
-        if quarantine and quarantine_dir:
-            if int(classes.get[QUARANTINED]) or int(classes.get["null_key_rows"]):
-                quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
-                    _attempt_folder(quarantine_dir, day)
-                )
+        if quarantine_dir and (int(classes.get[QUARANTINED]) or int(classes.get["null_key_rows"])):
+            quarantined_rows(snapshot, spec).write.mode("errorifexists").options(**ORC_OPTIONS).orc(
+                _attempt_folder(quarantine_dir, day)
+            )
 
-    _publish(store, day, changes, check=before_commit)
-    return RunReport(day, "published", counts={k: int(v) for k, v in classes.get.items()})
+    return check
 
 
 def _first_line(exc: Exception) -> str:
     return str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
 
 
-def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, replace_all: bool = False, check=None) -> None:
+def _publish(store: HistoryStore, day: dt.date, rows: DataFrame, check=None) -> None:
     try:
-        store.publish(day, rows, replace_all=replace_all, before_commit=check)
+        store.publish(day, rows, before_commit=check)
     except PySparkException as exc:
         raise RunRejected(f"run {day} failed before publishing: {_first_line(exc)}") from exc
 
@@ -221,6 +235,7 @@ def catch_up(
     quarantine_dir: str | None = None,
     rejected_dir: str | None = None,
     on_run: Callable[[RunReport], None] | None = None,
+    widen: bool = False,
 ) -> list[RunReport]:
     """Apply every pending run date in order, one published run per date.
 
@@ -251,7 +266,7 @@ def catch_up(
             done(RunReport(day, "rejected", "snapshot has NULL or conflicting keys"))
             break
         try:
-            report = monthly_run(store, snapshot, day, quarantine=quarantine, quarantine_dir=quarantine_dir)
+            report = monthly_run(store, snapshot, day, quarantine=quarantine, quarantine_dir=quarantine_dir, widen=widen)
         except RunRejected as exc:
             _report_rejected(snapshot, store.spec, rejected_dir, day)
             done(RunReport(day, "rejected", str(exc)))
@@ -260,57 +275,136 @@ def catch_up(
     return reports
 
 
-def reapply(
-    store: HistoryStore,
-    snapshot_of: Callable[[str], DataFrame],
-    run_dates: Sequence[str],
-    since,
-    *,
-    columns: Sequence[str] | None = None,
-    quarantine: bool = False,
-    quarantine_dir: str | None = None,
-) -> list[RunReport]:
-    """Correct a published history after the snapshot of ``since`` came late, was replaced
-    or is withdrawn.
+def _replace_rows(spark: SparkSession, table: str, root: str, next_rows: Callable[[DataFrame], tuple[DataFrame, Callable | None]]) -> None:
+    """Publish what ``next_rows`` makes of the table's rows, with its check before the
+    switch; made again if another job was faster."""
+    while True:
+        start = current_folder(spark, table)
+        rows, check = next_rows(spark.table(table))
+        try:
+            publish_table(spark, table, rows, root, replaces=start, before_switch=check)
+            return
+        except Superseded:
+            continue
 
-    ``run_dates`` are all snapshots that count now. The runs from ``since`` on are repeated
-    from the history published before it; earlier runs stay. Readers see the old history
-    until the corrected one is complete, and keep it if a run is rejected.
+
+def first_run_on_table(
+    spark: SparkSession, table: str, snapshot: DataFrame, run_date, spec: DimensionSpec, root: str, *,
+    columns: Sequence[str] | None = None, overwrite: bool = False, allow_empty: bool = False,
+) -> None:
+    """Initial load into the catalog table ``table``, which is created when missing.
+
+    Refuses a table that has rows unless ``overwrite`` is requested, and an empty snapshot
+    unless ``allow_empty``. Readers see the old history until the new one is complete.
     """
-    branch = store.branch(since)
-    dates = sorted(run_dates)
-    if not branch.exists():
-        first_run(branch, snapshot_of(dates[0]), dates[0], columns=columns, quarantine=quarantine, quarantine_dir=quarantine_dir)
-    reports = all_published(catch_up(branch, snapshot_of, dates, quarantine=quarantine, quarantine_dir=quarantine_dir))
-    store.adopt(branch)
-    return reports
+    day = parse_run_date(run_date)
+    if spark.catalog.tableExists(table) and not overwrite and not spark.table(table).isEmpty():
+        raise RunRejected(f"table {table} has rows; overwrite not requested")
+    opened = Observation(f"opened-{uuid.uuid4().hex[:8]}")
+    rows = initial_load(unique_rows(snapshot, spec), day, spec, columns=columns).observe(opened, F.count("*").alias("rows"))
 
+    def refuse_empty() -> None:
+        if not opened.get["rows"] and not allow_empty:
+            raise RunRejected(f"snapshot of {day} is empty; pass allow_empty for an empty history")
 
-def refresh_untracked(store: HistoryStore, snapshot: DataFrame, columns: Sequence[str]) -> None:
-    """Give the open versions of the latest run the snapshot's values of the untracked
-    ``columns``, without opening new versions. Keys that the snapshot lacks keep theirs."""
-    keys = list(store.spec.keys)
-    current = store.read_current()
-    fresh = unique_rows(snapshot, store.spec).select(*keys, F.struct(*columns).alias("__fresh"))
-    refreshed = current.join(fresh, keys, "left").select(
-        *[
-            F.when(F.col("__fresh").isNotNull(), F.col("__fresh")[c]).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
-            for c in current.columns
-        ]
-    )
-    store.publish(store.latest(), refreshed, correct=True)
+    publish_table(spark, table, rows, root, before_switch=refuse_empty)
 
 
 def monthly_run_on_table(
-    spark: SparkSession, table: str, snapshot: DataFrame, run_date, spec: DimensionSpec, root: str
+    spark: SparkSession, table: str, snapshot: DataFrame, run_date, spec: DimensionSpec, root: str, *,
+    quarantine: bool = False, quarantine_dir: str | None = None, allow_empty: bool = False, widen: bool = False,
 ) -> None:
     """Merge a full snapshot into the history that the catalog table ``table`` holds.
 
     The next history is written to a fresh folder in ``root`` and the table then points
     at it, so readers of the table see the old rows until the new ones are complete and
-    after a failed run. Running the same date and snapshot again leaves the rows as they are.
+    after a failed run. Running the same date and snapshot again leaves the rows as they
+    are. The options are those of :func:`monthly_run`.
+    """
+    day = parse_run_date(run_date)
+    if widen:
+        add_columns(spark, table, snapshot)
+
+    def merged(history: DataFrame) -> tuple[DataFrame, Callable]:
+        classes = Observation(f"classes-{uuid.uuid4().hex[:8]}")
+        rows = merge(history, snapshot, day, spec, quarantine=quarantine, observation=classes)
+        return rows, _before_switch(snapshot, day, spec, allow_empty, classes, quarantine and quarantine_dir)
+
+    _replace_rows(spark, table, root, merged)
+
+
+def refresh_untracked_on_table(spark: SparkSession, table: str, snapshot: DataFrame, columns: Sequence[str], spec: DimensionSpec, root: str) -> None:
+    """Give the open versions of the table's history the snapshot's values of the untracked
+    ``columns``, without opening new versions. Keys that the snapshot lacks keep theirs."""
+    keys = list(spec.keys)
+    fresh = unique_rows(snapshot, spec).select(*keys, F.struct(*columns).alias("__fresh"))
+
+    def refreshed(history: DataFrame) -> tuple[DataFrame, None]:
+        value = lambda c: F.when(F.col("__fresh").isNotNull(), F.col("__fresh")[c]).otherwise(F.col(c)).alias(c)
+        current = current_rows(history, spec).join(fresh, keys, "left")
+        current = current.select(*[value(c) if c in columns else F.col(c) for c in history.columns])
+        return closed_rows(history, spec).unionByName(current), None
+
+    _replace_rows(spark, table, root, refreshed)
+
+
+@dataclass(frozen=True)
+class Correction:
+    """A corrected history that readers don't see yet, and the folder it was made from."""
+
+    rows: DataFrame
+    replaces: str
+    reports: list[RunReport]
+
+
+def prepare_correction(
+    spark: SparkSession, table: str, snapshot_of: Callable[[str], DataFrame], delivered: Callable[[], Sequence[str]],
+    since, spec: DimensionSpec, root: str, *, quarantine: bool = False, quarantine_dir: str | None = None,
+) -> Correction:
+    """Repeat the runs from ``since`` on, as :func:`correct_on_table` does, without
+    publishing the result.
+
+    The history before ``since`` follows from the table's own rows. Versions that ended
+    before then take no part in the repeated runs and are copied once.
     """
-    publish_table(spark, table, merge(spark.table(table), snapshot, run_date, spec), root)
+    start = current_folder(spark, table)
+    earlier = before_run(spark.table(table), since, spec)
+    still_open = current_rows(earlier, spec)
+    dates = [d for d in sorted(delivered()) if parse_run_date(d) >= parse_run_date(since)]
+    store = HistoryStore(spark, f"{root.rstrip('/')}/correction-{uuid.uuid4().hex[:12]}", spec)
+    options = {"quarantine": quarantine, "quarantine_dir": quarantine_dir}
+    reports = []
+    if not still_open.isEmpty():
+        import_history(store, still_open)
+    elif dates:
+        reports.append(first_run(store, snapshot_of(dates[0]), dates[0], columns=earlier.columns, **options))
+    reports += all_published(catch_up(store, snapshot_of, dates, **options))
+    rows = closed_rows(earlier, spec)
+    return Correction(rows.unionByName(store.read()) if store.exists() else rows, start, reports)
+
+
+def correct_on_table(
+    spark: SparkSession, table: str, snapshot_of: Callable[[str], DataFrame], delivered: Callable[[], Sequence[str]],
+    since, spec: DimensionSpec, root: str, *, prepared: Correction | None = None, quarantine: bool = False,
+    quarantine_dir: str | None = None,
+) -> list[RunReport]:
+    """Correct the history in ``table`` after the snapshot of ``since`` came late, was
+    delivered again or is withdrawn.
+
+    ``delivered`` lists the run dates of all snapshots that count and were applied. The
+    runs from ``since`` on are repeated with them. Readers see the old history until the
+    corrected one is complete, and keep it if a run is rejected. A correction may be
+    ``prepared`` ahead. If a run was published since it started, the correction is made
+    again from that run's history, with what ``delivered`` lists by then.
+    """
+    options = {"quarantine": quarantine, "quarantine_dir": quarantine_dir}
+    while True:
+        correction = prepared or prepare_correction(spark, table, snapshot_of, delivered, since, spec, root, **options)
+        try:
+            publish_table(spark, table, correction.rows, root, replaces=correction.replaces)
+            return correction.reports
+        except Superseded:
+            prepared = None
 
 
 def all_published(reports: Sequence[RunReport]) -> list[RunReport]:
@@ -322,19 +416,22 @@ def all_published(reports: Sequence[RunReport]) -> list[RunReport]:
 
 
 __all__ = [
-    "all_published",
+    "Correction",
     "QUARANTINED",
     "RunReport",
     "RunRejected",
+    "all_published",
     "catch_up",
     "closed_rows",
+    "correct_on_table",
     "current_rows",
     "first_run",
+    "first_run_on_table",
     "import_history",
     "monthly_run",
     "monthly_run_on_table",
+    "prepare_correction",
     "quarantined_rows",
-    "reapply",
-    "refresh_untracked",
+    "refresh_untracked_on_table",
     "unique_rows",
 ]

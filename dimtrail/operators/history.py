@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimtrail.functions.dates import parse_run_date, previous_day
 from dimtrail.spec import DimensionSpec
 
 
@@ -32,6 +33,15 @@ def as_of(history: DataFrame, day, spec: DimensionSpec) -> DataFrame:
     return valid_on(history, day, spec).dropDuplicates()
 
 
+def before_run(history: DataFrame, run_date, spec: DimensionSpec) -> DataFrame:
+    """The history as it stood before the run of ``run_date``: versions that this and later
+    runs opened are gone, and those that they ended are open again."""
+    day = parse_run_date(run_date)
+    ended = F.col(spec.exp_col) >= _date(previous_day(day))
+    earlier = history.where(F.col(spec.eff_col) < _date(day))
+    return earlier.withColumn(spec.exp_col, F.when(ended, _date(spec.open_end)).otherwise(F.col(spec.exp_col)))
+
+
 def with_as_of_dates(history: DataFrame, days: Sequence[dt.date], spec: DimensionSpec, name: str = "as_of") -> DataFrame:
     """Tag every row with each of ``days`` it is valid on (one output row per pair).
 

@@ -184,6 +184,12 @@ def last_run_date(history: DataFrame, spec: DimensionSpec):
     return history.agg(F.max(spec.eff_col)).first()[0]
 
 
+def widened(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The history with the columns that only ``snapshot`` has, NULL in all its versions."""
+    new = [f for f in snapshot.schema if f.name not in history.columns and not f.name.startswith(HIDDEN_PREFIX)]
+    return history.withColumns({f.name: F.lit(None).cast(f.dataType) for f in new})
+
+
 def check_run_date(run_day: dt.date, last_run, spec: DimensionSpec) -> bool:
     """Validate a run date against the history's latest run; True for a rerun."""
     if run_day >= spec.open_end:
@@ -203,6 +209,7 @@ def merge(
     *,
     quarantine: bool = False,
     last_run=None,
+    observation=None,
 ) -> DataFrame:
     """The whole next history after applying a full snapshot on ``run_date``.
 
@@ -215,12 +222,13 @@ def merge(
 
     ``last_run`` is the history's latest run date when the caller knows it (a
     published store does); otherwise it is computed with a one-column aggregate.
+    ``observation`` collects the counts that :func:`merge_changes` describes.
     """
     day = parse_run_date(run_date)
     if last_run is None:
         last_run = last_run_date(history, spec)
     rerun = check_run_date(day, last_run, spec)
-    emitted = merge_changes(history, snapshot, day, spec, quarantine=quarantine, rerun=rerun)
+    emitted = merge_changes(history, snapshot, day, spec, quarantine=quarantine, rerun=rerun, observation=observation)
     passthrough = guard_history_rows(closed_rows(history, spec).select(*history.columns), spec, day)
     return passthrough.unionByName(emitted)
 

@@ -178,28 +178,32 @@ def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONTHLY_RUN_SQL = _merge_sql("20180731", "2018-07-31", "2018-07-30", users.TRACKED)
 
 
-def monthly_run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same merge on a history that readers know as a catalog table."""
+def _monthly_on_table(spark: SparkSession, tables_dir: str, refresh=()) -> DataFrame:
     t = Tables(spark, tables_dir)
     root, table = scratch_root(spark, "user_hist_named"), table_name("user_hist")
+    snapshot = users.snapshot_for_run(t.user_snapshots, RUN_ARG)
     publish_table(spark, table, t.user_history, root)
     try:
-        jobs.monthly_run_on_table(spark, table, users.snapshot_for_run(t.user_snapshots, RUN_ARG), RUN_ARG, users.SPEC, root)
+        jobs.monthly_run_on_table(spark, table, snapshot, RUN_ARG, users.SPEC, root)
+        if refresh:
+            jobs.refresh_untracked_on_table(spark, table, snapshot, refresh, users.SPEC, root)
         return planned(spark.table(table).select(*t.user_history.columns))
     finally:
         spark.sql(f"DROP TABLE {table}")  # external: the files stay for the rows returned
 
 
+def monthly_run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same merge on a history that readers know as a catalog table."""
+    return _monthly_on_table(spark, tables_dir)
+
+
 MONTHLY_RUN_TABLE_SQL = MONTHLY_RUN_SQL
 
 
 def history_refresh_untracked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly merge, then names, elite years and joining dates of the open versions
     brought up to date without opening new versions."""
-    store = _published_monthly(spark, tables_dir)
-    snapshot = users.snapshot_for_run(Tables(spark, tables_dir).user_snapshots, RUN_ARG)
-    jobs.refresh_untracked(store, snapshot, users.UNTRACKED)
-    return store.read()
+    return _monthly_on_table(spark, tables_dir, refresh=users.UNTRACKED)
 
 
 HISTORY_REFRESH_UNTRACKED_SQL = f"""

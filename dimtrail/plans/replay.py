@@ -8,11 +8,15 @@ the open versions plus the snapshot, not to the whole history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimtrail import jobs, users
 from dimtrail.operators import checks, scd2
+from dimtrail.sources.catalog import planned, publish_table, table_name
 from dimtrail.sources.store import HistoryStore, scratch_root
 from dimtrail.sources.tables import Tables, table_path
 
@@ -29,15 +33,15 @@ def rebuild(
     files: bool = False,
     quarantine: bool = False,
     name: str = "user_hist_rebuild",
-    without: str | None = None,
+    include: Callable[[str], bool] = lambda d: True,
 ):
     """Initial load of the earliest snapshot, then every later snapshot merged in
     date order. Without ``quarantine`` the first invalid snapshot stops the job and
-    the history stays as of the previous date. The snapshot of the date ``without`` is
-    left out. Returns the store and run reports."""
+    the history stays as of the previous date. ``include`` says which run dates take part.
+    Returns the store and run reports."""
     t = Tables(spark, tables_dir)
     snaps = t.user_snapshots
-    dates = [d for d in users.snapshot_dates(snaps) if d != without]
+    dates = [d for d in users.snapshot_dates(snaps) if include(d)]
     store = HistoryStore(spark, scratch_root(spark, name), spec, inputs=_inputs(tables_dir, "user_snapshots"))
     if files:
         def snapshot_of(d):
@@ -82,30 +86,61 @@ def scd2_replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
-LATE_SNAPSHOT, FAULTY_SNAPSHOT = "20181231", "20190228"
+LATE_SNAPSHOT, MONTH_BEFORE, FAULTY_SNAPSHOT = "20181231", "20190131", "20190228"
 
 
-def _corrected(spark, tables_dir, since: str, missing_at_first: str | None, missing_now: str | None) -> DataFrame:
-    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_corrected", without=missing_at_first)
-    jobs.all_published(reports)
+def _corrected(spark, tables_dir, since: str, at_first: Callable, now: Callable, snapshot_of=None, meanwhile: str | None = None) -> DataFrame:
+    """The history in a catalog table, corrected from ``since`` on. ``at_first`` and ``now``
+    say which run dates count before and after; the run of ``meanwhile`` is published while
+    the correction is prepared."""
     snaps = Tables(spark, tables_dir).user_snapshots
-    dates = [d for d in users.snapshot_dates(snaps) if d != missing_now]
-    jobs.reapply(
-        store, lambda d: users.snapshot_for_run(snaps, d), dates, since,
-        columns=users.HISTORY_COLUMNS, quarantine=True, quarantine_dir=f"{store.root}/_quarantine",
-    )
-    return store.read()
+    snapshot_of = snapshot_of or (lambda d: users.snapshot_for_run(snaps, d))
+    dates = users.snapshot_dates(snaps)
+    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_corrected", include=at_first)
+    jobs.all_published(reports)
+    table, applied = table_name("user_hist"), [d for d in dates if d != meanwhile]
+    options = {"quarantine": True, "quarantine_dir": f"{store.root}/_quarantine"}
+    correction = (spark, table, snapshot_of, lambda: [d for d in applied if now(d)], since, users.SPEC, store.root)
+    publish_table(spark, table, store.read(), store.root)
+    try:
+        prepared = jobs.prepare_correction(*correction, **options)
+        if meanwhile:
+            jobs.monthly_run_on_table(spark, table, users.snapshot_for_run(snaps, meanwhile), meanwhile, users.SPEC, store.root, **options)
+            applied.append(meanwhile)
+        jobs.correct_on_table(*correction, prepared=prepared, **options)
+        return planned(spark.table(table))
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # external: the files stay for the rows returned
 
 
 def late_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the snapshot of 2018-12-31, which arrives after all later ones, into the history."""
-    return _corrected(spark, tables_dir, LATE_SNAPSHOT, LATE_SNAPSHOT, None)
+    return _corrected(spark, tables_dir, LATE_SNAPSHOT, lambda d: d != LATE_SNAPSHOT, lambda d: True)
 
 
 def withdraw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the partial extract of 2019-02-28, which closed many versions wrongly, back
     out of the history."""
-    return _corrected(spark, tables_dir, FAULTY_SNAPSHOT, None, FAULTY_SNAPSHOT)
+    return _corrected(spark, tables_dir, FAULTY_SNAPSHOT, lambda d: True, lambda d: d != FAULTY_SNAPSHOT)
+
+
+def snapshot_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the partial extract of 2019-02-28 by a complete delivery while the latest
+    monthly run is being published: the correction notices the run and keeps it.
+
+    The new delivery is the partial one with the users that it lacks as they were a month
+    before.
+    """
+    snaps = Tables(spark, tables_dir).user_snapshots
+    partial = snaps.where(F.col("snap_date") == FAULTY_SNAPSHOT)
+    before = snaps.where((F.col("snap_date") == MONTH_BEFORE) & F.col("user_id").isNotNull())
+    missing = before.join(partial.select("user_id"), "user_id", "left_anti").withColumn("snap_date", F.lit(FAULTY_SNAPSHOT))
+    complete = partial.unionByName(missing)
+    latest = users.snapshot_dates(snaps)[-1]
+    return _corrected(
+        spark, tables_dir, FAULTY_SNAPSHOT, lambda d: d != latest, lambda d: True,
+        snapshot_of=lambda d: users.snapshot_for_run(complete if d == FAULTY_SNAPSHOT else snaps, d), meanwhile=latest,
+    )
 
 
 def _from_published(spark, tables_dir, name, quarantine):
@@ -387,6 +422,16 @@ SCD2_REPLAY_QUARANTINE_SQL = _quarantine_runs_sql("20190630")
 LATE_SNAPSHOT_MERGE_SQL = SCD2_REPLAY_QUARANTINE_SQL
 WITHDRAW_SNAPSHOT_SQL = _quarantine_runs_sql("20190630", without=FAULTY_SNAPSHOT)
 
+# The complete delivery takes the place of the partial one before all runs.
+SNAPSHOT_REDELIVERY_SQL = "WITH delivered AS (SELECT * FROM user_snapshots), " + SCD2_REPLAY_QUARANTINE_SQL.lstrip().removeprefix("WITH ").replace(
+    "user_snapshots", f"""(
+  SELECT * FROM delivered UNION ALL
+  SELECT * REPLACE ('{FAULTY_SNAPSHOT}' AS snap_date) FROM delivered
+  WHERE snap_date = '{MONTH_BEFORE}' AND user_id IS NOT NULL
+    AND user_id NOT IN (SELECT user_id FROM delivered WHERE snap_date = '{FAULTY_SNAPSHOT}' AND user_id IS NOT NULL)
+)"""
+)
+
 # The published history continued through every snapshot with quarantine of bad keys.
 FROM_PUBLISHED_WITH_QUARANTINE_SQL = _quarantine_runs_sql("20190630", after="20180630")
 

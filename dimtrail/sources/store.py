@@ -14,17 +14,12 @@ complete new one after it; a failed run leaves no manifest and changes nothing.
 
 Closed versions never change, so a run rewrites only the open versions and adds
 the few it closes: each monthly run costs O(current rows + snapshot), not
-O(whole history). Nothing is ever deleted by the store.
-
-A replacement of published runs starts a new generation, whose manifests are named
-``<yyyyMMdd>.<generation>``. It hides the older generations' runs from its first run on.
-Corrections that repeat several runs prepare them on a branch: manifests of their own over
-the same segments, which no reader of the store sees until they are adopted.
+O(whole history). Nothing is ever deleted or replaced by the store. To correct or
+restart a history, keep it in a catalog table (see ``dimtrail.jobs``).
 """
 
 from __future__ import annotations
 
-import copy
 import datetime as dt
 import json
 import uuid
@@ -83,6 +78,17 @@ class _FS:
         finally:
             out.close()
 
+    def create_text(self, p: str, text: str) -> bool:
+        """Create a file with its whole text at once; False if it exists already.
+
+        The rename decides between two writers on file systems that refuse to rename onto
+        an existing file, as HDFS does.
+        """
+        folder, _, name = p.rpartition("/")
+        pending = f"{folder}/.pending-{name}-{uuid.uuid4().hex[:12]}"
+        self.write_text(pending, text)
+        return not self.exists(p) and self.rename(pending, p)
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
         try:
@@ -115,7 +121,6 @@ class HistoryStore:
         written files without a shuffle (Spark's ``maxRecordsPerFile``)."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._published = f"{self.root}/_published"
         self.spec = spec
         self.write_options = dict(ORC_OPTIONS)
         if max_records_per_file:
@@ -127,24 +132,9 @@ class HistoryStore:
                 raise PublishError(f"target {self.root} overlaps input location {p}")
 
     # -- reading -------------------------------------------------------------
-    def _manifests(self) -> dict[dt.date, str]:
-        """The manifest name of every run that readers can see."""
-        named: dict[int, dict[dt.date, str]] = {}
-        for name in self._fs.list_names(self._published):
-            date_part, _, seq = name.partition(".")
-            if len(date_part) != 8 or not date_part.isdigit() or (seq and not seq.isdigit()):
-                continue
-            named.setdefault(int(seq or 0), {})[parse_run_date(date_part)] = name
-        visible: dict[dt.date, str] = {}
-        for _, runs in sorted(named.items()):
-            visible = {day: name for day, name in visible.items() if day < min(runs)} | runs
-        return visible
-
-    def _generation(self) -> int:
-        return max((int(name.partition(".")[2] or 0) for name in self._manifests().values()), default=0)
-
     def published_runs(self) -> list[dt.date]:
-        return sorted(self._manifests())
+        names = self._fs.list_names(f"{self.root}/_published")
+        return sorted(parse_run_date(name) for name in names if len(name) == 8 and name.isdigit())
 
     def latest(self):
         runs = self.published_runs()
@@ -157,10 +147,9 @@ class HistoryStore:
         run = self.latest() if run is None else parse_run_date(run)
         if run is None:
             raise PublishError(f"nothing is published under {self.root}")
-        name = self._manifests().get(run)
-        if name is None:
+        if run not in self.published_runs():
             raise PublishError(f"run {run} is not published under {self.root}")
-        text = self._fs.read_text(f"{self._published}/{name}")
+        text = self._fs.read_text(f"{self.root}/_published/{format_run_date(run)}")
         entries = []
         for line in text.splitlines():
             if line.strip():
@@ -186,10 +175,14 @@ class HistoryStore:
         # The open-versions segment always exists (written empty if need be).
         return self.spark.read.orc(f"{self.root}/{dirs[-1]}").schema
 
-    def read(self, run=None) -> DataFrame:
-        """The whole history as published by ``run`` (default: the latest)."""
+    def read(self, run=None, schema=None) -> DataFrame:
+        """The whole history as published by ``run`` (default: the latest).
+
+        Columns that joined the history later are NULL in earlier versions. Pass the
+        latest ``schema()`` to read an earlier run in the layout of today.
+        """
         dirs = self.manifest(run)
-        return self._read(dirs, self._schema_of(dirs))
+        return self._read(dirs, schema or self._schema_of(dirs))
 
     def read_current(self, run=None) -> DataFrame:
         """Only the open versions: a single segment directory."""
@@ -197,24 +190,17 @@ class HistoryStore:
         return self._read(dirs[-1:], self._schema_of(dirs))
 
     # -- writing -------------------------------------------------------------
-    def publish(
-        self, run_date, rows: DataFrame, *, replace_all: bool = False, correct: bool = False, before_commit=None
-    ) -> dt.date:
+    def publish(self, run_date, rows: DataFrame, *, before_commit=None) -> dt.date:
         """Write ``rows`` as the segment of ``run_date`` and publish the new version.
 
         ``rows`` are the open versions after the run plus the versions it closed;
-        earlier closed segments are carried by reference. With ``replace_all`` the
-        rows are the whole history, no earlier segment is carried, and published runs
-        from ``run_date`` on are replaced. With ``correct`` the rows are the latest run's
-        open versions with other values, which take their place.
-        ``before_commit`` runs after the write and before the switch; if it raises,
-        nothing is published.
+        earlier closed segments are carried by reference. For the first run, they are
+        the whole history. ``before_commit`` runs after the write and before the switch;
+        if it raises, nothing is published.
         """
         day = parse_run_date(run_date)
         previous = self.latest()
-        if correct and day != previous:
-            raise PublishError(f"run {day} is not the latest published run {previous}")
-        if previous is not None and day <= previous and not (replace_all or correct):
+        if previous is not None and day <= previous:
             raise PublishError(f"run {day} is not after the published run {previous}")
         seg = f"seg/{format_run_date(day)}-{uuid.uuid4().hex[:12]}"
         is_current = F.col(self.spec.exp_col) == F.lit(self.spec.open_end).cast("date")
@@ -236,8 +222,7 @@ class HistoryStore:
             .orc(f"{self.root}/{seg}")
         )
         written = counts.get
-        carried = [] if (previous is None or replace_all) else self._entries(previous)[:-1]
-        parts = list(carried)
+        parts = [] if previous is None else self._entries(previous)[:-1]
         if self._fs.exists(f"{self.root}/{seg}/state=closed"):
             parts.append((f"{seg}/state=closed", int(written["closed"]), written["closed_until"]))
         current_dir = f"{seg}/state=current"
@@ -248,31 +233,9 @@ class HistoryStore:
         self.pending_rows = int(written["current"]) + int(written["closed"])
         if before_commit is not None:
             before_commit()
-        replaces = previous is not None and (replace_all or correct)
-        self._commit(day, parts, self._generation() + replaces)
+        self._commit(day, parts)
         return day
 
-    def branch(self, before) -> HistoryStore:
-        """A store that continues this one's last run before the day ``before``, unseen by
-        this one's readers. It shares the segments, so nothing is copied."""
-        other = copy.copy(self)
-        other._published = f"{self.root}/_branches/{uuid.uuid4().hex[:12]}"
-        earlier = [day for day in self.published_runs() if day < parse_run_date(before)]
-        if earlier:
-            other._commit(earlier[-1], self._entries(earlier[-1]), 0)
-        return other
-
-    def adopt(self, branch: HistoryStore) -> None:
-        """Publish the branch's runs in place of this store's runs from the same day on.
-
-        The latest run goes first, so readers of the latest history switch once. If this
-        stops halfway, runs before the latest may still show the old history; repeat the
-        correction then.
-        """
-        generation = self._generation() + 1
-        for day in reversed(branch.published_runs()):
-            self._commit(day, branch._entries(day), generation)
-
     def record(self, run_date, job: str, status: str, message: str = "") -> None:
         """Append one run outcome to the store's run log: one small JSON file per
         record, written directly so that logging costs no Spark job."""
@@ -312,13 +275,11 @@ class HistoryStore:
         empty = self.spark.createDataFrame([], rows.schema)
         empty.write.mode("errorifexists").options(**ORC_OPTIONS).orc(path)
 
-    def _commit(self, day: dt.date, parts: list[tuple], generation: int) -> None:
-        pub = self._published
+    def _commit(self, day: dt.date, parts: list[tuple]) -> None:
+        pub = f"{self.root}/_published"
         self._fs.mkdirs(pub)
-        tmp = f"{pub}/.pending-{uuid.uuid4().hex[:12]}"
-        self._fs.write_text(tmp, "".join(_manifest_line(*part) for part in parts))
-        final = f"{pub}/{format_run_date(day)}" + (f".{generation}" if generation else "")
-        if self._fs.exists(final) or not self._fs.rename(tmp, final):
+        manifest = "".join(_manifest_line(*part) for part in parts)
+        if not self._fs.create_text(f"{pub}/{format_run_date(day)}", manifest):
             raise PublishError(f"run {day} was published concurrently")
 
 

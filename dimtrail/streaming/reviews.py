@@ -9,8 +9,6 @@ appends reviews that the sink does not hold yet.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,40 +30,40 @@ def review_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 def dedup_to_table(
     stream: DataFrame, sink: str, checkpoint: str, *, key: str = "review_id", arrival: str = "ingested_at",
-    horizon: dt.timedelta | None = None,
+    written: str = "review_ts",
 ) -> StreamingQuery:
     """Append each review to ``sink`` once, at its first arrival.
 
     Per micro-batch: the earliest copy of each review in the batch, minus the
     reviews already in the sink (an anti join on the key). A replayed batch finds
     its own rows in the sink and appends nothing, so restarts never duplicate.
-    The sink is partitioned by arrival month; given a ``horizon`` that bounds how
-    late a copy can arrive, the anti join reads only the sink's recent months.
+    Copies of a review share the time it was ``written``, by whose month the sink is
+    partitioned. A batch therefore reads only the keys of the months that its own
+    reviews were written in, however late a copy arrives and however large the sink is.
     """
     columns = list(stream.columns)
+    month = F.trunc(F.to_date(written), "month")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = first_arrival(batch, key, arrival, columns)
+        firsts = first_arrival(batch, key, arrival, columns).withColumn(MONTH, month)
         try:
-            seen = spark.read.orc(sink)
+            seen = spark.read.schema(f"{key} {dict(batch.dtypes)[key]}, {MONTH} date").orc(sink)
         except AnalysisException:
             seen = None
         if seen is not None:
-            if horizon is not None:
-                low = batch.agg(F.min(arrival)).first()[0]
-                if low is not None:
-                    floor = (low - horizon).date().replace(day=1)
-                    seen = seen.where(F.col("arrival_month") >= F.lit(floor))
+            months = [row[0] for row in batch.select(month).distinct().collect()]  # one value per month
+            seen = seen.where(F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() if None in months else F.lit(False)))
             firsts = firsts.join(seen.select(key), key, "left_anti")
-        (
-            firsts.withColumn("arrival_month", F.trunc(F.to_date(arrival), "month"))
-            .write.mode("append").options(**ORC_OPTIONS).partitionBy("arrival_month").orc(sink)
-        )
+        firsts.write.mode("append").options(**ORC_OPTIONS).partitionBy(MONTH).orc(sink)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+#: The partitions of the table of reviews.
+MONTH = "written_month"
+
+
 def enrich_current_to_files(
     stream: DataFrame, history: DataFrame, spec: DimensionSpec, payload, sink: str, checkpoint: str, hot=None,
 ) -> StreamingQuery:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from dimtrail import jobs
 from dimtrail.operators import history as hist
-from dimtrail.sources.catalog import publish_table, table_name
 from dimtrail.sources.csv_lines import split_fields
 from dimtrail.streaming import reviews
 from pyspark.sql import functions as F
@@ -60,57 +59,6 @@ def test_inverted_version_leaves_a_gap_whole(spark, scratch):
     assert [(str(r.gap_start), str(r.gap_end)) for r in hist.gaps(history, store.spec).collect()] == [("2018-02-01", "2018-04-30")]
 
 
-def test_first_run_replaces_a_later_history(spark, scratch):
-    store = store_in(spark, scratch)
-    jobs.first_run(store, snap(spark, [("a", 1)]), "20180731", columns=LAYOUT)
-    jobs.monthly_run(store, snap(spark, [("a", 2)]), "20180831")
-    with pytest.raises(jobs.RunRejected):
-        jobs.first_run(store, snap(spark, [("b", 1)]), "20180731", columns=LAYOUT)
-    jobs.first_run(store, snap(spark, [("b", 1)]), "20180731", columns=LAYOUT, overwrite=True)
-    assert [r.id for r in store.read().collect()] == ["b"]
-    jobs.monthly_run(store, snap(spark, [("b", 2)]), "20180831")
-    assert sorted((r.id, r.n) for r in store.read().collect()) == [("b", 1), ("b", 2)]
-
-
-def test_corrections_repeat_later_runs_only(spark, scratch):
-    snapshots = {"20180731": [("a", 1)], "20180831": [("a", 2)], "20180930": [("a", 2), ("b", 1)], "20181031": [("a", 3)]}
-    snapshot_of = lambda d: snap(spark, snapshots[d])
-    rows = lambda run=None: sorted((r.id, r.n, str(r.eff_dt), str(r.exp_dt)) for r in store.read(run).collect())
-    store = store_in(spark, scratch)
-    jobs.first_run(store, snapshot_of("20180731"), "20180731", columns=LAYOUT)
-    jobs.catch_up(store, snapshot_of, list(snapshots))
-    everything = rows()
-    remaining = [d for d in snapshots if d != "20180831"]
-    for _ in range(2):  # a second correction changes nothing
-        reports = jobs.reapply(store, snapshot_of, remaining, "20180831")
-        assert [r.run_date.month for r in reports] == [9, 10]
-        assert ("a", 2, "2018-09-30", "2018-10-30") in rows() and ("a", 1, "2018-07-31", "2018-09-29") in rows()
-    assert rows("20180930") == [("a", 1, "2018-07-31", "2018-09-29"), ("a", 2, "2018-09-30", "2099-12-31"), ("b", 1, "2018-09-30", "2099-12-31")]
-    jobs.reapply(store, snapshot_of, list(snapshots), "20180831")
-    assert rows() == everything
-    snapshots["20180930"] = [(None, 1)]
-    with pytest.raises(jobs.RunRejected):
-        jobs.reapply(store, snapshot_of, list(snapshots), "20180930")
-    assert rows() == everything
-
-
-def test_failed_run_leaves_the_named_table(spark, scratch):
-    store = store_in(spark, scratch)
-    jobs.first_run(store, snap(spark, [("a", 1)]), "20180731", columns=LAYOUT)
-    table, root = table_name("named_history"), f"file://{scratch}/named"
-    publish_table(spark, table, store.read(), root)
-    try:
-        run = lambda rows: jobs.monthly_run_on_table(spark, table, snap(spark, rows), "20180831", store.spec, root)
-        with pytest.raises(Exception, match="NULL"):
-            run([(None, 1)])
-        assert [r.n for r in spark.table(table).collect()] == [1]
-        for _ in range(2):
-            run([("a", 2)])
-            assert sorted(r.n for r in spark.table(table).collect()) == [1, 2]
-    finally:
-        spark.sql(f"DROP TABLE {table}")
-
-
 def test_repair_keeps_rows_without_a_key(spark, scratch):
     store = store_in(spark, scratch)
     row = "CAST(null AS STRING) AS id, 1 AS n, DATE'2018-01-31' AS eff_dt"

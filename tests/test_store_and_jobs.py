@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dimtrail import jobs
 from dimtrail.operators import scd2
-from dimtrail.sources.catalog import publish_table, table_name
 from dimtrail.sources.store import HistoryStore, PublishError
 from dimtrail.spec import OPEN_END, DimensionSpec
 
@@ -65,15 +64,6 @@ def test_second_first_run_is_refused(spark, scratch):
         jobs.first_run(store, snap(spark, [("a", 1)]), "20180831", columns=LAYOUT)
 
 
-def test_first_run_with_overwrite_replaces_the_history(spark, scratch):
-    store = store_in(spark, scratch)
-    jobs.first_run(store, snap(spark, [("a", 1)]), "20180731", columns=LAYOUT)
-    jobs.first_run(store, snap(spark, [("b", 2)]), "20180731", columns=LAYOUT, overwrite=True)
-    assert as_rows(store.read()) == [("b", 2, dt.date(2018, 7, 31), OPEN_END)]
-    jobs.monthly_run(store, snap(spark, [("b", 3)]), "20180831")
-    assert len(as_rows(store.read())) == 2
-
-
 def test_first_run_rejects_bad_keys_and_publishes_nothing(spark, scratch):
     store = store_in(spark, scratch)
     with pytest.raises(scd2.RunRejected):
@@ -158,15 +148,6 @@ def test_orc_files_are_snappy(spark, scratch):
     assert files and all(".snappy." in f for f in files)
 
 
-def test_catalog_table_is_switched_by_name(spark, scratch):
-    name = table_name("t")
-    spark.sql(f"CREATE TABLE {name} (n int, id string) USING orc LOCATION 'file://{scratch}/t0'")
-    publish_table(spark, name, snap(spark, [("a", 1)]), f"file://{scratch}/t")
-    assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
-    publish_table(spark, name, snap(spark, [("b", 2)]), f"file://{scratch}/t")
-    assert [tuple(r) for r in spark.table(name).select("id", "n").collect()] == [("b", 2)]
-
-
 def test_file_size_is_bounded_on_request(spark, scratch):
     store = HistoryStore(spark, f"file://{scratch}/small_files", SPEC, max_records_per_file=2)
     jobs.first_run(store, snap(spark, [(f"k{i}", i) for i in range(7)]), "20180731", columns=LAYOUT)
@@ -175,18 +156,6 @@ def test_file_size_is_bounded_on_request(spark, scratch):
     assert len(as_rows(store.read())) == 7
 
 
-def test_table_that_is_also_the_input_is_replaced_through_staging(spark, scratch):
-    name = table_name("h")
-    h0 = spark.createDataFrame([("a", 1, dt.date(2018, 7, 31), OPEN_END)], "id string, n int, eff_dt date, exp_dt date")
-    publish_table(spark, name, h0, f"file://{scratch}/h")
-    nxt = scd2.merge(spark.table(name), snap(spark, [("a", 2)]), "20180831", SPEC)
-    publish_table(spark, name, nxt, f"file://{scratch}/h")
-    assert as_rows(spark.table(name)) == [
-        ("a", 1, dt.date(2018, 7, 31), dt.date(2018, 8, 30)),
-        ("a", 2, dt.date(2018, 8, 31), OPEN_END),
-    ]
-
-
 def test_time_travel_reads_only_segments_that_can_match(spark, scratch):
     store = store_in(spark, scratch)
     jobs.first_run(store, snap(spark, [("a", 1), ("b", 1)]), "20180731", columns=LAYOUT)

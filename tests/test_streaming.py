@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+
+from pyspark.sql import functions as F
 
 from support import rows_of_spark
 from dimtrail import users
 from dimtrail.plans import replay, streams
+from dimtrail.plans import reviews as batch_reviews
 from dimtrail.sources.tables import read_table
 from dimtrail.streaming import reviews as rs
 
@@ -39,8 +43,30 @@ def test_review_dedup_survives_a_restart(spark, small_dir, scratch):
     run()
     # Running again with nothing new, as after a restart, changes nothing.
     run()
-    got = spark.read.orc(sink).drop("arrival_month")
-    assert got.count() == got.select("review_id").distinct().count() == reviews.select("review_id").distinct().count()
+    got = spark.read.orc(sink).select(*reviews.columns)
+    # The first delivery holds every copy of its reviews, so each is there at its first arrival.
+    assert rows_of_spark(got) == rows_of_spark(batch_reviews.reviews_dedup(spark, small_dir))
+
+
+def test_review_dedup_reads_only_the_months_of_a_batch(spark, scratch):
+    schema = "review_id long, review_ts timestamp, ingested_at timestamp"
+    days = [("2019-01-05", "2019-01-06"), ("2019-02-01", "2019-02-02"), ("2019-02-01", "2019-06-30")]
+    sink, landing = f"file://{scratch}/table", f"{scratch}/landing"
+
+    def deliver(name, rows):
+        instants = [(i, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b)) for i, a, b in rows]
+        spark.createDataFrame(instants, schema).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        rs.dedup_to_table(stream, sink, f"{scratch}/ckpt").awaitTermination()
+
+    deliver("a", [(1, *days[0]), (2, *days[1])])
+    # A month that the next batch doesn't touch may even be unreadable.
+    (january,) = glob.glob(f"{scratch}/table/written_month=2019-01-01/*.orc")
+    with open(january, "wb") as file:
+        file.write(b"made unreadable for this test")
+    deliver("b", [(2, *days[2]), (3, *days[2])])
+    february = spark.read.orc(f"{sink}/written_month=2019-02-01")
+    assert sorted((r.review_id, r.ingested_at.month) for r in february.collect()) == [(2, 2), (3, 6)]
 
 
 def test_enriched_stream_keeps_every_arriving_row(spark, small_dir):
@@ -48,10 +74,13 @@ def test_enriched_stream_keeps_every_arriving_row(spark, small_dir):
     assert out.count() == read_table(spark, small_dir, "user_reviews").count()
 
 
-def test_daily_counts_are_positive_and_per_day(spark, small_dir):
-    out = streams.stream_review_counts_watermark(spark, small_dir)
-    assert out.where("reviews < 1").count() == 0
-    assert out.count() == out.select("day", "business_id").distinct().count()
+def test_daily_counts_are_exact_for_closed_days(spark, small_dir):
+    out = {(r.day, r.business_id): r.reviews for r in streams.stream_review_counts_watermark(spark, small_dir).collect()}
+    reviews = read_table(spark, small_dir, "user_reviews").select(F.to_date("review_ts").alias("day"), "business_id", "review_ts")
+    # The feed is one batch, so no review is late; days that end after the watermark stay open.
+    watermark = reviews.agg(F.max("review_ts")).first()[0] - dt.timedelta(days=7)
+    closed = reviews.where(F.col("day") < F.lit(watermark.date()))
+    assert out == {(r.day, r.business_id): r["count"] for r in closed.groupBy("day", "business_id").count().collect()}
 
 
 def test_streamed_history_keeps_the_laws(spark, small_dir):
