@@ -60,6 +60,13 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
 
 
+def shingles_in_slices(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `shingles`, for many long texts: only a slice's words are in memory at once."""
+    parts = [shingles(part.column("text")) for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])]
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for _, first in parts)])
+    return np.concatenate([np.zeros(0, np.uint64), *(sets for sets, _ in parts)]), np.cumsum(sizes)
+
+
 def signatures(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_key, signature, bands) for each row of documents(doc_id, text)."""
 
@@ -113,10 +120,9 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 64):
-                batch = whole.slice(start, 64)
+            for batch in text_slices([whole], "text_a"):
                 n = batch.num_rows
-                sets, first = shingles(pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]))
+                sets, first = shingles_in_slices(pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]))
                 sizes = np.diff(first)
                 pair = np.repeat(np.arange(2 * n) % n, sizes)
                 order = np.lexsort((sets, pair))
@@ -144,7 +150,7 @@ def linked_in_buckets(members: DataFrame, documents: DataFrame) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         texts, ids = (pa.chunked_array(block.column(c)).combine_chunks() for c in ("text", "doc_id"))
-        sets, first = shingles(texts)
+        sets, first = shingles_in_slices(texts)
         n, sizes = len(ids), np.diff(first)
         row = np.repeat(np.arange(n), sizes)
         _, column, count = np.unique(sets, return_inverse=True, return_counts=True)
@@ -197,8 +203,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = grouped.select("doc_id", "component", "signature", "n_shingles", F.explode("bands").alias("band"))
     mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     members = stored(members.join(mixed, "band"), "mixed_buckets")
-    one, other = members.alias("one"), members.alias("other")
-    close = (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component")) & _can_be_similar("one.signature", "other.signature", "one.n_shingles", "other.n_shingles")
+    # A large bucket is cut into parts, and each part meets the whole bucket in a task of its own.
+    cuts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("cuts"))
+    members = members.join(cuts, "band")
+    one = members.withColumn("part", F.pmod(F.hash("doc_id"), "cuts")).alias("one")
+    other = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).alias("other")
+    close = (F.col("one.band") == F.col("other.band")) & (F.col("one.part") == F.col("other.part")) & (F.col("one.component") != F.col("other.component")) & _can_be_similar("one.signature", "other.signature", "one.n_shingles", "other.n_shingles")
     rest = stored(one.join(other, close, "left_semi").select("band", "doc_id"), "rest_of_buckets")
     if not rest.isEmpty():
         grouped_ids = components(grouped_ids.toDF("a", "b").unionByName(linked_in_buckets(rest, documents)))

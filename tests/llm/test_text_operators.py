@@ -57,6 +57,18 @@ def test_near_duplicates(spark, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), c) for s, c in zip(sets, component, strict=True)]
 
 
+def test_near_duplicates_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 4)
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(400)]
+    chain = [" ".join(words[3 * i : 3 * i + 60]) for i in range(40)]  # only near neighbours are similar
+    passage = " ".join(words[200:245])
+    apart = [f"{passage} {' '.join(rng.choice(words) + str(i) for _ in range(18))}" for i in range(40)]  # about 0.5 similar
+    rows = [text for pair in zip(chain, apart, strict=True) for text in pair]
+    found = _rows(minhash.near_duplicates(_documents(spark, rows)))
+    assert [found[i].component_id for i in range(80)] == [i if i % 2 else 0 for i in range(80)]
+
+
 def test_very_short_near_duplicates(spark):
     rng = random.Random(12)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
@@ -85,7 +97,8 @@ def test_repeated_byte_strings(spark, texts):
         for k in range(len(data) - 99):
             gone[k : k + 100] |= data[k : k + 100] in seen
             seen.add(data[k : k + 100])
-        assert (found[i].n_removed, bytes(found[i].kept)) == (gone.sum(), bytes(np.frombuffer(data, np.uint8)[~gone]))
+        spans = np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
+        assert (found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (gone.sum(), spans, bytes(np.frombuffer(data, np.uint8)[~gone]))
 
 
 def test_suffix_array():
@@ -206,6 +219,10 @@ def test_embeddings(spark):
     linked = (units @ units.T >= 0.98) & (label[:, None] == label)
     assert [found[i].n_links for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(90, 95))
+    component = np.arange(len(vectors))
+    for _ in vectors:
+        component = np.array([component[near].min() for near in linked])
+    assert [found[i].component_id for i in range(len(vectors))] == component.tolist()
 
 
 def test_licenses(spark):
