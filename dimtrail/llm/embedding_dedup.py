@@ -27,6 +27,8 @@ EPSILON = float(np.sqrt(2 - 2 * LEAST_COSINE)) + 1e-6
 BLOCK_ROWS, LEAF_ROWS = 1024, 128
 #: Leading axes for the order, fitted on at most this many vectors; any axes give right results.
 AXES, SAMPLE_ROWS = 6, 10_000
+#: Axes whose grid cells bring blocks together; the other axes are compared after that.
+GRID_AXES = 3
 
 _BLOCKS = "block long, label int, dims int, low array<double>, high array<double>, ids array<long>, copies array<long>, vectors binary, places binary"
 
@@ -47,6 +49,15 @@ def principal_axes(classes: DataFrame) -> dict[int, np.ndarray]:
     return found
 
 
+def _in_cells(boxes: DataFrame, beyond: int) -> DataFrame:
+    """A row for each grid cell on the first axes that a box reaches into, or up to `beyond`
+    cells further. Unit vectors leave each axis only about ten cells."""
+    for axis in range(GRID_AXES):
+        low, high = (f"cast(floor(coalesce(try_element_at({end}, {axis + 1}), 0D) / {EPSILON}) as int)" for end in ("low", "high"))
+        boxes = boxes.withColumn(f"cell_{axis}", F.explode(F.expr(f"sequence({low} - {beyond}, {high} + {beyond})")))
+    return boxes
+
+
 def _links(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, same: bool) -> Iterator[tuple[int, int, np.ndarray]]:
     """Join two sequences of unit vectors: halve the intervals and skip those too far apart."""
     todo = [(0, len(a), 0, len(b))]
@@ -119,10 +130,12 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 yield _join_blocks(batch.slice(row, 1).to_pylist()[0])
 
+    # Blocks meet in the grid cells that one touches and the other touches or borders on.
     boxes = blocks.select("block", "label", "dims", "low", "high")
-    one, two = boxes.toDF("block_a", "label", "dims", "low_a", "high_a"), boxes.toDF("block_b", "label", "dims", "low_b", "high_b")
+    cells = [f"cell_{axis}" for axis in range(GRID_AXES)]
+    one, two = _in_cells(boxes, 0).toDF("block_a", "label", "dims", "low_a", "high_a", *cells), _in_cells(boxes, 1).toDF("block_b", "label", "dims", "low_b", "high_b", *cells)
     gap = "aggregate(arrays_zip(low_a, high_a, low_b, high_b), 0D, (s, x) -> s + power(greatest(0D, x.low_a - x.high_b, x.low_b - x.high_a), 2))"
-    near = one.join(two, ["label", "dims"]).where(f"block_a <= block_b and {gap} <= {EPSILON**2}").select("dims", "block_a", "block_b")
+    near = one.join(two, ["label", "dims", *cells]).where(f"block_a <= block_b and {gap} <= {EPSILON**2}").select("dims", "block_a", "block_b").distinct()
     for x in "ab":
         near = near.join(blocks.select(F.col("block").alias(f"block_{x}"), *(F.col(c).alias(f"{c}_{x}") for c in ("ids", "copies", "vectors", "places"))), f"block_{x}")
     found = stored(near.repartition("block_a", "block_b").mapInArrow(join, "id long, n long, root long"), "vector_links")

@@ -225,6 +225,18 @@ def test_embeddings(spark):
     assert [found[i].component_id for i in range(len(vectors))] == component.tolist()
 
 
+@pytest.mark.parametrize("dims", [1, 2, 3, 8])
+def test_embeddings_over_many_blocks(spark, monkeypatch, dims):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(dims)
+    vectors = rng.standard_normal((600, dims))
+    found = _rows(embedding_dedup.near_duplicates(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")), "vec_id")
+    units = vectors.astype(np.float32).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    assert [found[i].n_links for i in range(600)] == (linked.sum(1) - 1).tolist()
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/y.txt", "text\nLicensed under CC BY-NC 4.0."), ("c/z.txt", None)]
     found = _rows(licenses.scan(spark.createDataFrame(files, "path string, text string")), "path")
