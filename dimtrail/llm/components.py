@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimtrail.llm.tables import stored
 
 
+#: So many links (8 MB) fit into any task.
+FEW_LINKS = 1 << 19
+
+
 def components(links: DataFrame) -> DataFrame:
-    """(id, component) for every id in links(a, b); the component is its smallest id.
+    """(id, component) for every id in links(a, b) but the smallest of its component, which
+    names the component.
 
     Each pass hangs all neighbours of an id below its smallest neighbour, first the
     larger ones, then the smaller ones, until every id hangs below its component's
-    smallest. Passes grow with the logarithm of the longest chain. Links of an id to
-    itself and repeated links change nothing.
+    smallest. Passes grow with the logarithm of the longest chain. One task ends the work
+    when few links are left, since passes cost the same time however few there are. Links
+    of an id to itself and repeated links change nothing.
     """
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component")).where("id != component").distinct()
     edges, before = stored(edges, "links"), None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("id", "component").cast("decimal(38,0)"))).first()) != before:
+        if now[0] <= FEW_LINKS:
+            return stored(edges.coalesce(1).mapInArrow(_together, "id long, component long"), "links")
         before = now
         both = edges.unionByName(edges.select(F.col("component").alias("id"), F.col("id").alias("component")))
         least = both.groupBy("id").agg(F.least(F.min("component"), "id").alias("least"))
@@ -30,6 +41,17 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of all links of the task."""
+    pairs = [np.stack([batch.column(c).to_numpy() for c in ("id", "component")]) for batch in batches]
+    if not pairs:
+        return
+    ids, places = np.unique(np.concatenate(pairs, 1), return_inverse=True)
+    group = groups(len(ids), *places.reshape(2, -1))
+    hung = np.flatnonzero(group != np.arange(len(ids)))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[hung]), pa.array(ids[group[hung]])], ["id", "component"])
+
+
 def groups(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each of n places, the smallest one that links between places x and y lead to."""
     group = np.arange(n)
