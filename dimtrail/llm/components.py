@@ -16,20 +16,21 @@ from dimtrail.llm.tables import stored
 FEW_LINKS = 1 << 19
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, finish_in_python: bool = True) -> DataFrame:
     """(id, component) for every id in links(a, b) but the smallest of its component, which
     names the component.
 
     Each pass hangs all neighbours of an id below its smallest neighbour, first the
     larger ones, then the smaller ones, until every id hangs below its component's
     smallest. Passes grow with the logarithm of the longest chain. One task ends the work
-    when few links are left, since passes cost the same time however few there are. Links
-    of an id to itself and repeated links change nothing.
+    when few links are left, since passes cost the same time however few there are; without
+    `finish_in_python`, passes of DataFrame operations do all of it. Links of an id to itself
+    and repeated links change nothing.
     """
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component")).where("id != component").distinct()
     edges, before = stored(edges, "links"), None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("id", "component").cast("decimal(38,0)"))).first()) != before:
-        if now[0] <= FEW_LINKS:
+        if finish_in_python and now[0] <= FEW_LINKS:
             return stored(edges.coalesce(1).mapInArrow(_together, "id long, component long"), "links")
         before = now
         both = edges.unionByName(edges.select(F.col("component").alias("id"), F.col("id").alias("component")))

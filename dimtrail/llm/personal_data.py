@@ -92,7 +92,7 @@ def _families(texts: DataFrame) -> DataFrame:
     shingles = sketches.select("copy", F.size("sketch").alias("size"), F.explode("sketch").alias("shingle"))
     heads = shingles.groupBy("shingle").agg(F.min("copy").alias("head"))
     shared = shingles.join(heads, "shingle").where("copy != head").groupBy("copy", "head", "size").agg(F.count("*").alias("shared"))
-    near = components(shared.where("2 * shared > size").select(F.col("copy").alias("a"), F.col("head").alias("b")))
+    near = components(shared.where("2 * shared > size").select(F.col("copy").alias("a"), F.col("head").alias("b")), finish_in_python=False)
     return sketches.select("copy").join(near.withColumnRenamed("id", "copy"), "copy", "left").select("copy", F.coalesce("component", "copy").alias("family"))
 
 

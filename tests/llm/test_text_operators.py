@@ -138,6 +138,15 @@ def test_personal_data(spark):
     assert clean[1].text == "at [IP] or 1.2.3.999" and clean[1].words is None
 
 
+def test_personal_data_is_found_without_python_workers(spark, texts, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("Python on the executors")
+
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(spark.range(1)), name, refuse)
+    assert personal_data.find_personal_data(_documents(spark, [*texts, "a@mail.example"])).count() == len(texts) + 1
+
+
 def test_word_that_gives_an_address_away(spark):
     # A made-up name that always comes with the same made-up address.
     rng = random.Random(5)
