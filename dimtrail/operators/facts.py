@@ -10,9 +10,10 @@ many partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtrail.operators.skew import split_join
@@ -94,3 +95,50 @@ def attach_current(facts: DataFrame, history: DataFrame, spec: DimensionSpec, pa
     (key,) = spec.keys
     cur = current_version(history, spec, payload)
     return split_join(facts, cur, key, "left", hot=hot)
+
+
+def with_placeholders(
+    history: DataFrame, facts: DataFrame, runs: Sequence[dt.date], spec: DimensionSpec, happened: str, arrived: str
+) -> DataFrame:
+    """The history with a version for every key that facts named before any snapshot did.
+
+    Before each of ``runs`` but the first, a key without a version gets a placeholder, if a
+    fact of it had ``happened`` and ``arrived`` by then. It starts on the day of the earliest
+    such fact. The key's first real version takes its place and keeps its start. Keys that
+    no snapshot has had keep theirs, marked in ``placeholder``, with NULL in all attributes.
+
+    Which run made a placeholder follows from the facts alone, so one aggregate, combined on
+    the map side, replaces a pass for every run.
+    """
+    (key,) = spec.keys
+    days = F.array(*[F.lit(day).cast("date") for day in sorted(runs)[1:]])
+    arrival = F.to_date(F.greatest(happened, arrived))
+    first_run = F.array_min(F.filter(days, lambda day: day > arrival))
+    named = facts.select(key, F.struct(first_run.alias("run"), F.to_date(happened).alias("day")).alias("seen"))
+    waiting = named.where(F.col(key).isNotNull() & F.col("seen.run").isNotNull()).groupBy(key).agg(F.min("seen").alias("seen"))
+
+    first_start = F.min(spec.eff_col).over(Window.partitionBy(key))
+    versions = history.withColumn("__first", first_start)
+    joined = versions.alias("h").join(waiting.alias("w"), key, "full_outer")
+    unfilled = F.col("__first").isNull()
+    fills = (F.col(spec.eff_col) == F.col("__first")) & (F.col("seen.run") <= F.col("__first"))
+    changed = {
+        spec.eff_col: F.when(unfilled | fills, F.col("seen.day")).otherwise(F.col(spec.eff_col)),
+        spec.exp_col: F.when(unfilled, F.lit(spec.open_end).cast("date")).otherwise(F.col(spec.exp_col)),
+    }
+    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in history.columns], unfilled.alias("placeholder"))
+
+
+def restated(facts: DataFrame, day: str, old: DataFrame, new: DataFrame, spec: DimensionSpec, payload: Sequence[str]) -> DataFrame:
+    """Facts whose version differs between two histories, in its start or in ``payload``,
+    with the ``old_`` and ``new_`` values.
+
+    Versions are compared once per key and day; only days that differ meet the facts.
+    """
+    keys = list(spec.keys)
+    pairs = facts.select(*keys, day).distinct()
+    before = version_per_day(pairs, old, spec, day, payload).withColumnRenamed("__v", "__old")
+    after = version_per_day(pairs, new, spec, day, payload).withColumnRenamed("__v", "__new")
+    differing = before.join(after, [*keys, day]).where(~F.col("__old").eqNullSafe(F.col("__new")))
+    values = [F.col(f"__{side}")[c].alias(f"{side}_{c}") for side in ("old", "new") for c in (spec.eff_col, *payload)]
+    return facts.join(differing, [*keys, day]).select(*[F.col(c) for c in facts.columns if c != day], *values)

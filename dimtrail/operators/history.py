@@ -319,3 +319,37 @@ def compact(history: DataFrame, spec: DimensionSpec) -> DataFrame:
         ]
     )
     return out.unionByName(rest)
+
+
+def recorded(history: DataFrame, spec: DimensionSpec, since=None, until=None) -> DataFrame:
+    """What the history said between the days ``since`` and ``until``, as far as its runs
+    followed each other: every version as it stood, with ``known_from`` and ``known_to``.
+
+    A version was open from its run on until the run that ended it, and has been closed
+    since. So its own dates tell all its earlier states, and no past copies are compared.
+    """
+    start, end, open_end = F.col(spec.eff_col), F.col(spec.exp_col), _date(spec.open_end)
+    state = lambda exp, since, until: F.struct(exp.alias("exp"), since.alias("since"), until.alias("until"))
+    states = F.array(state(open_end, start, end), state(end, F.date_add(end, 1), open_end))
+    rows = history.select("*", F.explode(states).alias("__state"))
+    first, last = F.col("__state.since"), F.col("__state.until")
+    return rows.select(
+        *[F.col("__state.exp").alias(c) if c == spec.exp_col else F.col(c) for c in history.columns],
+        (first if since is None else F.greatest(first, _date(parse_run_date(since)))).alias("known_from"),
+        (last if until is None else F.least(last, _date(parse_run_date(until)))).alias("known_to"),
+    ).where(F.col("known_from") <= F.col("known_to"))
+
+
+def known_versions(periods: Sequence[DataFrame]) -> DataFrame:
+    """The ``recorded`` states of several periods, each between two corrections, with one
+    row per version and unbroken time in which the history held it."""
+    states = periods[0]
+    for period in periods[1:]:
+        states = states.unionByName(period)
+    columns = [c for c in states.columns if c not in ("known_from", "known_to")]
+    by_version = Window.partitionBy(*columns).orderBy("known_from")
+    follows = F.coalesce(F.date_add(F.lag("known_to").over(by_version), 1) == F.col("known_from"), F.lit(False))
+    numbered = states.withColumn("__new", (~follows).cast("int")).withColumn("__spell", F.sum("__new").over(by_version))
+    return numbered.groupBy(*columns, "__spell").agg(
+        F.min("known_from").alias("known_from"), F.max("known_to").alias("known_to")
+    ).drop("__spell")

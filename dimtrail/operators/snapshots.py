@@ -94,3 +94,33 @@ def absences(presence: DataFrame, key: str) -> DataFrame:
         key, F.col("k").alias("k_before"), F.col("next_k").alias("k_after"),
         (F.col("next_k") - F.col("k") - 1).cast("int").alias("missed"),
     )
+
+
+def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """Per value of ``by`` and column: rows, NULLs, blank texts, exact distinct values, and
+    range and mean of numbers.
+
+    Rows are counted per value first, on the map side too, so a value that most rows share
+    costs no more than a rare one, and all columns share one shuffle.
+    """
+    types = dict(rows.dtypes)
+
+    def value(c: str) -> Column:
+        is_text = types[c] == "string"
+        text = F.col(c) if is_text else F.lit(None).cast("string")
+        number = F.lit(None).cast("double") if is_text else F.col(c).cast("double")
+        return F.struct(F.lit(c).alias("column_name"), text.alias("text"), number.alias("number"))
+
+    values = rows.select(by, F.explode(F.array(*[value(c) for c in columns])).alias("v")).select(by, "v.*")
+    counted = values.groupBy(by, "column_name", "text", "number").agg(F.count("*").alias("n"))
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
+    rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return counted.groupBy(by, "column_name").agg(
+        F.sum("n").alias("row_count"),
+        rows_where(~known).alias("nulls"),
+        rows_where(F.trim("text") == "").alias("blanks"),
+        F.count(F.when(known, 1)).alias("distinct_values"),
+        F.min("number").alias("minimum"),
+        F.max("number").alias("maximum"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean"),
+    )

@@ -89,10 +89,12 @@ def scd2_replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATE_SNAPSHOT, MONTH_BEFORE, FAULTY_SNAPSHOT = "20181231", "20190131", "20190228"
 
 
-def _corrected(spark, tables_dir, since: str, at_first: Callable, now: Callable, snapshot_of=None, meanwhile: str | None = None) -> DataFrame:
-    """The history in a catalog table, corrected from ``since`` on. ``at_first`` and ``now``
-    say which run dates count before and after; the run of ``meanwhile`` is published while
-    the correction is prepared."""
+def _corrected(
+    spark, tables_dir, since: str, at_first: Callable, now: Callable, snapshot_of=None, meanwhile: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A history before and after its correction in a catalog table from ``since`` on.
+    ``at_first`` and ``now`` say which run dates count before and after; the run of
+    ``meanwhile`` is published while the correction is prepared."""
     snaps = Tables(spark, tables_dir).user_snapshots
     snapshot_of = snapshot_of or (lambda d: users.snapshot_for_run(snaps, d))
     dates = users.snapshot_dates(snaps)
@@ -108,20 +110,30 @@ def _corrected(spark, tables_dir, since: str, at_first: Callable, now: Callable,
             jobs.monthly_run_on_table(spark, table, users.snapshot_for_run(snaps, meanwhile), meanwhile, users.SPEC, store.root, **options)
             applied.append(meanwhile)
         jobs.correct_on_table(*correction, prepared=prepared, **options)
-        return planned(spark.table(table))
+        return store.read(), planned(spark.table(table))
     finally:
         spark.sql(f"DROP TABLE {table}")  # external: the files stay for the rows returned
 
 
+def around_late_snapshot(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The history without the snapshot of 2018-12-31 and, after that came late, with it."""
+    return _corrected(spark, tables_dir, LATE_SNAPSHOT, lambda d: d != LATE_SNAPSHOT, lambda d: True)
+
+
 def late_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the snapshot of 2018-12-31, which arrives after all later ones, into the history."""
-    return _corrected(spark, tables_dir, LATE_SNAPSHOT, lambda d: d != LATE_SNAPSHOT, lambda d: True)
+    return around_late_snapshot(spark, tables_dir)[1]
+
+
+def around_withdrawal(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The history with the partial extract of 2019-02-28 and, after its withdrawal, without it."""
+    return _corrected(spark, tables_dir, FAULTY_SNAPSHOT, lambda d: True, lambda d: d != FAULTY_SNAPSHOT)
 
 
 def withdraw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the partial extract of 2019-02-28, which closed many versions wrongly, back
     out of the history."""
-    return _corrected(spark, tables_dir, FAULTY_SNAPSHOT, lambda d: True, lambda d: d != FAULTY_SNAPSHOT)
+    return around_withdrawal(spark, tables_dir)[1]
 
 
 def snapshot_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +152,7 @@ def snapshot_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _corrected(
         spark, tables_dir, FAULTY_SNAPSHOT, lambda d: d != latest, lambda d: True,
         snapshot_of=lambda d: users.snapshot_for_run(complete if d == FAULTY_SNAPSHOT else snaps, d), meanwhile=latest,
-    )
+    )[1]
 
 
 def _from_published(spark, tables_dir, name, quarantine):
@@ -348,7 +360,7 @@ SCD2_REPLAY_FILES_SQL = _runs_sql("20190228", users.TRACKED_SHORT, files=True)
 MONTHLY_CATCH_UP_SQL = _runs_sql("20190228", users.TRACKED, after="20180630")
 
 
-def _quarantine_runs_sql(last: str, after: str | None = None, without: str | None = None) -> str:
+def quarantine_runs_sql(last: str, after: str | None = None, without: str | None = None) -> str:
     """Runs with quarantine: a key on two or more distinct rows of a snapshot is
     transparent for that date (its open version carries through), NULL keys are
     ignored. Versions are runs of equal tracked values within an island of
@@ -416,11 +428,11 @@ LEFT JOIN dates de ON de.k = n.island_end + 1{passthrough}
 
 
 # Rebuild through all twelve snapshots with quarantine of bad keys.
-SCD2_REPLAY_QUARANTINE_SQL = _quarantine_runs_sql("20190630")
+SCD2_REPLAY_QUARANTINE_SQL = quarantine_runs_sql("20190630")
 
 # A late snapshot leaves the same history as one that came in time, a withdrawn one no trace.
 LATE_SNAPSHOT_MERGE_SQL = SCD2_REPLAY_QUARANTINE_SQL
-WITHDRAW_SNAPSHOT_SQL = _quarantine_runs_sql("20190630", without=FAULTY_SNAPSHOT)
+WITHDRAW_SNAPSHOT_SQL = quarantine_runs_sql("20190630", without=FAULTY_SNAPSHOT)
 
 # The complete delivery takes the place of the partial one before all runs.
 SNAPSHOT_REDELIVERY_SQL = "WITH delivered AS (SELECT * FROM user_snapshots), " + SCD2_REPLAY_QUARANTINE_SQL.lstrip().removeprefix("WITH ").replace(
@@ -433,7 +445,7 @@ SNAPSHOT_REDELIVERY_SQL = "WITH delivered AS (SELECT * FROM user_snapshots), " +
 )
 
 # The published history continued through every snapshot with quarantine of bad keys.
-FROM_PUBLISHED_WITH_QUARANTINE_SQL = _quarantine_runs_sql("20190630", after="20180630")
+FROM_PUBLISHED_WITH_QUARANTINE_SQL = quarantine_runs_sql("20190630", after="20180630")
 
 # Per run date D of the published history continued with quarantine: keys opened
 # on D, closed on D-1, carried through D, and quarantined in S(D); history sizes

@@ -94,6 +94,29 @@ LEFT JOIN n ON n.cohort = c.cohort AND n.snap_date = d.snap_date
 """
 
 
+def snapshot_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered column of every snapshot in figures, so that a column that turns NULL
+    or changes its range is noticed before it opens false versions."""
+    rows = users.delivered(Tables(spark, tables_dir).user_snapshots)
+    return snap.column_profile(rows, "snap_date", users.SNAPSHOT_COLUMNS)
+
+
+def _column_profile_sql() -> str:
+    def figures(c: str) -> str:
+        text = users.DELIVERED_TYPES[c].simpleString() == "string"
+        blanks = f"COUNT(*) FILTER (WHERE TRIM({c}) = '')" if text else "0"
+        numbers = "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE" if text else f"MIN({c})::DOUBLE, MAX({c})::DOUBLE, AVG({c}::DOUBLE)"
+        return f"""
+SELECT snap_date, '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS nulls, {blanks} AS blanks,
+       COUNT(DISTINCT {c}) AS distinct_values, {numbers} FROM s GROUP BY snap_date"""
+
+    return "WITH s AS (SELECT DISTINCT * FROM user_snapshots)" + "\nUNION ALL".join(map(figures, users.SNAPSHOT_COLUMNS))
+
+
+# Each column is profiled by a statement of its own.
+SNAPSHOT_COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
 def snapshot_diff_adjacent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key's change class between each snapshot and the previous one."""
     prof, dates = _profiles(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Snapshot CSV files read with Spark's CSV reader.
+"""CSV files through Spark: snapshots as they land, and exports for other readers.
 
 Files are read with their header, double quotes (a doubled quote inside quotes
 is one quote) and leading blanks ignored. Every value is read as text and then
@@ -11,6 +11,7 @@ header differs from the first one's; landings whose layout changes between run d
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,36 @@ def read_dated_snapshots(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+EXPORT_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Fields may hold line breaks, so a reader takes each file whole: files stay small enough for one task.
+EXPORT_FILE_ROWS = 1_000_000
+
+
+def export_csv(rows: DataFrame, path: str, columns: Sequence[str], max_records_per_file: int = EXPORT_FILE_ROWS) -> None:
+    """Write ``columns`` as CSV files with a header into ``path``, which must not exist yet.
+
+    Dates are written as yyyy-MM-dd and numbers in their shortest form. NULL is an empty
+    field and empty text a quoted one (``""``).
+    """
+    text = rows.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    text.write.mode("errorifexists").options(**EXPORT_OPTIONS).option("maxRecordsPerFile", max_records_per_file).csv(path)
+
+
+def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records that :func:`export_csv` wrote, every field as its text."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    # Spark takes a field for NULL if it equals the null value, by default also a quoted empty one.
+    no_field = uuid.uuid4().hex
+    return (
+        spark.read.options(**EXPORT_OPTIONS).option("multiLine", "true").option("nullValue", no_field)
+        .option("enforceSchema", "false").option("mode", "FAILFAST").schema(schema).csv(path)
+    )
