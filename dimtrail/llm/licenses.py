@@ -131,8 +131,11 @@ def scan(files: DataFrame) -> DataFrame:
     speakers = own.where(F.regexp_like("path", F.lit(LICENSE_FILE))).groupBy(folder.alias("folder")).agg(F.max(F.struct("own.cosine", "own.license", "path")).alias("given"))
     parts = F.split(folder, "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    # Files that share a folder share its nearest licence, so that is looked up once for each folder.
+    folders = files.select(folder.alias("below"), above.alias("above")).distinct()
+    nearest = folders.select("below", F.posexplode("above").alias("depth", "folder")).join(speakers, "folder").groupBy("below").agg(F.max(F.struct("depth", "given")).alias("x"))
     silent = files.select("path").distinct().join(own, "path", "left_anti")
-    inherited = silent.select("path", F.posexplode(above).alias("depth", "folder")).join(speakers, "folder").groupBy("path").agg(F.max(F.struct("depth", "given")).alias("x"))
+    inherited = silent.withColumn("below", folder).join(nearest, "below")
     found = own.select("path", "own.license", "own.cosine", F.col("path").alias("license_path")).unionByName(
         inherited.select("path", "x.given.license", "x.given.cosine", F.col("x.given.path").alias("license_path"))
     )
