@@ -3,14 +3,14 @@
 Each window of 100 bytes is represented by the smallest hash among its 48-byte pieces. Only
 where that piece occurs again can the window repeat. The surroundings of such pieces are
 brought together by piece, equal ones are settled at once, and a suffix array of the
-different ones puts equal windows side by side.
+different ones puts equal windows side by side. A piece with very many surroundings is made
+longer until few share it, so no task gets all of them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,72 +24,107 @@ from dimtrail.llm.textblocks import byte_hashes, text_bytes, text_slices
 WINDOW_BYTES = 100
 PIECE_BYTES = 48
 
+#: A piece with more different surroundings is told apart by more bytes first.
+GROUP_CONTEXTS = 32
+#: Groups whose suffixes a task sorts at once, at most 10 MB.
+GROUPS_AT_ONCE = 2048
+
 _HALF = np.uint64(32)
 
 
-def suffix_array(text: bytes) -> list[int]:
-    """Start positions of the suffixes of `text` in order, by linear grouping.
+def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Start positions of the suffixes of each text in order, by linear grouping.
+
+    `data` holds the texts' bytes end to end, `offsets` their borders in it. Suffixes are
+    grouped by a prefix, at first their first byte. Groups are taken from the highest down;
+    each lengthens the prefix of the nearest suffix before its members that is in a lower
+    group. In the end the prefixes are the suffixes' longest Lyndon prefixes, and what follows
+    a prefix is a smaller suffix, whose place is known by then.
 
-    Suffixes are grouped by a prefix, at first their first byte. Groups are taken from the
-    highest down; each lengthens the prefix of the nearest suffix before its members that
-    is in a lower group. In the end the prefixes are the suffixes' longest Lyndon prefixes,
-    and what follows a prefix is a smaller suffix, whose place is known by then.
+    Each step takes one group, and later one suffix, of every text, so many short texts are
+    sorted in about the time of the longest.
     """
-    n = len(text)
-    group, before = list(text), [-1] * n
-    members: list[list[int]] = [[] for _ in range(256)]
-    for i, byte in enumerate(text):
-        members[byte].append(i)
-    length, done = [1] * 256, [False] * 256
-    above = [*range(1, 256), -1]  # the next higher group
-    below = [-1, *range(255)]
-    current = 255
-    while current >= 0:
-        done[current] = True
-        members[current] = mine = sorted(i for i in members[current] if group[i] == current)
-        repeats: Counter[int] = Counter()
-        for i in mine:
-            j = i - 1
-            while j >= 0 and done[group[j]]:
-                j = before[j]
-            before[i] = j
-            if j >= 0:
-                repeats[j] += 1
-        split: dict[tuple[int, int], list[int]] = {}
-        for j, times in repeats.items():
-            split.setdefault((group[j], times), []).append(j)
-        for (old, times), moved in sorted(split.items(), reverse=True):  # each goes right above `old`, so the most repeats first
-            new = len(members)
-            members.append(moved)
-            length.append(length[old] + times * length[current])
-            done.append(False)
+    n, sizes = len(data), np.diff(offsets)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(n) + row + 1  # a place before each text belongs to group 0, which is never taken
+    codes, inverse = np.unique(row * 256 + data, return_inverse=True)
+    made, logged = len(codes) + 1, n
+    group, step, before = (np.zeros(n + len(sizes) + 1, np.int64) for _ in range(3))
+    first, count, length, below, above = (np.zeros(made + n, np.int64) for _ in range(5))
+    group[place] = inverse + 1
+    members = np.zeros(2 * n, np.int64)  # each group's, one group after the other; some have moved on since
+    members[:n] = place[np.argsort(inverse, kind="stable")]
+    count[1:made] = np.bincount(inverse, minlength=len(codes))
+    first[1:made] = np.cumsum(count[1:made]) - count[1:made]
+    length[0], length[1:made] = -1, 1
+    same = codes[1:] // 256 == codes[:-1] // 256
+    below[2:made], above[1 : made - 1] = np.where(same, np.arange(1, made - 1), 0), np.where(same, np.arange(2, made), 0)
+
+    current, steps = np.flatnonzero(above[:made] == 0)[1:], 0
+    while len(current):
+        steps += 1
+        counts = count[current]
+        own = np.repeat(current, counts)
+        i = members[np.arange(len(own)) + np.repeat(first[current] - np.cumsum(counts) + counts, counts)]
+        mine = group[i] == own
+        i, own = i[mine], own[mine]
+        step[i] = steps
+        before[i] = i - 1
+        higher = i[step[i - 1] > 0]
+        while len(higher):
+            before[higher] = before[before[higher]]
+            higher = higher[step[before[higher]] > 0]
+        j, at, times = np.unique(before[i], return_index=True, return_counts=True)
+        old, more = group[j], times * length[own[at]]
+        order = np.lexsort((times, old))
+        order = order[np.searchsorted(old[order], 1) :]
+        if len(order):
+            j, old, times, more = j[order], old[order], times[order], more[order]
+            head = _changes(old, times)
+            at = np.flatnonzero(head)
+            new, old = made + np.arange(len(at)), old[at]
+            members[logged : logged + len(j)] = j
+            first[new], count[new], length[new] = logged + at, np.diff(at, append=len(j)), length[old] + more[at]
+            group[j] = made - 1 + np.cumsum(head)
+            # New groups go right above their old one, those repeated most on top.
+            lowest = _changes(old)
+            highest = np.append(lowest[1:], True)
             high = above[old]
-            above.append(high)
-            below.append(old)
-            above[old] = new
-            if high >= 0:
-                below[high] = new
-            for j in moved:
-                group[j] = new
+            below[new], above[new] = np.where(lowest, old, new - 1), np.where(highest, high, new + 1)
+            above[old[lowest]], below[high[highest]] = new[lowest], new[highest]
+            made, logged = made + len(at), logged + len(j)
         current = below[current]
+        current = current[current > 0]
 
-    order: list[int] = []
-    placed: list[list[int]] = [[] for _ in members]
+    by_group = group[place[np.lexsort((-step[place], row))]]
+    heads = np.flatnonzero(_changes(by_group))
+    free = first
+    free[by_group[heads]] = heads
+    found = np.zeros(n, np.int64)
 
-    def follow(i: int) -> None:
+    def follow(i: np.ndarray) -> None:
         j = i - 1
-        while j >= 0 and j + length[group[j]] == i:
-            placed[group[j]].append(j)
+        while len(j):
+            whole = j + length[group[j]] == i
+            i, j = i[whole], j[whole]
+            own = group[j]
+            found[free[own]] = j
+            free[own] += 1
             j = before[j]
 
-    follow(n)
-    current = 0
-    while current >= 0:
-        for i in placed[current]:  # grows while it is read
-            order.append(i)
-            follow(i)
-        current = above[current]
-    return order
+    follow((offsets[1:] + np.arange(len(sizes)) + 1)[sizes > 0])
+    longest = np.argsort(-sizes, kind="stable")
+    starts, left = offsets[:-1][longest], np.searchsorted(-sizes[longest], -np.arange(sizes.max(initial=0)))
+    for k, texts in enumerate(left.tolist()):
+        follow(found[starts[:texts] + k])
+    return found - row - 1
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in columns], 0)
+    return new
 
 
 class _Pieces:
@@ -114,7 +149,7 @@ class _Pieces:
         head = np.ones(len(at), bool)
         head[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
         first = np.flatnonzero(head)
-        self.row, self.key, self.start = row[first], keys[place[first]], at[first]
+        self.row, self.key, self.start, self.place = row[first], keys[place[first]], at[first], place[first]
         self.end = (at[np.append(first[1:], len(at)) - 1] if len(at) else at) + WINDOW_BYTES
         self.context = hashes(self.start, self.end)
 
@@ -130,24 +165,55 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], onward[width - 1 :][:n])
 
 
-def _repeats(texts: list[bytes], places: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, begin, end) of the windows in `texts` that also start at an earlier place."""
-    joined = b"".join(texts)
-    ends = np.cumsum([len(x) for x in texts])
-    owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    order = np.array(suffix_array(joined))
-    order = order[order + WINDOW_BYTES <= ends[owner[order]]]
-    equal: list[tuple[int, int]] = []
-    last = None
-    for i in [*order.tolist(), -1]:
-        window = joined[i : i + WINDOW_BYTES] if i >= 0 else None
-        if window != last:
-            first = min(equal, default=None)
-            yield from ((doc, at, at + WINDOW_BYTES) for doc, at in equal if (doc, at) != first)
-            equal, last = [], window
-        if i >= 0:
-            text = int(owner[i])
-            equal.append((places[text][0], places[text][1] + i - int(ends[text]) + len(texts[text])))
+def _repeats(groups: pa.Array) -> pa.RecordBatch:
+    """(doc_id, begin, end) of the windows that also start at an earlier place of their group.
+
+    Each group is a list of surroundings (doc_id, start, bytes), sorted as one text.
+    """
+    contexts = groups.flatten()
+    data, ends = text_bytes(contexts.field("bytes"))
+    doc_ids, starts = (contexts.field(c).to_numpy() for c in ("doc_id", "start"))
+    borders = np.concatenate([[0], np.cumsum(groups.value_lengths().to_numpy())])
+    order = suffix_arrays(data, ends[borders])
+    context = np.searchsorted(ends, order, side="right") - 1
+    whole = order + WINDOW_BYTES <= ends[context + 1]
+    order, context = order[whole], context[whole]
+    new = np.ones(len(order), bool)
+    if len(order):
+        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW_BYTES)
+        for a in range(1, len(order), 1 << 16):
+            at = order[a - 1 : a + (1 << 16)]
+            new[a : a + (1 << 16)] = (windows[at[1:]] != windows[at[:-1]]).any(1)
+    group = np.searchsorted(borders, context, side="right")
+    new[1:] |= group[1:] != group[:-1]
+    equal = np.cumsum(new)
+    doc_id, begin = doc_ids[context], starts[context] + order - ends[context]
+    by_place = np.lexsort((begin, doc_id, equal))
+    later = by_place[~_changes(equal[by_place])]
+    return pa.RecordBatch.from_arrays([pa.array(doc_id[later]), pa.array(begin[later]), pa.array(begin[later] + WINDOW_BYTES)], ["doc_id", "begin", "end"])
+
+
+def _split(surroundings: DataFrame) -> DataFrame:
+    """Surroundings of a common piece, told apart by a longer one.
+
+    A window holds at least half of the bytes that the piece lacks of a window before it, or
+    the other half behind it. Windows of the first kind go by the piece with the bytes before
+    it, the others by the piece with the bytes behind it. So equal windows stay together.
+    """
+    half = F.ceil((WINDOW_BYTES - F.col("piece")) / 2).cast("int")
+    sized = surroundings.withColumn("edge", F.col("at") - half).withColumn("last", F.length("bytes") - WINDOW_BYTES)
+    begin = F.greatest(F.lit(0), F.col("edge") + 1)
+    before = sized.where("edge >= 0").select(
+        "key", "doc_id", "start", F.col("edge").alias("at"), (F.col("piece") + half).alias("piece"),
+        F.substring("bytes", F.lit(1), F.least("edge", "last") + WINDOW_BYTES).alias("bytes"), F.lit(0).alias("side"),
+    )
+    behind = sized.where("last > edge").select(
+        "key", "doc_id", (F.col("start") + begin).alias("start"), (F.col("at") - begin).alias("at"), (WINDOW_BYTES + 1 - half).alias("piece"),
+        F.substring("bytes", begin + 1, F.length("bytes")).alias("bytes"), F.lit(1).alias("side"),
+    )
+    parts = before.unionByName(behind)
+    longer = F.xxhash64("key", "side", F.substring("bytes", F.col("at") + 1, F.col("piece")))
+    return parts.select(longer.alias("key"), F.xxhash64("bytes").alias("context"), "doc_id", "start", "at", "piece", "bytes")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -159,7 +225,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     and empty texts have no bytes; doc_id must be unique; other columns are ignored.
     """
     documents = documents.select("doc_id", "text")
-    buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -175,18 +240,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             text = [data[a:b] for a, b in zip(pieces.start[hit].tolist(), pieces.end[hit].tolist(), strict=True)]
             row = pieces.row[hit]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pieces.key[hit].view(np.int64)), pa.array(pieces.context[hit].view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(pieces.start[hit] - pieces.offsets[row]), pa.array(text, pa.binary())],
-                ["key", "context", "doc_id", "start", "bytes"],
+                [pa.array(pieces.key[hit].view(np.int64)), pa.array(pieces.context[hit].view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(pieces.start[hit] - pieces.offsets[row]), pa.array((pieces.place - pieces.start)[hit].astype(np.int32)), pa.array(text, pa.binary())],
+                ["key", "context", "doc_id", "start", "at", "bytes"],
             )
 
-    def sort(bucket: pa.Table) -> pa.Table:
-        found = []
-        rows = bucket.select(["key", "doc_id", "start", "bytes"]).sort_by("key").to_pylist()
-        for _, group in groupby(rows, lambda x: x["key"]):
-            group = list(group)
-            found += _repeats([x["bytes"] for x in group], [(x["doc_id"], x["start"]) for x in group])
-        columns = list(zip(*found, strict=True)) or [[], [], []]
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in zip(("doc_id", "begin", "end"), columns, strict=True)})
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUPS_AT_ONCE):
+                yield _repeats(batch.column("contexts").slice(start, GROUPS_AT_ONCE))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -203,15 +264,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), *counts, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     keys = shared_keys(documents.mapInArrow(name, "key long, doc_id long"), "shared_pieces", first_too=True)
-    spots = documents.join(keys, "doc_id", "left").mapInArrow(surroundings, "key long, context long, doc_id long, start long, bytes binary")
-    spots = stored(spots, "piece_surroundings")
-    firsts = stored(spots.groupBy("key", "context").agg(F.min(F.struct("doc_id", "start", "bytes")).alias("first")).select("key", "context", "first.*"), "first_surroundings")
-    copies = spots.select("key", "context", "doc_id", F.col("start").alias("begin"), (F.col("start") + F.length("bytes")).alias("end"))
-    copies = copies.join(firsts.select("key", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start")), ["key", "context"])
-    copies = copies.where("doc_id != first_doc or begin != first_start").select("doc_id", "begin", "end")
-    several = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    sorted_out = firsts.join(several, "key").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).groupBy("bucket").applyInArrow(sort, "doc_id long, begin long, end long")
-    ranges = copies.unionByName(sorted_out).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    spots = documents.join(keys, "doc_id", "left").mapInArrow(surroundings, "key long, context long, doc_id long, start long, at int, bytes binary")
+    spots, found = stored(spots.withColumn("piece", F.lit(PIECE_BYTES)), "piece_surroundings"), []
+    while not spots.isEmpty():
+        firsts = spots.groupBy("key", "context").agg(F.min(F.struct("doc_id", "start", "at", "piece", "bytes")).alias("first"))
+        firsts = stored(firsts.select("key", "context", "first.*"), "first_surroundings")
+        copies = spots.select("key", "context", "doc_id", F.col("start").alias("begin"), (F.col("start") + F.length("bytes")).alias("end"))
+        copies = copies.join(firsts.select("key", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start")), ["key", "context"])
+        found.append(copies.where("doc_id != first_doc or begin != first_start").select("doc_id", "begin", "end"))
+        sizes = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        groups = firsts.join(sizes.where(F.col("n") <= GROUP_CONTEXTS), "key").groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("contexts"))
+        found.append(groups.select("contexts").mapInArrow(sort, "doc_id long, begin long, end long"))
+        spots = stored(_split(firsts.join(sizes.where(F.col("n") > GROUP_CONTEXTS), "key")), "split_surroundings")
+    ranges = reduce(DataFrame.unionByName, found, documents.sparkSession.createDataFrame([], "doc_id long, begin long, end long"))
+    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     return documents.join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

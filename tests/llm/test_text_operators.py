@@ -89,7 +89,9 @@ def test_repeated_word_windows(spark, texts):
         assert (found[i].n_words, found[i].n_removed, found[i].kept) == (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
 
 
-def test_repeated_byte_strings(spark, texts):
+@pytest.mark.parametrize("contexts", [32, 1])
+def test_repeated_byte_strings(spark, texts, monkeypatch, contexts):
+    monkeypatch.setattr(suffix_dedup, "GROUP_CONTEXTS", contexts)
     found, seen = _rows(suffix_dedup.remove_repeats(_documents(spark, texts))), set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -101,11 +103,14 @@ def test_repeated_byte_strings(spark, texts):
         assert (found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (gone.sum(), spans, bytes(np.frombuffer(data, np.uint8)[~gone]))
 
 
-def test_suffix_array():
+def test_suffix_arrays():
     rng = random.Random(1)
-    for _ in range(500):
-        text = bytes(rng.choice(b"abc"[: rng.randint(1, 3)]) for _ in range(rng.randint(0, 30)))
-        assert suffix_dedup.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+    for _ in range(100):
+        texts = [bytes(rng.choice(b"abc"[: rng.randint(1, 3)]) for _ in range(rng.randint(0, 30))) for _ in range(rng.randint(0, 9))]
+        offsets = np.cumsum([0, *map(len, texts)])
+        found = suffix_dedup.suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets)
+        expected = [start + i for text, start in zip(texts, offsets.tolist()) for i in sorted(range(len(text)), key=lambda i: text[i:])]
+        assert found.tolist() == expected
 
 
 def test_tokens(spark, texts):
