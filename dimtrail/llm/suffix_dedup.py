@@ -265,18 +265,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     keys = shared_keys(documents.mapInArrow(name, "key long, doc_id long"), "shared_pieces", first_too=True)
     spots = documents.join(keys, "doc_id", "left").mapInArrow(surroundings, "key long, context long, doc_id long, start long, at int, bytes binary")
-    spots, found = stored(spots.withColumn("piece", F.lit(PIECE_BYTES)), "piece_surroundings"), []
-    while not spots.isEmpty():
+    spots = stored(spots.withColumn("piece", F.lit(PIECE_BYTES)), "piece_surroundings")
+    all_spots, all_firsts = [], []
+    while not all_spots or not spots.isEmpty():
         firsts = spots.groupBy("key", "context").agg(F.min(F.struct("doc_id", "start", "at", "piece", "bytes")).alias("first"))
         firsts = stored(firsts.select("key", "context", "first.*"), "first_surroundings")
-        copies = spots.select("key", "context", "doc_id", F.col("start").alias("begin"), (F.col("start") + F.length("bytes")).alias("end"))
-        copies = copies.join(firsts.select("key", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start")), ["key", "context"])
-        found.append(copies.where("doc_id != first_doc or begin != first_start").select("doc_id", "begin", "end"))
-        sizes = firsts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        groups = firsts.join(sizes.where(F.col("n") <= GROUP_CONTEXTS), "key").groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("contexts"))
-        found.append(groups.select("contexts").mapInArrow(sort, "doc_id long, begin long, end long"))
-        spots = stored(_split(firsts.join(sizes.where(F.col("n") > GROUP_CONTEXTS), "key")), "split_surroundings")
-    ranges = reduce(DataFrame.unionByName, found, documents.sparkSession.createDataFrame([], "doc_id long, begin long, end long"))
+        all_spots.append(spots)
+        all_firsts.append(firsts)
+        large = firsts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_CONTEXTS)
+        spots = stored(_split(firsts.join(large, "key")), "split_surroundings")
+    spots, firsts = (reduce(DataFrame.unionByName, x) for x in (all_spots, all_firsts))
+    copies = spots.select("key", "context", "doc_id", F.col("start").alias("begin"), (F.col("start") + F.length("bytes")).alias("end"))
+    copies = copies.join(firsts.select("key", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start")), ["key", "context"])
+    copies = copies.where("doc_id != first_doc or begin != first_start").select("doc_id", "begin", "end")
+    several = firsts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n").between(2, GROUP_CONTEXTS))
+    groups = firsts.join(several, "key").groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("contexts"))
+    ranges = copies.unionByName(groups.select("contexts").mapInArrow(sort, "doc_id long, begin long, end long"))
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     return documents.join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
