@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,7 +42,7 @@ from dimtrail.operators.scd2 import (
     merge_changes,
     widened,
 )
-from dimtrail.sources.catalog import Superseded, add_columns, current_folder, publish_table
+from dimtrail.sources.catalog import Superseded, add_columns, current_folder, newest_after_runs, publish_table
 from dimtrail.sources.store import ORC_OPTIONS, HistoryStore
 from dimtrail.spec import DimensionSpec
 
@@ -275,14 +275,17 @@ def catch_up(
     return reports
 
 
-def _replace_rows(spark: SparkSession, table: str, root: str, next_rows: Callable[[DataFrame], tuple[DataFrame, Callable | None]]) -> None:
+def _replace_rows(
+    spark: SparkSession, table: str, root: str, next_rows: Callable[[DataFrame], tuple[DataFrame, Callable | None]],
+    run: str | None = None,
+) -> None:
     """Publish what ``next_rows`` makes of the table's rows, with its check before the
-    switch; made again if another job was faster."""
+    switch; made again if another job was faster. ``run`` is the date of a monthly run."""
     while True:
         start = current_folder(spark, table)
         rows, check = next_rows(spark.table(table))
         try:
-            publish_table(spark, table, rows, root, replaces=start, before_switch=check)
+            publish_table(spark, table, rows, root, replaces=start, before_switch=check, run=run)
             return
         except Superseded:
             continue
@@ -330,7 +333,7 @@ def monthly_run_on_table(
         rows = merge(history, snapshot, day, spec, quarantine=quarantine, observation=classes)
         return rows, _before_switch(snapshot, day, spec, allow_empty, classes, quarantine and quarantine_dir)
 
-    _replace_rows(spark, table, root, merged)
+    _replace_rows(spark, table, root, merged, run=format_run_date(day))
 
 
 def refresh_untracked_on_table(spark: SparkSession, table: str, snapshot: DataFrame, columns: Sequence[str], spec: DimensionSpec, root: str) -> None:
@@ -350,12 +353,22 @@ def refresh_untracked_on_table(spark: SparkSession, table: str, snapshot: DataFr
 
 @dataclass(frozen=True)
 class Correction:
-    """A corrected history that readers don't see yet, and the folder it was made from."""
+    """A corrected history that readers don't see yet, and the folder it was made from.
+
+    ``ended`` are the versions that took no part in the repeated runs of ``dates``, which
+    are published in ``store``.
+    """
 
-    rows: DataFrame
+    ended: DataFrame
+    store: HistoryStore
+    dates: list[str]
     replaces: str
     reports: list[RunReport]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.ended.unionByName(self.store.read()) if self.store.exists() else self.ended
+
 
 def prepare_correction(
     spark: SparkSession, table: str, snapshot_of: Callable[[str], DataFrame], delivered: Callable[[], Sequence[str]],
@@ -370,7 +383,7 @@ def prepare_correction(
     start = current_folder(spark, table)
     earlier = before_run(spark.table(table), since, spec)
     still_open = current_rows(earlier, spec)
-    dates = [d for d in sorted(delivered()) if parse_run_date(d) >= parse_run_date(since)]
+    dates = _dates_since(delivered, since)
     store = HistoryStore(spark, f"{root.rstrip('/')}/correction-{uuid.uuid4().hex[:12]}", spec)
     options = {"quarantine": quarantine, "quarantine_dir": quarantine_dir}
     reports = []
@@ -379,8 +392,25 @@ def prepare_correction(
     elif dates:
         reports.append(first_run(store, snapshot_of(dates[0]), dates[0], columns=earlier.columns, **options))
     reports += all_published(catch_up(store, snapshot_of, dates, **options))
-    rows = closed_rows(earlier, spec)
-    return Correction(rows.unionByName(store.read()) if store.exists() else rows, start, reports)
+    return Correction(closed_rows(earlier, spec), store, dates, start, reports)
+
+
+def _dates_since(delivered: Callable[[], Sequence[str]], since) -> list[str]:
+    return [d for d in sorted(delivered()) if parse_run_date(d) >= parse_run_date(since)]
+
+
+def _continued(
+    spark: SparkSession, table: str, correction: Correction, snapshot_of: Callable[[str], DataFrame], dates: list[str], **options
+) -> Correction | None:
+    """The correction with the later ones of ``dates`` added, if only monthly runs were
+    published since it started. Otherwise None: it has to be made again."""
+    newest, done = newest_after_runs(spark, correction.replaces), len(correction.dates)
+    if newest is None or dates[:done] != correction.dates or not correction.store.exists():
+        return None
+    if set(correction.rows.columns) != set(spark.table(table).columns):
+        return None
+    reports = all_published(catch_up(correction.store, snapshot_of, dates[done:], **options))
+    return replace(correction, dates=dates, replaces=newest, reports=correction.reports + reports)
 
 
 def correct_on_table(
@@ -394,8 +424,9 @@ def correct_on_table(
     ``delivered`` lists the run dates of all snapshots that count and were applied. The
     runs from ``since`` on are repeated with them. Readers see the old history until the
     corrected one is complete, and keep it if a run is rejected. A correction may be
-    ``prepared`` ahead. If a run was published since it started, the correction is made
-    again from that run's history, with what ``delivered`` lists by then.
+    ``prepared`` ahead. If monthly runs were published since it started, the dates that
+    ``delivered`` lists by then are added to it. If the history was changed in another way,
+    the correction is made again from the new one.
     """
     options = {"quarantine": quarantine, "quarantine_dir": quarantine_dir}
     while True:
@@ -404,7 +435,7 @@ def correct_on_table(
             publish_table(spark, table, correction.rows, root, replaces=correction.replaces)
             return correction.reports
         except Superseded:
-            prepared = None
+            prepared = _continued(spark, table, correction, snapshot_of, _dates_since(delivered, since), **options)
 
 
 def all_published(reports: Sequence[RunReport]) -> list[RunReport]:

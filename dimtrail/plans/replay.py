@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from dimtrail import jobs, users
 from dimtrail.operators import checks, scd2
 from dimtrail.sources.catalog import planned, publish_table, table_name
-from dimtrail.sources.store import HistoryStore, scratch_root
+from dimtrail.sources.store import ORC_OPTIONS, HistoryStore, scratch_root
 from dimtrail.sources.tables import Tables, table_path
 
 
@@ -34,13 +34,13 @@ def rebuild(
     quarantine: bool = False,
     name: str = "user_hist_rebuild",
     include: Callable[[str], bool] = lambda d: True,
+    snapshots: DataFrame | None = None,
 ):
     """Initial load of the earliest snapshot, then every later snapshot merged in
     date order. Without ``quarantine`` the first invalid snapshot stops the job and
     the history stays as of the previous date. ``include`` says which run dates take part.
-    Returns the store and run reports."""
-    t = Tables(spark, tables_dir)
-    snaps = t.user_snapshots
+    ``snapshots`` may hold the rows of the snapshot table in another layout. Returns the store and run reports."""
+    snaps = Tables(spark, tables_dir).user_snapshots if snapshots is None else snapshots
     dates = [d for d in users.snapshot_dates(snaps) if include(d)]
     store = HistoryStore(spark, scratch_root(spark, name), spec, inputs=_inputs(tables_dir, "user_snapshots"))
     if files:
@@ -89,16 +89,27 @@ def scd2_replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATE_SNAPSHOT, MONTH_BEFORE, FAULTY_SNAPSHOT = "20181231", "20190131", "20190228"
 
 
+def _by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user snapshots with a folder for each date. A correction repeats many runs, and
+    each then reads the rows of its own date only."""
+    snaps, folder = Tables(spark, tables_dir).user_snapshots, scratch_root(spark, "user_snapshots")
+    snaps.write.mode("errorifexists").options(**ORC_OPTIONS).partitionBy("snap_date").orc(folder)
+    return spark.read.schema(snaps.schema).orc(folder)
+
+
 def _corrected(
-    spark, tables_dir, since: str, at_first: Callable, now: Callable, snapshot_of=None, meanwhile: str | None = None
+    spark, tables_dir, since: str, at_first: Callable, now: Callable, redelivered: Callable | None = None,
+    meanwhile: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """A history before and after its correction in a catalog table from ``since`` on.
     ``at_first`` and ``now`` say which run dates count before and after; the run of
-    ``meanwhile`` is published while the correction is prepared."""
-    snaps = Tables(spark, tables_dir).user_snapshots
-    snapshot_of = snapshot_of or (lambda d: users.snapshot_for_run(snaps, d))
+    ``meanwhile`` is published while the correction is prepared. ``redelivered`` makes the
+    new delivery of ``since`` from all snapshots."""
+    snaps = _by_date(spark, tables_dir)
+    anew = redelivered(snaps) if redelivered else snaps
+    snapshot_of = lambda d: users.snapshot_for_run(anew if d == since else snaps, d)
     dates = users.snapshot_dates(snaps)
-    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_corrected", include=at_first)
+    store, reports = rebuild(spark, tables_dir, quarantine=True, name="user_hist_corrected", include=at_first, snapshots=snaps)
     jobs.all_published(reports)
     table, applied = table_name("user_hist"), [d for d in dates if d != meanwhile]
     options = {"quarantine": True, "quarantine_dir": f"{store.root}/_quarantine"}
@@ -143,15 +154,16 @@ def snapshot_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     The new delivery is the partial one with the users that it lacks as they were a month
     before.
     """
-    snaps = Tables(spark, tables_dir).user_snapshots
-    partial = snaps.where(F.col("snap_date") == FAULTY_SNAPSHOT)
-    before = snaps.where((F.col("snap_date") == MONTH_BEFORE) & F.col("user_id").isNotNull())
-    missing = before.join(partial.select("user_id"), "user_id", "left_anti").withColumn("snap_date", F.lit(FAULTY_SNAPSHOT))
-    complete = partial.unionByName(missing)
-    latest = users.snapshot_dates(snaps)[-1]
+    def complete(snaps: DataFrame) -> DataFrame:
+        partial = snaps.where(F.col("snap_date") == FAULTY_SNAPSHOT)
+        before = snaps.where((F.col("snap_date") == MONTH_BEFORE) & F.col("user_id").isNotNull())
+        missing = before.join(partial.select("user_id"), "user_id", "left_anti")
+        return partial.unionByName(missing.withColumn("snap_date", F.lit(FAULTY_SNAPSHOT)))
+
+    latest = users.snapshot_dates(Tables(spark, tables_dir).user_snapshots)[-1]
     return _corrected(
         spark, tables_dir, FAULTY_SNAPSHOT, lambda d: d != latest, lambda d: True,
-        snapshot_of=lambda d: users.snapshot_for_run(complete if d == FAULTY_SNAPSHOT else snaps, d), meanwhile=latest,
+        redelivered=complete, meanwhile=latest,
     )[1]
 
 

@@ -8,6 +8,7 @@ never a mix or an empty table. The old directory stays.
 Jobs that replace rows they have read say which directory those came from. The first job
 to replace a directory leaves a note in it that names the successor; the file system lets
 only one job create that note, so a job that comes second finds out and loses nothing.
+The note of a monthly run also has its date, as such a run leaves earlier versions as they were.
 """
 
 from __future__ import annotations
@@ -46,12 +47,23 @@ def current_folder(spark: SparkSession, table: str) -> str:
     folder = found = _described(spark, table)["Location"]
     fs = _FS(spark, folder)
     while fs.exists(f"{folder}/{SUCCESSOR}"):
-        folder = fs.read_text(f"{folder}/{SUCCESSOR}").strip()
+        folder = fs.read_text(f"{folder}/{SUCCESSOR}").partition("\n")[0]
     if folder != found:
         _switch(spark, table, folder)
     return folder
 
 
+def newest_after_runs(spark: SparkSession, folder: str) -> str | None:
+    """The directory that now holds the rows once read from ``folder``, if only monthly
+    runs were published since; None if a job changed the rows in another way."""
+    fs = _FS(spark, folder)
+    while fs.exists(f"{folder}/{SUCCESSOR}"):
+        folder, _, run = fs.read_text(f"{folder}/{SUCCESSOR}").partition("\n")
+        if not run:
+            return None
+    return folder
+
+
 def _switch(spark: SparkSession, table: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
@@ -75,14 +87,16 @@ def _write_like(spark: SparkSession, table: str, rows: DataFrame, folder: str) -
 
 
 def publish_table(
-    spark: SparkSession, table: str, rows: DataFrame, root: str, *, replaces: str | None = None, before_switch=None
+    spark: SparkSession, table: str, rows: DataFrame, root: str, *, replaces: str | None = None, before_switch=None,
+    run: str | None = None,
 ) -> str:
     """Replace the rows of ``table`` with ``rows`` (matched by column name) and return
     the directory in ``root`` that now backs it. A missing table is created, as ORC.
 
     ``replaces`` is the ``current_folder`` that ``rows`` were made from: if another job has
     replaced it meanwhile, this fails with :class:`Superseded` and the table stays as it is.
-    ``before_switch`` runs after the write; if it raises, the table stays too.
+    ``before_switch`` runs after the write; if it raises, the table stays too. ``run`` is
+    the date of a monthly run that all of the change comes from.
     """
     folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     if not spark.catalog.tableExists(table):
@@ -100,7 +114,7 @@ def publish_table(
     _write_like(spark, table, ordered, folder)
     if before_switch is not None:
         before_switch()
-    if not _FS(spark, replaces).create_text(f"{replaces}/{SUCCESSOR}", folder):
+    if not _FS(spark, replaces).create_text(f"{replaces}/{SUCCESSOR}", f"{folder}\n{run}" if run else folder):
         raise Superseded(f"the rows of {table} were replaced by another job")
     _switch(spark, table, folder)
     return current_folder(spark, table)  # follows a job that was faster after the note

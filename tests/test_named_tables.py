@@ -142,6 +142,33 @@ def test_run_published_during_a_correction_survives(spark, table):
     assert table.short() == [("a", 1, "07", "2018-08"), ("a", 2, "08", "2099-12"), ("b", 1, "09", "2099-12")]
 
 
+@pytest.mark.parametrize("restated", [False, True])
+def test_correction_repeats_its_runs_only_if_earlier_versions_changed(spark, table, restated):
+    table.first(SNAPSHOTS["20180731"])
+    table.monthly([("a", 9)], "20180831")
+    applied, read = ["20180731", "20180831"], []
+
+    def snapshot_of(day):
+        read.append(day)
+        return snap(spark, SNAPSHOTS[day])
+
+    correction = (spark, table.name, snapshot_of, lambda: applied, "20180831", SPEC, table.root)
+    prepared = jobs.prepare_correction(*correction)
+    if restated:  # the first snapshot is delivered again, with another value
+        first = {**SNAPSHOTS, "20180731": [("a", 7)]}
+        jobs.correct_on_table(spark, table.name, lambda d: snap(spark, first[d]), lambda: applied, "20180731", SPEC, table.root)
+    for day in ("20180930", "20181031"):
+        table.monthly(SNAPSHOTS[day], day)
+        applied.append(day)
+    read.clear()
+    reports = jobs.correct_on_table(*correction, prepared=prepared)
+    assert read == (["20180831"] if restated else []) + ["20180930", "20181031"]
+    assert [r.run_date.month for r in reports] == [8, 9, 10]
+    assert table.short() == sorted([
+        ("a", 7 if restated else 1, "07", "2018-08"), ("a", 2, "08", "2018-10"), ("a", 3, "10", "2099-12"), ("b", 1, "09", "2018-10"),
+    ])
+
+
 def test_correction_published_during_a_run_survives(spark, table, monkeypatch):
     table.first(SNAPSHOTS["20180731"])
     table.monthly([("a", 9)], "20180831")
