@@ -281,7 +281,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     several = firsts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n").between(2, GROUP_CONTEXTS))
     groups = firsts.join(several, "key").groupBy("key").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("contexts"))
     ranges = copies.unionByName(groups.select("contexts").mapInArrow(sort, "doc_id long, begin long, end long"))
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated_ranges")
     return documents.join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
